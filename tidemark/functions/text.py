@@ -46,4 +46,4 @@ def mentions_term(text: Column, term: Column) -> Column:
     """
     quoted = F.concat(F.lit(r"\Q"), F.replace(F.lower(term), F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
     pattern = F.concat(F.lit(f"(?<!{WORD_CHAR})"), quoted, F.lit(f"(?!{WORD_CHAR})"))
-    return F.when(F.length(term) > 0, F.lower(text).rlike(pattern)).otherwise(F.lit(False))
+    return F.when(F.length(term) > 0, F.regexp_like(F.lower(text), pattern)).otherwise(F.lit(False))
