@@ -2,7 +2,7 @@
 refresh from landed news pages.
 
 An article is identified by ``(ticker, title, published_at)`` with NULL equal
-to NULL. Deduplication is a grouped ``min_by`` rather than a window: repeated
+to NULL. Deduplication is a grouped aggregate rather than a window: repeated
 copies of one article collapse in the map-side partial aggregate, so even a
 very hot key never reaches a reducer as one large group.
 """
@@ -25,11 +25,23 @@ def _utc(day: dt.date) -> dt.datetime:
     return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
 
 
-def dedup_articles(articles: DataFrame, order: str = "ingest_seq") -> DataFrame:
-    """One row per article key; the row with the lowest ``order`` wins whole."""
-    payload = [c for c in articles.columns if c not in ARTICLE_KEY]
-    best = articles.groupBy(*ARTICLE_KEY).agg(F.min_by(F.struct(*payload), order).alias("__row"))
-    return best.select(*ARTICLE_KEY, "__row.*").select(*articles.columns)
+def first_arrivals(articles: DataFrame) -> DataFrame:
+    """The ``ingest_seq`` of each article key's earliest row.
+
+    A hash aggregate on the key with a map-side partial step: repeated copies
+    of a hot article collapse before the shuffle, and no text column is
+    carried through it.
+    """
+    return articles.groupBy(*ARTICLE_KEY).agg(F.min("ingest_seq").alias("ingest_seq")).select("ingest_seq")
+
+
+def dedup_articles(articles: DataFrame) -> DataFrame:
+    """One row per article key; the row with the lowest ``ingest_seq`` wins whole.
+
+    ``ingest_seq`` is unique, so the winners are selected by a semi-join on
+    it: rows move once, by a key without skew.
+    """
+    return articles.join(first_arrivals(articles), "ingest_seq", "left_semi").select(*articles.columns)
 
 
 def filter_english(articles: DataFrame, language: str = ENGLISH) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.scores import SENTIMENT_LABELS, score_columns
 from tidemark.functions.text import combine_text, has_visible_text
 from tidemark.functions.time import utc_day
-from tidemark.operators.articles import dedup_articles, filter_english
+from tidemark.operators.articles import filter_english, first_arrivals
 
 
 def scores_to_columns(scores: DataFrame) -> DataFrame:
@@ -30,13 +30,17 @@ def scores_to_columns(scores: DataFrame) -> DataFrame:
 
 
 def latest_scores(scores: DataFrame) -> DataFrame:
-    """Per article, the three probabilities of its latest row with scores."""
-    latest = (
-        scores.where(F.col("scores").isNotNull())
-        .groupBy("ingest_seq")
-        .agg(F.max_by("scores", "scored_at").alias("scores"))
+    """Per article, the three probabilities of its latest row with scores.
+
+    The label lists are spread into doubles first, so the selection is three
+    ``max_by`` over fixed-width values: a hash aggregate with a map-side
+    partial step. Rows equal in ``(ingest_seq, scored_at)`` are equal, so each
+    column comes from the same latest row.
+    """
+    spread = scores.where(F.col("scores").isNotNull()).select(
+        "ingest_seq", "scored_at", *score_columns(F.col("scores"))
     )
-    return latest.select("ingest_seq", *score_columns(F.col("scores")))
+    return spread.groupBy("ingest_seq").agg(*[F.max_by(c, "scored_at").alias(c) for c in SENTIMENT_LABELS])
 
 
 def apply_latest_scores(articles: DataFrame, scores: DataFrame) -> DataFrame:
@@ -64,13 +68,15 @@ def daily_sentiment(articles: DataFrame, scores: DataFrame) -> DataFrame:
     """Mean probabilities per ticker and UTC publication day.
 
     Articles are deduplicated first (lowest ``ingest_seq``), then only
-    English ones count. A day whose articles are all unscored still gives a
+    English ones count: the English rows are semi-joined to the winning
+    ``ingest_seq`` of every key, whatever its language. A day whose articles are all unscored still gives a
     row, with NULLs. The group key includes the day, so a ticker drawing much
     of the news still spreads over many reducers.
     """
-    english = filter_english(dedup_articles(articles)).where(F.col("published_at").isNotNull())
+    english = filter_english(articles).where(F.col("published_at").isNotNull())
     keyed = english.select("ingest_seq", "ticker", utc_day(F.col("published_at")).alias("date"))
-    joined = keyed.join(latest_scores(scores), "ingest_seq", "left")
+    kept = keyed.join(first_arrivals(articles), "ingest_seq", "left_semi")
+    joined = kept.join(latest_scores(scores), "ingest_seq", "left")
     return joined.groupBy("ticker", "date").agg(*[F.avg(c).alias(c) for c in SENTIMENT_LABELS])
 
 
