@@ -235,3 +235,39 @@ def test_recent_data_rounds_the_stored_double(spark):
     out = R.recent_data(df).orderBy("date").collect()
     assert [r.close for r in out] == [0.12, 2.67]
     assert out[0].returns == round(2.675e-6, 6) and out[1].returns is None
+
+
+def test_coerce_numeric_text_bars(spark):
+    from tidemark.sources.prices import coerce_numeric
+
+    df = spark.createDataFrame([("1.5", "12.0", "x", "NaN", "o")], "close string, volume string, high string, low string, open string")
+    r = coerce_numeric(df).collect()[0]
+    assert (r.close, r.volume, r.high, r.low, r.open) == (1.5, 12, None, None, "o")
+
+
+def test_refresh_force_and_mark_options(spark):
+    from tidemark.sources.news import parse_news_pages
+
+    ts = dt.datetime(2025, 5, 1, 10, tzinfo=dt.timezone.utc)
+    stored = spark.createDataFrame([(7, "T", ts, "Old", None, None, None, None, "en")],
+                                   "ingest_seq long, ticker string, published_at timestamp, title string, "
+                                   "description string, snippet string, source string, url string, language string")
+    body = '{"data": [{"title": "Before", "published_at": "2025-05-01T09:00:00Z", "language": "en"},' \
+           ' {"title": "After", "published_at": "2025-05-01T11:00:00Z", "language": "en"}]}'
+    pages = parse_news_pages(spark.createDataFrame(
+        [(1, "T", 1, 200, dt.datetime(2025, 5, 2), body)],
+        "batch long, ticker string, page int, status int, fetched_at timestamp, body string"))
+    marked = A.refresh_articles(stored, pages, since_mark=dt.date(2024, 1, 1))
+    assert sorted(r.title for r in marked.collect()) == ["After", "Old"]
+    forced = A.refresh_articles(stored, pages, force=True).orderBy("ingest_seq").collect()
+    assert [(r.ingest_seq, r.title) for r in forced] == [(8, "Before"), (9, "After")]
+
+
+def test_csv_table_reader_treats_missing_as_empty(spark, tmp_path):
+    from tidemark.sources.tables import read_csv_table, write_table
+
+    df = spark.createDataFrame([("a,b", 1), (" x ", 2)], "t string, n int")
+    write_table(df, str(tmp_path / "t"), fmt="csv")
+    back = sorted((r.t, r.n) for r in read_csv_table(spark, str(tmp_path / "t"), df.schema).collect())
+    assert back == [(" x ", 2), ("a,b", 1)]
+    assert read_csv_table(spark, str(tmp_path / "none"), df.schema).count() == 0

@@ -140,7 +140,8 @@ def number_in_order(rows: DataFrame, order: list[str], first: int, out: str = "i
     return staged.withColumn(out, (F.lit(first) + offset + local).cast("bigint")).drop("__mono")
 
 
-def refresh_articles(stored: DataFrame, incoming: DataFrame, language: str = ENGLISH) -> DataFrame:
+def refresh_articles(stored: DataFrame, incoming: DataFrame, language: str = ENGLISH,
+                     since_mark: dt.date | None = None, force: bool = False) -> DataFrame:
     """Insert-only merge of incoming articles into the stored table.
 
     One row per article key. Any stored row beats any incoming one; among
@@ -149,15 +150,27 @@ def refresh_articles(stored: DataFrame, incoming: DataFrame, language: str = ENG
     their language; only incoming rows in ``language`` are added, numbered
     after the largest stored ``ingest_seq`` in arrival order. Running it again
     on its own output with the same pages adds nothing.
+
+    ``since_mark`` (a start day) keeps only incoming articles newer than each
+    ticker's stored mark, as an incremental fetch would request them.
+    ``force`` rebuilds the table from the incoming articles alone, numbering
+    after the old table; the old table is only read, never deleted first.
     """
+    english = filter_english(incoming, language)
+    if since_mark is not None:
+        english = articles_since_mark(english, stored, since_mark)
+    top = stored.agg(F.max("ingest_seq").alias("m")).collect()[0]["m"]
+    if force:
+        fresh = first_incoming(english)
+        numbered = number_in_order(fresh, ["fetched_at", "batch", "page", "position"], (top or 0) + 1)
+        return numbered.select(*ARTICLE_COLUMNS)
     stored_best = dedup_articles(stored)
-    fresh = first_incoming(filter_english(incoming, language))
+    fresh = first_incoming(english)
     known = stored.select(*[F.col(k).alias(f"__known_{k}") for k in ARTICLE_KEY])
     cond = None
     for k in ARTICLE_KEY:
         c = F.col(k).eqNullSafe(F.col(f"__known_{k}"))
         cond = c if cond is None else cond & c
     new = fresh.join(known, cond, "left_anti")
-    top = stored.agg(F.max("ingest_seq").alias("m")).collect()[0]["m"]
     numbered = number_in_order(new, ["fetched_at", "batch", "page", "position"], (top or 0) + 1)
     return stored_best.unionByName(numbered.select(*ARTICLE_COLUMNS))

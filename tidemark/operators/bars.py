@@ -136,15 +136,37 @@ def add_ml_features(merged: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> Da
 
     The change columns are computed on every bar; then each series' first bar
     is dropped and the rolling windows, targets and calendar columns count
-    the remaining rows.
+    the remaining rows. Built as four projections over one window ordering
+    (fill, change, drop, roll), which keeps the plan small to analyse.
     """
-    df = price_returns(merged, keys).withColumn("price_change", F.col("returns"))
-    df = volume_change(df, keys)
-    df = drop_first_bar(df, keys)
-    df = moving_averages(df, keys=keys)
-    df = rolling_volatility(df, keys=keys)
-    df = next_day_targets(df, keys)
-    df = hl_spread(df)
-    df = calendar_features(df, keys)
+    w = series_window(keys)
+    upto = _upto_now(keys)
+    filled = merged.select(
+        "*",
+        F.last(F.col("close").cast("double"), ignorenulls=True).over(upto).alias("__close_ff"),
+        F.last(F.col("volume").cast("double"), ignorenulls=True).over(upto).alias("__volume_ff"),
+        F.row_number().over(w).alias("__rn"),
+    )
+    changed = filled.select(
+        "*",
+        ratio_change(F.col("__close_ff"), F.lag("__close_ff", 1).over(w)).alias("returns"),
+        ratio_change(F.col("__volume_ff"), F.lag("__volume_ff", 1).over(w)).alias("volume_change"),
+    ).where(F.col("__rn") > 1)
+    rolled = changed.select(
+        "*",
+        *[trailing_mean("close", k, keys).alias(f"ma_{k}") for k in MA_WINDOWS],
+        *[trailing_stddev("close", k, keys).alias(f"volatility_{k}") for k in VOLATILITY_WINDOWS],
+        F.lead("returns", 1).over(w).alias("target_next_day_change"),
+        F.min("date").over(upto).alias("__first_date"),
+    )
+    derived = {
+        "price_change": F.col("returns"),
+        "price_change_abs": F.abs("returns"),
+        **{f"price_to_ma_{k}": F.try_divide(F.col("close"), F.col(f"ma_{k}")) for k in MA_WINDOWS},
+        "target_next_day_up": F.when(F.col("target_next_day_change") > 0, 1).otherwise(0).cast("int"),
+        "hl_spread": F.try_divide(F.col("high") - F.col("low"), F.col("close")),
+        "days_since_start": F.datediff(F.col("date"), F.col("__first_date")).cast("int"),
+        "day_of_week": F.weekday("date").cast("int"),
+    }
     extra = [k for k in keys if k not in FEATURE_COLUMNS]
-    return df.select(*extra, *FEATURE_COLUMNS)
+    return rolled.select(*extra, *[derived[c].alias(c) if c in derived else F.col(c) for c in FEATURE_COLUMNS])

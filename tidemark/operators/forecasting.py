@@ -216,6 +216,21 @@ def fit_per_series(rows: DataFrame, cfg: TrainConfig = TrainConfig(), keys: Sequ
     return slim.groupBy(*keys).applyInPandas(lambda pdf: _fit_group(pdf, keys, cfg, inputs), schema=schema)
 
 
+def fit_candidates(rows: DataFrame, candidates: Sequence[TrainConfig], keys: Sequence[str] = DEFAULT_KEYS,
+                   inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
+    """Fit every candidate configuration per series and keep, per series, the
+    one with the lowest validation Huber loss (ties to the earlier candidate).
+
+    Candidates share window shape and split, so their validation sets agree.
+    """
+    fitted = None
+    for i, cfg in enumerate(candidates):
+        one = fit_per_series(rows, cfg, keys, inputs).withColumn("candidate", F.lit(i))
+        fitted = one if fitted is None else fitted.unionByName(one)
+    w = Window.partitionBy(*keys).orderBy(F.col("val_loss").asc_nulls_last(), "candidate")
+    return fitted.withColumn("__rk", F.row_number().over(w)).where(F.col("__rk") == 1).drop("__rk")
+
+
 def dot_predict(window: Column, weights: Column, bias: Column) -> Column:
     """``bias + <flatten(window), weights>``, evaluated in the JVM."""
     products = F.zip_with(F.flatten(window), weights, lambda a, b: a * b)

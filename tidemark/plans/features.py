@@ -27,6 +27,14 @@ def feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.add_ml_features(merge_sentiment_prices(bars, daily))
 
 
+def materialized_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table computed once and checkpointed to the shared folder,
+    for jobs that read it several times. The checkpoint keeps the ticker
+    partitioning and date ordering, so later per-ticker windows do not
+    shuffle again."""
+    return feature_frame(spark, data_dir).checkpoint(eager=True)
+
+
 def store_features(spark: SparkSession, features: DataFrame) -> DataFrame:
     """Write the feature table partitioned by ticker; return it read back."""
     path = session.new_output_dir(spark, "features")

@@ -10,7 +10,7 @@ from tidemark import session
 from tidemark.operators import evaluation as E
 from tidemark.operators import forecasting as M
 from tidemark.operators import samples as S
-from tidemark.plans.features import feature_frame
+from tidemark.plans.features import feature_frame, materialized_features
 
 TRAINING = M.TrainConfig(length=90, horizon=1, test=0.2, validation=0.1, epochs=100, batch_size=32,
                          learning_rate=1e-3, patience=15)
@@ -19,7 +19,7 @@ METRIC_COLUMNS = ["n", "mae", "mse", "rmse", "r2", "directional_accuracy"]
 
 
 def _fitted(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    features = feature_frame(spark, data_dir)
+    features = materialized_features(spark, data_dir)
     models = M.fit_per_series(M.scaled_rows(features), TRAINING)
     return features, models
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import session
 from tidemark.operators import samples as S
-from tidemark.plans.features import feature_frame
+from tidemark.plans.features import feature_frame, materialized_features
 
 SERVING_LENGTH = 90
 CV_LENGTH = 30
@@ -71,7 +71,7 @@ def prepare_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     order, centers, scales, window length and horizon) and the split sizes,
     then returns the samples.
     """
-    features = feature_frame(spark, data_dir)
+    features = materialized_features(spark, data_dir)
     folder = session.new_output_dir(spark, "samples")
     scaler = S.scaler_bundle(S.fit_robust_scaler(features), SERVING_LENGTH, HORIZON)
     scaler.write.mode("errorifexists").parquet(f"{folder}/scaler")

@@ -29,6 +29,21 @@ def latest_bars(prices: DataFrame, fields: tuple[str, ...] = PRICE_FIELDS) -> Da
     return out.select(*cols)
 
 
+def coerce_numeric(bars: DataFrame, columns: tuple[str, ...] = ("close", "volume", "high", "low")) -> DataFrame:
+    """Cast price columns landed as text to numbers; unparsable values and NaN
+    become NULL. Volume goes through double first, since ``'12.0'`` does not
+    cast to a whole number directly. Other columns are left as they are.
+    """
+    out = bars
+    for c in columns:
+        as_double = nan_to_null(F.col(c).cast("string").try_cast("double"))
+        if c == "volume":
+            out = out.withColumn(c, as_double.try_cast("bigint"))
+        else:
+            out = out.withColumn(c, as_double)
+    return out
+
+
 def scan_prices(prices: DataFrame, start: dt.date | None = None, end: dt.date | None = None,
                 tickers: list[str] | None = None) -> DataFrame:
     """Clean bars for session days in ``[start, end)``; the end is exclusive.
