@@ -8,7 +8,6 @@ import tempfile
 from decimal import ROUND_HALF_EVEN, Decimal
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -149,3 +148,34 @@ def test_feature_windows_share_one_exchange(spark):
     plan = B.add_ml_features(df)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(ticker") == 1
     assert plan.count("Sort [ticker") == 1
+
+
+def test_approximate_scaler_ranks_within_tolerance(spark):
+    from tests.helpers import data_dir
+    from tidemark.plans import features
+
+    feats = features.feature_frame(spark, data_dir("sf0.01"))
+    approx = {(r.ticker, r.feature): r for r in S.fit_robust_scaler(feats, approximate=True).collect()}
+    filled = S.fill_gaps(feats, list(S.MODEL_INPUTS)).toPandas()
+    for (ticker, feature), r in approx.items():
+        values = np.sort(filled.loc[filled.ticker == ticker, f"__f_{feature}"].dropna().to_numpy())
+        m = len(values)
+        if m == 0:
+            assert r.center is None
+            continue
+        for p, v in ((0.25, r.q25), (0.5, r.center), (0.75, r.q75)):
+            rank = np.searchsorted(values, v, side="right")
+            assert abs(rank - p * m) <= 0.01 * m + 1, (ticker, feature, p)
+        assert r.scale == (r.q75 - r.q25 if r.q75 != r.q25 else 1.0)
+
+
+def test_candidate_selection_keeps_lowest_validation_loss(spark):
+    rng = np.random.default_rng(5)
+    rows = [("AAA", d, float(v), float(0.01 * v)) for d, v in zip(B_weekdays(200), rng.normal(size=200))]
+    df = spark.createDataFrame(rows, "ticker string, date date, a double, returns double")
+    data = M.scaled_rows(df, inputs=["a"])
+    candidates = [M.TrainConfig(length=5, epochs=5, learning_rate=1e-6), M.TrainConfig(length=5, epochs=60, learning_rate=3e-3)]
+    best = M.fit_candidates(data, candidates, inputs=["a"]).collect()
+    each = [M.fit_per_series(data, c, inputs=["a"]).collect()[0].val_loss for c in candidates]
+    assert len(best) == 1 and best[0].val_loss == min(each)
+    assert best[0].candidate == int(np.argmin(each))
