@@ -164,8 +164,10 @@ def test_approximate_scaler_ranks_within_tolerance(spark):
             assert r.center is None
             continue
         for p, v in ((0.25, r.q25), (0.5, r.center), (0.75, r.q75)):
-            rank = np.searchsorted(values, v, side="right")
-            assert abs(rank - p * m) <= 0.01 * m + 1, (ticker, feature, p)
+            # With ties a value covers a range of ranks; the band must meet it.
+            below, upto = np.searchsorted(values, v, side="left"), np.searchsorted(values, v, side="right")
+            lo, hi = p * m - 0.01 * m - 1, p * m + 0.01 * m + 1
+            assert upto >= lo and below <= hi, (ticker, feature, p)
         assert r.scale == (r.q75 - r.q25 if r.q75 != r.q25 else 1.0)
 
 
