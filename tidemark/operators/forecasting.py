@@ -27,7 +27,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.bars import DEFAULT_KEYS
-from tidemark.operators.samples import TARGET, _filled_name, fill_gaps, robust_scaled_vector, with_positions
+from tidemark.operators.samples import (
+    TARGET,
+    _filled_name,
+    fill_gaps,
+    fill_gaps_within,
+    first_values,
+    robust_scaled_vector,
+    with_positions,
+)
 from tidemark.schemas import MODEL_INPUTS
 
 
@@ -353,15 +361,17 @@ def cross_validate_predictions(features: DataFrame, cfg: TrainConfig, folds: int
                                keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Held-out predictions of every expanding fold of every series.
 
-    Each fold is prepared on its own rows ``[0, e)``: filled and scaled with
-    ``(ticker, fold)`` as the series key, then fitted on the earlier samples
-    for a fixed budget and scored on the later ones. Held-out rows never steer
-    training.
+    Each fold is prepared on its own rows ``[0, e)``: filled as if the series
+    ended at ``e`` and scaled with ``(ticker, fold)`` as the series key, then
+    fitted on the earlier samples for a fixed budget and scored on the later
+    ones. Held-out rows never steer training. Gap filling runs once per
+    series before the rows are replicated into folds.
     """
-    base = with_positions(features, keys).drop("__n")
+    columns = [*inputs, TARGET]
+    base = first_values(with_positions(features, keys).drop("__n"), columns, keys)
     folded = fold_rows(base, folds, keys)
     fold_keys = [*keys, "fold"]
-    filled = fill_gaps(folded, [*inputs, TARGET], fold_keys)
+    filled = fill_gaps_within(folded, columns, F.col("fold_end"), fold_keys)
     rows = filled.select(
         *fold_keys, "pos", "date", "fold_end", "__t",
         robust_scaled_vector(filled, inputs, fold_keys).alias("x"),

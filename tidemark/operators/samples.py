@@ -32,6 +32,47 @@ def _filled_name(c: str) -> str:
     return f"__f_{c}"
 
 
+def fill_gaps_within(features: DataFrame, columns: Sequence[str], limit: Column,
+                     keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """Like ``fill_gaps``, but as if each row's series ended before position
+    ``limit`` (a column, e.g. a fold's end): the backward fill only takes a
+    first value that lies before ``limit``.
+
+    Forward filling never looks ahead, so it is shared by every prefix of a
+    series; computing it once and then replicating rows into prefixes costs
+    one pass of window work instead of one per prefix. ``features`` carries
+    ``pos`` and the prefix column, and the ``__first_*`` columns from
+    ``first_values``.
+    """
+    return features.select(
+        "*",
+        *[
+            F.coalesce(
+                F.col(f"__ffill_{c}"),
+                F.when(F.col(f"__first_pos_{c}") < limit, F.col(f"__first_{c}")),
+            ).alias(_filled_name(c))
+            for c in columns
+        ],
+    )
+
+
+def first_values(features: DataFrame, columns: Sequence[str], keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """Adds, per column, the forward fill so far, the series' first non-null
+    value and its position (``pos`` must be present)."""
+    w = series_window(keys)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cols = []
+    for c in columns:
+        v = F.col(c).cast("double")
+        cols += [
+            F.last(v, ignorenulls=True).over(upto).alias(f"__ffill_{c}"),
+            F.first(v, ignorenulls=True).over(whole).alias(f"__first_{c}"),
+            F.min(F.when(v.isNotNull(), F.col("pos"))).over(whole).alias(f"__first_pos_{c}"),
+        ]
+    return features.select("*", *cols)
+
+
 def feature_matrix(features: DataFrame, inputs: Sequence[str] = MODEL_INPUTS,
                    keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """The model inputs of each row as one ordered vector (NULLs kept), the
