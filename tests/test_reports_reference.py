@@ -20,6 +20,8 @@ CASES = [
     ("recent_data", reports.recent_data, reports_sql.RECENT_DATA_SQL, ["ticker", "date"]),
     ("price_chart_window", reports.price_chart_window, reports_sql.PRICE_CHART_WINDOW_SQL, ["ticker", "date"]),
     ("return_direction", reports.return_direction, reports_sql.RETURN_DIRECTION_SQL, ["ticker", "date"]),
+    ("sentiment_return_signal", reports.sentiment_return_signal, reports_sql.SENTIMENT_RETURN_SIGNAL_SQL, ["ticker"]),
+    ("news_session_volume", reports.news_session_volume, reports_sql.NEWS_SESSION_VOLUME_SQL, ["ticker", "date"]),
 ]
 
 

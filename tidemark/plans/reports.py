@@ -32,3 +32,20 @@ def price_chart_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def return_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar with a known return labelled up or down."""
     return R.return_direction(realised_returns(spark, data_dir))
+
+
+def sentiment_return_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, how daily net sentiment lines up with the next session's return."""
+    from tidemark.operators.signals import sentiment_return_signal as signal
+
+    return signal(feature_frame(spark, data_dir))
+
+
+def news_session_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker and session day, same-day news and news from closed-market days."""
+    from tidemark.operators.signals import news_session_volume as volume
+    from tidemark.sources.prices import latest_bars
+    from tidemark.sources.tables import read_table
+
+    bars = latest_bars(read_table(spark, data_dir, "prices"), ("close",))
+    return volume(bars, read_table(spark, data_dir, "articles"))

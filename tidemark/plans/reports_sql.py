@@ -77,3 +77,39 @@ RETURN_DIRECTION_SQL = "WITH " + BAR_CHANGES_CTE + """
 SELECT ticker, date, returns, CASE WHEN returns < 0 THEN 'down' ELSE 'up' END AS direction
 FROM changes WHERE returns IS NOT NULL
 """
+
+SENTIMENT_RETURN_SIGNAL_SQL = FEATURE_ROWS_CTE + """,
+rows AS (
+  SELECT ticker, positive - negative AS net, positive, target_next_day_change AS nxt FROM features
+  WHERE positive - negative IS NOT NULL AND target_next_day_change IS NOT NULL
+)
+SELECT ticker, count(*) AS days, corr(net, nxt) AS net_corr, corr(positive, nxt) AS positive_corr,
+       avg(CASE WHEN net > 0 THEN nxt END) AS next_return_after_positive,
+       avg(CASE WHEN net < 0 THEN nxt END) AS next_return_after_negative,
+       100.0::DOUBLE * avg(CASE WHEN (net > 0) = (nxt > 0) THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END) AS sign_agreement
+FROM rows GROUP BY ticker
+"""
+
+NEWS_SESSION_VOLUME_SQL = "WITH " + BAR_CHANGES_CTE + """,
+dedup AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, title, published_at ORDER BY ingest_seq) AS rn
+    FROM articles) WHERE rn = 1
+),
+news_days AS (
+  SELECT ticker, CAST(timezone('UTC', published_at) AS DATE) AS day, count(*) AS n
+  FROM dedup WHERE language = 'en' AND published_at IS NOT NULL GROUP BY 1, 2
+),
+assigned AS (
+  SELECT d.ticker, d.day, d.n,
+         (SELECT min(c.date) FROM changes c WHERE c.ticker = d.ticker AND c.date >= d.day) AS session
+  FROM news_days d
+),
+sessions AS (SELECT DISTINCT ticker, date FROM changes)
+SELECT s.ticker, s.date,
+       CAST(coalesce(sum(CASE WHEN a.day = s.date THEN a.n END), 0) AS BIGINT) AS articles,
+       CAST(coalesce(sum(CASE WHEN a.day < s.date THEN a.n END), 0) AS BIGINT) AS carried_articles,
+       CAST(coalesce(sum(a.n), 0) AS BIGINT) AS total_articles
+FROM sessions s LEFT JOIN assigned a ON a.ticker = s.ticker AND a.session = s.date
+GROUP BY s.ticker, s.date
+"""
