@@ -181,3 +181,27 @@ def test_candidate_selection_keeps_lowest_validation_loss(spark):
     each = [M.fit_per_series(data, c, inputs=["a"]).collect()[0].val_loss for c in candidates]
     assert len(best) == 1 and best[0].val_loss == min(each)
     assert best[0].candidate == int(np.argmin(each))
+
+
+def test_malformed_pages_parse_like_the_reference_sql(spark, tmp_path):
+    from tests.helpers import assert_same_rows, run_sql
+    from tidemark.plans import news, news_sql
+
+    # Made-up feed pages for the test, including malformed ones.
+    bodies = [
+        '{"data": [{"title": "a"}, "oops", 5, null, {"title": "b\\u00e9", "language": 7}]}',
+        '{"data": [{"title": {"nested": 1}, "published_at": "2025-05-01T10:00:00Z"}, {"title": ["x"]}]}',
+        '{"data": {"title": "not an array"}}',
+        '{"meta": {"found": 1}, "data": [{"title": "c"}]} trailing',
+        '<html><body>502 Bad Gateway</body></html>',
+        '{"data": []}',
+        '{"data": [{"title": "line\\nbreak \\"quoted\\"", "published_at": "2025-02-30 10:00:00+00:00"}]}',
+    ]
+    rows = [(i, "T", 1, 200, dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc), b) for i, b in enumerate(bodies)]
+    rows.append((99, "T", 1, 502, dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc), bodies[0]))
+    spark.createDataFrame(rows, "batch long, ticker string, page int, status int, fetched_at timestamp, body string") \
+        .coalesce(1).write.parquet(str(tmp_path / "news_pages.parquet"))
+    actual = news.parse_news_pages(spark, str(tmp_path)).toPandas()
+    expected = run_sql(news_sql.PARSE_NEWS_PAGES_SQL, str(tmp_path))
+    assert len(actual) == 8
+    assert_same_rows(actual, expected, key=["batch", "page", "position"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,14 +11,18 @@ from tidemark.functions.time import parse_feed_time, utc_day
 # The fields an article keeps from the feed, all read as text.
 FEED_FIELDS = ("title", "description", "snippet", "url", "language", "published_at", "source")
 
-PAGE_BODY = T.StructType(
-    [
-        T.StructField(
-            "data",
-            T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in FEED_FIELDS])),
-        )
-    ]
-)
+# A page body: only its ``data`` array, each element kept as raw JSON text so
+# that one malformed element (a bare string, a number) cannot void the page.
+PAGE_BODY = T.StructType([T.StructField("data", T.ArrayType(T.StringType()))])
+
+# A body that is one JSON object with nothing but JSON white space around it.
+_OBJECT_TEXT = r"^[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*$"
+
+
+def is_json_object_text(body: Column) -> Column:
+    """Cheap shape check that rejects HTML, arrays and bodies with trailing text;
+    the parser then rejects anything that is not valid JSON."""
+    return F.coalesce(body.rlike(_OBJECT_TEXT), F.lit(False)) & F.json_object_keys(body).isNotNull()
 
 INCOMING_COLUMNS = [
     "batch", "page", "position", "fetched_at", "published_at_text", "ticker", "published_at",
@@ -40,20 +44,24 @@ def parse_news_pages(pages: DataFrame) -> DataFrame:
     null become NULL; escaped and raw non-ASCII text decode alike.
     ``position`` is the zero-based array index.
     """
-    parsed = usable_pages(pages).select(
+    parsed = usable_pages(pages).where(is_json_object_text(F.col("body"))).select(
         "batch", "page", "ticker", "fetched_at",
         F.from_json("body", PAGE_BODY).alias("body"),
     )
     items = parsed.select(
         "batch", "page", "ticker", "fetched_at",
-        F.posexplode("body.data").alias("position", "a"),
+        F.posexplode("body.data").alias("position", "element"),
+    )
+    fields = items.select(
+        "batch", "page", "ticker", "fetched_at", "position",
+        F.json_tuple("element", *FEED_FIELDS).alias(*FEED_FIELDS),
     )
-    return items.select(
+    return fields.select(
         "batch", "page", "position", "fetched_at",
-        F.col("a.published_at").alias("published_at_text"),
+        F.col("published_at").alias("published_at_text"),
         "ticker",
-        parse_feed_time(F.col("a.published_at")).alias("published_at"),
-        *[F.col(f"a.{f}").alias(f) for f in ("title", "description", "snippet", "source", "url", "language")],
+        parse_feed_time(F.col("published_at")).alias("published_at"),
+        *[F.col(f) for f in ("title", "description", "snippet", "source", "url", "language")],
     )
 
 
@@ -67,7 +75,7 @@ def page_health(pages: DataFrame) -> DataFrame:
     distinct = pages.dropDuplicates(["batch", "page"])
     flagged = distinct.select(
         "ticker", "status",
-        F.json_object_keys("body").isNotNull().alias("is_object"),
+        is_json_object_text(F.col("body")).alias("is_object"),
         F.from_json("body", PAGE_BODY)["data"].alias("data"),
     )
     ok = F.col("status") == 200
