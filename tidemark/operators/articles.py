@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import combine_text, mentions_term, strip_space
 from tidemark.schemas import ARTICLE_COLUMNS
+from tidemark.session import checkpointed
 
 ARTICLE_KEY = ("ticker", "title", "published_at")
 ENGLISH = "en"
@@ -121,11 +122,7 @@ def number_in_order(rows: DataFrame, order: list[str], first: int, out: str = "i
     the per-partition counts (one small row per partition, never per row) give
     each partition its offset.
     """
-    staged = (
-        rows.orderBy(*order)
-        .withColumn("__mono", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    staged = checkpointed(rows.orderBy(*order).withColumn("__mono", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("__mono"), 33)
     counts = staged.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()
     offsets: list = []

@@ -31,7 +31,7 @@ def materialized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     for jobs that read it several times. The checkpoint keeps the ticker
     partitioning and date ordering, so later per-ticker windows do not
     shuffle again."""
-    return feature_frame(spark, data_dir).checkpoint(eager=True)
+    return session.checkpointed(feature_frame(spark, data_dir))
 
 
 def store_features(spark: SparkSession, features: DataFrame) -> DataFrame:

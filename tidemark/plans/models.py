@@ -72,7 +72,7 @@ def persist_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     features, models = _fitted(spark, data_dir)
     folder = session.new_output_dir(spark, "forecaster")
     scaler = S.scaler_bundle(S.fit_robust_scaler(features), TRAINING.length, TRAINING.horizon)
-    models = models.checkpoint(eager=True)
+    models = session.checkpointed(models)
     M.save_models(models, scaler, folder)
     loaded, loaded_scaler = M.load_models(spark, folder)
     latest = S.latest_sequence(features, TRAINING.length)
@@ -103,7 +103,7 @@ def fit_pooled_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     """One regressor over every ticker's training windows; its error per split."""
     features = feature_frame(spark, data_dir)
     samples = S.prepare_samples(features, TRAINING.length, TRAINING.horizon, TRAINING.test, TRAINING.validation)
-    samples = samples.checkpoint(eager=True)
+    samples = session.checkpointed(samples)
     model = M.fit_pooled(samples)
     preds = M.pooled_predictions(model, samples).where(F.col("y").isNotNull())
     metrics = E.run_ticker_metrics(preds, keys=("split",))

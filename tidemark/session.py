@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -52,3 +52,13 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run's output, never one that is being read."""
     return f"{shared_dir(spark)}/tidemark/{purpose}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` as a reliable checkpoint in the shared folder.
+
+    Cuts the lineage (a lost executor recomputes nothing before this point)
+    and keeps the plan's partitioning and ordering.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
