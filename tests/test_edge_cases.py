@@ -271,3 +271,23 @@ def test_csv_table_reader_treats_missing_as_empty(spark, tmp_path):
     back = sorted((r.t, r.n) for r in read_csv_table(spark, str(tmp_path / "t"), df.schema).collect())
     assert back == [(" x ", 2), ("a,b", 1)]
     assert read_csv_table(spark, str(tmp_path / "none"), df.schema).count() == 0
+
+
+def test_bar_upsert_replay_changes_nothing(spark):
+    from tidemark.sources.prices import upsert_bars
+
+    t0, t1 = dt.datetime(2025, 1, 6, 22), dt.datetime(2025, 1, 20, 22)
+    landed = spark.createDataFrame(
+        [("T", MONDAY, 1.0, 2.0, 0.5, 1.5, 10, t0), ("T", MONDAY, 1.0, 2.1, 0.4, float("nan"), 10, t1),
+         ("T", MONDAY, 1.0, 2.1, 0.4, float("nan"), 10, t1), ("U", MONDAY, 3.0, 3.0, 3.0, 3.0, 0, t0)],
+        "ticker string, trade_date date, open double, high double, low double, close double, volume bigint, "
+        "fetched_at timestamp")
+    once = upsert_bars(None, landed)
+    rows = {r.ticker: r for r in once.collect()}
+    assert rows["T"].close is None and rows["T"].high == 2.1 and rows["T"].restated == 1
+    assert rows["U"].restated == 0 and rows["U"].volume == 0
+    twice = upsert_bars(spark.createDataFrame(once.collect(), once.schema), landed)
+    assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+    later = landed.limit(1).withColumn("fetched_at", F.lit(dt.datetime(2025, 2, 1, 22))).withColumn("close", F.lit(1.7))
+    moved = {r.ticker: r for r in upsert_bars(spark.createDataFrame(once.collect(), once.schema), later).collect()}
+    assert moved["T"].close == 1.7 and moved["T"].restated == 2 and moved["U"].restated == 0
