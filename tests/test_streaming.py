@@ -82,3 +82,21 @@ def test_sentiment_stream_matches_batch_daily_sentiment(spark):
     expected = run_sql("WITH " + features_sql.SENTIMENT_CTE + " SELECT ticker, date, positive, neutral, negative FROM daily",
                        data_dir(SCALE))
     assert_same_rows(actual, expected, key=["ticker", "date"])
+
+
+def test_forecast_metrics_stream_matches_batch_metrics(spark):
+    from tidemark.plans import evaluation_sql
+    from tidemark.streaming import forecast_metrics
+
+    work = tempfile.mkdtemp(prefix="metrics-stream-")
+    parts = _split_by_time(spark, "prices", PRICES, "fetched_at", os.path.join(work, "parts"))
+    landing = os.path.join(work, "landing")
+    folder = os.path.join(work, "state")
+    forecasts = read_table(spark, data_dir(SCALE), "forecasts")
+    _land(parts[:3], landing, first=0)
+    forecast_metrics.ingest(spark, landing, forecasts, folder, os.path.join(work, "ck"), files_per_batch=1)
+    _land(parts[3:], landing, first=3)
+    forecast_metrics.ingest(spark, landing, forecasts, folder, os.path.join(work, "ck"), files_per_batch=1)
+    actual = forecast_metrics.current_metrics(spark, folder).toPandas()
+    expected = run_sql(evaluation_sql.METRICS_CTE + " SELECT * FROM metrics", data_dir(SCALE))
+    assert_same_rows(actual, expected, key=["run_id", "ticker"])

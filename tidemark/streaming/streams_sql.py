@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tidemark.plans.evaluation_sql import METRICS_CTE
 from tidemark.plans.features_sql import SENTIMENT_CTE
 from tidemark.plans.news_sql import REFRESH_ARTICLES_SQL
 from tidemark.plans.prices_sql import MERGE_PRICE_BARS_SQL
@@ -14,3 +15,7 @@ STREAM_PRICE_BARS_SQL = (
 )
 
 STREAM_DAILY_SENTIMENT_SQL = "WITH " + SENTIMENT_CTE + "\nSELECT ticker, date, positive, neutral, negative FROM daily"
+
+STREAM_FORECAST_METRICS_SQL = METRICS_CTE + """
+SELECT run_id, ticker, n, mae, mse, rmse, r2, directional_accuracy FROM metrics
+"""
