@@ -205,3 +205,17 @@ def test_malformed_pages_parse_like_the_reference_sql(spark, tmp_path):
     expected = run_sql(news_sql.PARSE_NEWS_PAGES_SQL, str(tmp_path))
     assert len(actual) == 8
     assert_same_rows(actual, expected, key=["batch", "page", "position"])
+
+
+def test_page_counts_are_observed_in_the_same_pass(spark, tmp_path):
+    from tidemark.plans import news
+
+    good = '{"data": [{"title": "a"}]}'
+    rows = [(1, "T", 1, 200, dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc), good)] * 2 + [
+        (2, "T", 1, 429, dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc), '{"error": {}}'),
+        (3, "T", 1, 200, dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc), "<html>502</html>")]
+    spark.createDataFrame(rows, "batch long, ticker string, page int, status int, fetched_at timestamp, body string") \
+        .coalesce(1).write.parquet(str(tmp_path / "news_pages.parquet"))
+    df, observation = news.parse_news_pages_observed(spark, str(tmp_path))
+    assert df.count() == 1
+    assert observation.get == {"pages": 3, "error_pages": 1, "unparsable_pages": 1}

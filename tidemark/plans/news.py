@@ -4,10 +4,8 @@ filters the news search applies."""
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tidemark import session
 from tidemark.operators import articles as A
@@ -16,7 +14,6 @@ from tidemark.sources import article_csv
 from tidemark.sources import news as N
 from tidemark.sources.tables import read_table
 
-LOG = logging.getLogger("tidemark.news")
 HISTORY_START = dt.date(2024, 1, 1)
 HISTORY_END = dt.date(2025, 6, 30)
 
@@ -26,20 +23,22 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+def parse_news_pages_observed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Observation]:
+    """Article rows of the landed pages, and an observation that holds the
+    counts of distinct, error and unparsable pages once the rows are computed."""
+    observation = Observation("news_pages")
+    rows = N.parse_news_pages(_table(spark, data_dir, "news_pages"), observation)
+    return rows.select(*N.INCOMING_COLUMNS), observation
+
+
 def parse_news_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One article row per element of each usable page's data array.
 
-    Error pages and unparsable bodies give no rows; their totals are counted
-    in one small aggregate and logged, so a feed outage is visible.
+    Error pages and unparsable bodies give no rows; they are counted in the
+    same pass as observed metrics (see ``parse_news_pages_observed``).
     """
-    pages = _table(spark, data_dir, "news_pages")
-    totals = N.page_health(pages).agg(
-        F.sum("pages").alias("pages"), F.sum("error_pages").alias("error_pages"),
-        F.sum("unparsable_pages").alias("unparsable_pages"), F.sum("articles").alias("articles"),
-    ).collect()[0]
-    LOG.info("news pages: %s distinct, %s error, %s unparsable, %s articles",
-             totals["pages"], totals["error_pages"], totals["unparsable_pages"], totals["articles"])
-    return N.parse_news_pages(pages).select(*N.INCOMING_COLUMNS)
+    rows, _ = parse_news_pages_observed(spark, data_dir)
+    return rows
 
 
 def news_page_health(spark: SparkSession, data_dir: str) -> DataFrame:

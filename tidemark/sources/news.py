@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,22 +35,35 @@ def usable_pages(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("status") == 200).dropDuplicates(["batch", "page"])
 
 
-def parse_news_pages(pages: DataFrame) -> DataFrame:
+def parse_news_pages(pages: DataFrame, observation: Observation | None = None) -> DataFrame:
     """One article row per element of each usable page's ``data`` array.
 
     The body is parsed with an explicit schema. An error page, an HTML body,
     a JSON value that is not an object or an object without a ``data`` array
     yields no rows; an empty array yields none either. Absent fields and JSON
-    null become NULL; escaped and raw non-ASCII text decode alike.
-    ``position`` is the zero-based array index.
+    null become NULL; escaped and raw non-ASCII text decode alike; a
+    malformed element (a bare string or number) gives a row of NULLs rather
+    than voiding its page. ``position`` is the zero-based array index.
+
+    With an ``observation``, the distinct pages, error pages and unparsable
+    bodies are counted in the same pass (``observation.get`` after an action).
     """
-    parsed = usable_pages(pages).where(is_json_object_text(F.col("body"))).select(
-        "batch", "page", "ticker", "fetched_at",
-        F.from_json("body", PAGE_BODY).alias("body"),
+    distinct = pages.dropDuplicates(["batch", "page"])
+    ok = F.col("status") == 200
+    flagged = distinct.select(
+        "batch", "page", "ticker", "fetched_at", ok.alias("__ok"),
+        F.when(ok & is_json_object_text(F.col("body")), F.from_json("body", PAGE_BODY)["data"]).alias("__data"),
     )
-    items = parsed.select(
+    if observation is not None:
+        flagged = flagged.observe(
+            observation,
+            F.count(F.lit(1)).alias("pages"),
+            F.count_if(~F.col("__ok")).alias("error_pages"),
+            F.count_if(F.col("__ok") & F.col("__data").isNull()).alias("unparsable_pages"),
+        )
+    items = flagged.where(F.col("__data").isNotNull()).select(
         "batch", "page", "ticker", "fetched_at",
-        F.posexplode("body.data").alias("position", "element"),
+        F.posexplode("__data").alias("position", "element"),
     )
     fields = items.select(
         "batch", "page", "ticker", "fetched_at", "position",
