@@ -7,7 +7,9 @@ day the batch touches is recomputed from all scores logged so far and written
 as that batch's slice of the daily log. The current table is the newest slice
 per ``(ticker, date)``. Late scores and rescoring therefore update old days,
 and since a day is recomputed whenever its scores change, the result does not
-depend on how the stream is cut into batches.
+depend on how the stream is cut into batches. Slices are only appended: a
+batch replayed after a failure appends identical rows, which the newest-slice
+view cannot tell from one application.
 """
 
 from __future__ import annotations
@@ -54,21 +56,21 @@ def start_tables(spark: SparkSession, articles: DataFrame, folder: str) -> None:
     write_article_days(articles, f"{folder}/article_days")
     days = spark.read.parquet(f"{folder}/article_days")
     (_day_means(days, None).withColumn("batch_id", F.lit(-1).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("append")
      .partitionBy("batch_id").parquet(f"{folder}/daily"))
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str) -> None:
     """Log the batch's scores, then recompute and log every day it touches."""
     slice_ = _latest_scores(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    (slice_.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (slice_.write.mode("append")
      .partitionBy("batch_id").parquet(f"{folder}/scores"))
     days = spark.read.parquet(f"{folder}/article_days")
     touched = days.join(slice_.select("ingest_seq"), "ingest_seq").select("ticker", "date").distinct()
     affected = days.join(touched, ["ticker", "date"], "left_semi")
     log = spark.read.parquet(f"{folder}/scores").drop("batch_id")
     (_day_means(affected, log).withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("append")
      .partitionBy("batch_id").parquet(f"{folder}/daily"))
 
 

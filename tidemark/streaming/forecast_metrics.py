@@ -36,7 +36,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folder: st
     keys = mine.select("run_id", "ticker").distinct()
     (keys.join(metrics, ["run_id", "ticker"], "left")
      .withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("append")
      .partitionBy("batch_id").parquet(f"{folder}/metrics"))
 
 

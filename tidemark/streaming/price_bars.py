@@ -1,11 +1,12 @@
 """Landed bars, streamed into the stored bar table with upsert semantics.
 
-The table is merge-on-read: every micro-batch writes its latest landing per
-``(ticker, trade_date)`` as one slice of an append-only log, partitioned by
-batch id, and the current table is the latest landing per key over all slices.
-A replayed batch rewrites only its own slice, so it is applied once; a bar
-landing weeks late simply carries a later ``fetched_at`` and wins. ``compact``
-folds the log into a snapshot when reads get slow.
+The table is merge-on-read: every micro-batch appends its latest landing per
+``(ticker, trade_date)`` as one slice of a log partitioned by batch id, and the
+current table is the latest landing per key over all slices. A batch replayed
+after a failure appends the same rows again, which the merge cannot tell from
+one application, so nothing is ever deleted; a bar landing weeks late simply
+carries a later ``fetched_at`` and wins. ``compact`` folds the log into a
+snapshot when reads get slow.
 """
 
 from __future__ import annotations
@@ -33,9 +34,9 @@ def _latest(landed: DataFrame) -> DataFrame:
 
 
 def apply_batch(batch: DataFrame, batch_id: int, log_path: str) -> None:
-    """Write this batch's latest landing per key as its own log slice."""
+    """Append this batch's latest landing per key as its log slice."""
     (_latest(batch).withColumn("batch_id", F.lit(batch_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("append")
      .partitionBy("batch_id").parquet(log_path))
 
 
