@@ -219,3 +219,43 @@ def test_page_counts_are_observed_in_the_same_pass(spark, tmp_path):
     df, observation = news.parse_news_pages_observed(spark, str(tmp_path))
     assert df.count() == 1
     assert observation.get == {"pages": 3, "error_pages": 1, "unparsable_pages": 1}
+
+
+def test_onnx_scorer_softmaxes_in_label_order():
+    class Encoding:
+        def __init__(self, n):
+            self.ids, self.attention_mask, self.type_ids = [1] * n, [1] * n, [0] * n
+
+    class Tokenizer:
+        def encode_batch(self, texts):
+            return [Encoding(3) for _ in texts]
+
+    class Input:
+        def __init__(self, name):
+            self.name = name
+
+    class Session:
+        """Stands in for an inference session: logits favour class 0, then 2."""
+
+        def get_inputs(self):
+            return [Input("input_ids"), Input("attention_mask")]
+
+        def run(self, _outputs, feeds):
+            assert feeds["input_ids"].shape == (2, 3) and feeds["attention_mask"].dtype == np.int64
+            return [np.array([[2.0, 0.0, 1.0], [0.0, 0.0, 0.0]])]
+
+    scorer = scoring.OnnxScorer("model.onnx", "tokenizer.json")
+    scorer._tokenizer, scorer._session = Tokenizer(), Session()
+    out = scorer(["a", "b"])
+    e = np.exp([2.0, 0.0, 1.0]) / np.exp([2.0, 0.0, 1.0]).sum()
+    assert [d["label"] for d in out[0]] == ["positive", "neutral", "negative"]
+    assert np.allclose([d["score"] for d in out[0]], e)
+    assert np.allclose([d["score"] for d in out[1]], [1 / 3] * 3)
+
+
+def test_lexicon_reads_only_the_first_tokens():
+    scorer = scoring.LexiconScorer(max_tokens=3)
+    late = scorer(["the and of surge surge surge"])[0]
+    early = scorer(["surge surge surge the and of"])[0]
+    assert late[0]["score"] < early[0]["score"]
+    assert math.isclose(sum(d["score"] for d in late), 1.0)
