@@ -259,3 +259,32 @@ def test_lexicon_reads_only_the_first_tokens():
     early = scorer(["surge surge surge the and of"])[0]
     assert late[0]["score"] < early[0]["score"]
     assert math.isclose(sum(d["score"] for d in late), 1.0)
+
+
+def _executed(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sentiment_path_uses_hash_aggregates(spark):
+    from tests.helpers import data_dir
+    from tidemark.plans import sentiment
+
+    plan = _executed(sentiment.daily_sentiment(spark, data_dir("sf0.001")))
+    assert "SortAggregate" not in plan and "HashAggregate" in plan
+
+
+def test_sample_preparation_shuffles_once(spark):
+    rows = [(t, d, float(i), float(i % 7), float(i % 3) / 100) for t in ("A", "B")
+            for i, d in enumerate(B_weekdays(120))]
+    df = spark.createDataFrame(rows, "ticker string, date date, a double, b double, returns double")
+    plan = _executed(S.prepare_samples(df, length=10, inputs=["a", "b"]))
+    assert plan.count("Exchange hashpartitioning(ticker") == 1
+
+
+def test_prediction_stays_in_the_jvm(spark):
+    samples = spark.createDataFrame([("A", 0, [[1.0, 2.0]], 0.1)], "ticker string, sample_pos int, x array<array<double>>, y double")
+    models = spark.createDataFrame([("A", 1, [0.5, 0.25], 0.1)], "ticker string, length int, weights array<double>, bias double")
+    out = M.predict(samples, models)
+    plan = _executed(out)
+    assert "Python" not in plan
+    assert out.collect()[0].prediction == 0.5 + 0.5 + 0.1
