@@ -291,3 +291,18 @@ def test_bar_upsert_replay_changes_nothing(spark):
     later = landed.limit(1).withColumn("fetched_at", F.lit(dt.datetime(2025, 2, 1, 22))).withColumn("close", F.lit(1.7))
     moved = {r.ticker: r for r in upsert_bars(spark.createDataFrame(once.collect(), once.schema), later).collect()}
     assert moved["T"].close == 1.7 and moved["T"].restated == 2 and moved["U"].restated == 0
+
+
+def test_flatten_wide_download(spark):
+    from tidemark.sources.prices import flatten_price_columns
+
+    wide = spark.createDataFrame(
+        [(MONDAY, 1.0, 2.0, 0.5, 1.5, 10, None, None, None, None, None),
+         (MONDAY + dt.timedelta(1), 1.1, 2.1, 0.6, 1.6, 11, 5.0, None, None, None, 0)],
+        "date date, close__AB double, high__AB double, low__AB double, open__AB double, volume__AB bigint, "
+        "`close__X.Y` double, `high__X.Y` double, `low__X.Y` double, `open__X.Y` double, `volume__X.Y` bigint")
+    out = flatten_price_columns(wide).orderBy("ticker", "date").collect()
+    assert [(r.ticker, r.date, r.close, r.volume) for r in out] == [
+        ("AB", MONDAY, 1.0, 10), ("AB", MONDAY + dt.timedelta(1), 1.1, 11), ("X.Y", MONDAY + dt.timedelta(1), 5.0, 0)]
+    partial = flatten_price_columns(wide.select("date", "close__AB"))
+    assert [(r.close, r.volume) for r in partial.orderBy("date").collect()] == [(1.0, None), (1.1, None)]
