@@ -100,3 +100,21 @@ def test_forecast_metrics_stream_matches_batch_metrics(spark):
     actual = forecast_metrics.current_metrics(spark, folder).toPandas()
     expected = run_sql(evaluation_sql.METRICS_CTE + " SELECT * FROM metrics", data_dir(SCALE))
     assert_same_rows(actual, expected, key=["run_id", "ticker"])
+
+
+def test_sentiment_stream_compaction_keeps_the_result(spark):
+    work = tempfile.mkdtemp(prefix="sentiment-compact-")
+    parts = _split_by_time(spark, "sentiment_scores", SENTIMENT_SCORES, "scored_at", os.path.join(work, "parts"))
+    landing = os.path.join(work, "landing")
+    folder = os.path.join(work, "state")
+    checkpoint = os.path.join(work, "ck")
+    daily_sentiment.start_tables(spark, read_table(spark, data_dir(SCALE), "articles"), folder)
+    _land(parts[:2], landing, first=0)
+    daily_sentiment.ingest(spark, landing, folder, checkpoint, files_per_batch=1)
+    daily_sentiment.compact_scores(spark, folder)
+    _land(parts[2:], landing, first=2)
+    daily_sentiment.ingest(spark, landing, folder, checkpoint, files_per_batch=1)
+    actual = daily_sentiment.current_daily(spark, folder).toPandas()
+    expected = run_sql("WITH " + features_sql.SENTIMENT_CTE + " SELECT ticker, date, positive, neutral, negative FROM daily",
+                       data_dir(SCALE))
+    assert_same_rows(actual, expected, key=["ticker", "date"])

@@ -9,11 +9,14 @@ per ``(ticker, date)``. Late scores and rescoring therefore update old days,
 and since a day is recomputed whenever its scores change, the result does not
 depend on how the stream is cut into batches. Slices are only appended: a
 batch replayed after a failure appends identical rows, which the newest-slice
-view cannot tell from one application.
+view cannot tell from one application. ``compact_scores`` folds the score log
+into a snapshot so that later batches read the snapshot and the newer slices
+only.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +63,36 @@ def start_tables(spark: SparkSession, articles: DataFrame, folder: str) -> None:
      .partitionBy("batch_id").parquet(f"{folder}/daily"))
 
 
+def scores_log(spark: SparkSession, folder: str) -> DataFrame:
+    """All logged scores: the newest compacted snapshot, if any, plus the
+    slices of later batches (read with partition pruning on ``batch_id``)."""
+    slices = spark.read.parquet(f"{folder}/scores")
+    try:
+        snapshots = spark.read.parquet(f"{folder}/scores_compacted")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return slices.drop("batch_id")
+        raise
+    upto = snapshots.agg(F.max("upto").alias("u")).collect()[0]["u"]
+    base = snapshots.where(F.col("upto") == upto).drop("upto")
+    return base.unionByName(slices.where(F.col("batch_id") > upto).drop("batch_id"))
+
+
+def compact_scores(spark: SparkSession, folder: str) -> None:
+    """Fold the score log into one snapshot of the latest scores per article.
+
+    The snapshot records the last batch it covers; older slices stay where
+    they are and are simply no longer read.
+    """
+    slices = spark.read.parquet(f"{folder}/scores")
+    upto = slices.agg(F.max("batch_id").alias("u")).collect()[0]["u"]
+    if upto is None:
+        return
+    current = _latest_scores(scores_log(spark, folder))
+    current.withColumn("upto", F.lit(upto).cast("long")).write.mode("append").partitionBy("upto").parquet(
+        f"{folder}/scores_compacted")
+
+
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str) -> None:
     """Log the batch's scores, then recompute and log every day it touches."""
     slice_ = _latest_scores(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -68,7 +101,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folder: st
     days = spark.read.parquet(f"{folder}/article_days")
     touched = days.join(slice_.select("ingest_seq"), "ingest_seq").select("ticker", "date").distinct()
     affected = days.join(touched, ["ticker", "date"], "left_semi")
-    log = spark.read.parquet(f"{folder}/scores").drop("batch_id")
+    log = scores_log(spark, folder)
     (_day_means(affected, log).withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("append")
      .partitionBy("batch_id").parquet(f"{folder}/daily"))
