@@ -65,9 +65,13 @@ def test_price_stream_matches_upsert_and_replay_is_idempotent(spark):
     batch = spark.read.schema(PRICES).parquet(parts[1])
     price_bars.apply_batch(batch, 1, log)
     again = price_bars.current_bars(spark, log).toPandas()
+    price_bars.compact(spark, log)
+    price_bars.apply_batch(spark.read.schema(PRICES).parquet(parts[3]), 9, log)
+    compacted = price_bars.current_bars(spark, log).toPandas()
     expected = run_sql(prices_sql.MERGE_PRICE_BARS_SQL, data_dir(SCALE)).drop(columns=["restated"])
     assert_same_rows(first, expected, key=["ticker", "trade_date"])
     assert_same_rows(again, expected, key=["ticker", "trade_date"])
+    assert_same_rows(compacted, expected, key=["ticker", "trade_date"])
 
 
 def test_sentiment_stream_matches_batch_daily_sentiment(spark):

@@ -6,11 +6,12 @@ current table is the latest landing per key over all slices. A batch replayed
 after a failure appends the same rows again, which the merge cannot tell from
 one application, so nothing is ever deleted; a bar landing weeks late simply
 carries a later ``fetched_at`` and wins. ``compact`` folds the log into a
-snapshot when reads get slow.
+snapshot when reads get slow; older slices are then no longer read.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,16 +41,34 @@ def apply_batch(batch: DataFrame, batch_id: int, log_path: str) -> None:
      .partitionBy("batch_id").parquet(log_path))
 
 
+def _landings(spark: SparkSession, log_path: str) -> DataFrame:
+    """Every logged landing: the newest compacted snapshot, if any, plus the
+    slices of later batches (pruned on the ``batch_id`` partition)."""
+    slices = spark.read.parquet(log_path)
+    try:
+        snapshots = spark.read.parquet(f"{log_path}_compacted")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return slices.drop("batch_id")
+        raise
+    upto = snapshots.agg(F.max("upto").alias("u")).collect()[0]["u"]
+    base = snapshots.where(F.col("upto") == upto).drop("upto")
+    return base.unionByName(slices.where(F.col("batch_id") > upto).drop("batch_id"))
+
+
 def current_bars(spark: SparkSession, log_path: str) -> DataFrame:
     """The bar table as of now: per key, the landing with the latest ``fetched_at``."""
-    log = spark.read.parquet(log_path)
-    return _latest(log.drop("batch_id")).select(*BAR_COLUMNS)
+    return _latest(_landings(spark, log_path)).select(*BAR_COLUMNS)
 
 
-def compact(spark: SparkSession, log_path: str, snapshot_path: str) -> DataFrame:
-    """Fold the log into a snapshot partitioned by ticker and return it."""
-    current_bars(spark, log_path).write.mode("errorifexists").partitionBy("ticker").parquet(snapshot_path)
-    return spark.read.parquet(snapshot_path).select(*BAR_COLUMNS)
+def compact(spark: SparkSession, log_path: str) -> None:
+    """Fold the log into one snapshot of the current bars, tagged with the last
+    batch it covers; later reads take the snapshot plus newer slices only."""
+    upto = spark.read.parquet(log_path).agg(F.max("batch_id").alias("u")).collect()[0]["u"]
+    if upto is None:
+        return
+    (current_bars(spark, log_path).withColumn("upto", F.lit(upto).cast("long"))
+     .write.mode("append").partitionBy("upto").parquet(f"{log_path}_compacted"))
 
 
 def ingest(spark: SparkSession, prices_path: str, log_path: str, checkpoint: str,
