@@ -306,3 +306,42 @@ def test_flatten_wide_download(spark):
         ("AB", MONDAY, 1.0, 10), ("AB", MONDAY + dt.timedelta(1), 1.1, 11), ("X.Y", MONDAY + dt.timedelta(1), 5.0, 0)]
     partial = flatten_price_columns(wide.select("date", "close__AB"))
     assert [(r.close, r.volume) for r in partial.orderBy("date").collect()] == [(1.0, None), (1.1, None)]
+
+
+# A made-up article cache in the CSV layout: camel-case header, quoted fields
+# with blank lines, doubled quotes, typographic punctuation, both timestamp
+# spellings, rows out of time order, a weekend article and one minutes before
+# UTC midnight.
+CACHE_CSV = (
+    'ticker,publishedAt,title,description,snippet,source,url\n'
+    'T,2025-01-15T09:57:56.000000Z,"Chipmaker beats, shares rise","First line\n\nsecond ""quoted"" line",'
+    'snip,wire.example,https://wire.example/a\n'
+    'T,2025-01-14 23:58:00+00:00,Late note,,“curly” – dash,wire.example,https://wire.example/b\n'
+    'T,2025-01-18T12:00:00.000000Z,Weekend piece,d,s,wire.example,https://wire.example/c\n'
+)
+
+
+def test_reads_a_hand_written_article_cache(spark, tmp_path):
+    from tidemark.sources.article_csv import read_article_csv
+
+    path = tmp_path / "cache.csv"
+    path.write_text(CACHE_CSV, encoding="utf-8")
+    rows = read_article_csv(spark, str(path)).collect()
+    assert [r.title for r in rows] == ["Chipmaker beats, shares rise", "Late note", "Weekend piece"]
+    assert rows[0].description == 'First line\n\nsecond "quoted" line'
+    assert rows[1].description is None and rows[1].snippet == "“curly” – dash"
+    assert rows[1].published_at == dt.datetime(2025, 1, 14, 23, 58)
+    assert rows[2].published_at.weekday() == 5
+
+
+def test_reads_scored_rows_with_exponent_scores(spark, tmp_path):
+    from tidemark.sources.tables import read_csv_table
+
+    # Made-up scored rows in the scored-article CSV layout.
+    text = ("ticker,publishedAt,title,description,snippet,source,url,published_date,positive,neutral,negative\n"
+            "T,2025-01-15 09:57:56+00:00,a,,,s,u,2025-01-15,1.2e-05,0.99,9.8e-03\n")
+    (tmp_path / "scored.csv").write_text(text, encoding="utf-8")
+    schema = ("ticker string, publishedAt string, title string, description string, snippet string, source string, "
+              "url string, published_date date, positive double, neutral double, negative double")
+    r = read_csv_table(spark, str(tmp_path / "scored.csv"), spark.createDataFrame([], schema).schema).collect()[0]
+    assert (r.positive, r.neutral, r.negative, r.published_date) == (1.2e-05, 0.99, 9.8e-03, dt.date(2025, 1, 15))
