@@ -1,6 +1,7 @@
 """Invariants: order and partitioning do not matter, series are independent,
 joins keep the bar count, splits are ordered, windows end before targets."""
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, data_dir
@@ -71,3 +72,39 @@ def test_every_window_ends_before_its_target(spark):
     assert len(rows) > 0
     assert (rows["last_day"] < rows["target_day"]).all()
     assert (rows["first_day"] < rows["last_day"]).all()
+
+
+def _pandas_features(bars: pd.DataFrame) -> pd.DataFrame:
+    """The feature derivation written directly in pandas, one ticker at a time."""
+    out = []
+    for _, g in bars.sort_values(["ticker", "date"]).groupby("ticker", sort=False):
+        g = g.copy()
+        close_ff = g["close"].ffill()
+        prev = close_ff.shift(1)
+        g["returns"] = (close_ff / prev.where(prev != 0)) - 1
+        vol_ff = g["volume"].astype(float).ffill()
+        vprev = vol_ff.shift(1)
+        g["volume_change"] = (vol_ff / vprev.where(vprev != 0)) - 1
+        g = g.iloc[1:].copy()
+        for k in (5, 10, 20):
+            g[f"ma_{k}"] = g["close"].rolling(k, min_periods=k).mean()
+        for k in (5, 10):
+            g[f"volatility_{k}"] = g["close"].rolling(k, min_periods=k).std()
+        g["target_next_day_change"] = g["returns"].shift(-1)
+        g["days_since_start"] = (pd.to_datetime(g["date"]) - pd.to_datetime(g["date"]).min()).dt.days
+        out.append(g)
+    cols = ["ticker", "date", "returns", "volume_change", "ma_5", "ma_10", "ma_20", "volatility_5",
+            "volatility_10", "target_next_day_change", "days_since_start"]
+    return pd.concat(out)[cols]
+
+
+def test_features_match_a_pandas_model(spark):
+    d = data_dir("odd")
+    bars = latest_bars(read_table(spark, d, "prices"))
+    with_sentiment = bars.select("*", *[F.lit(None).cast("double").alias(c) for c in ("positive", "neutral", "negative")])
+    spark_rows = B.add_ml_features(with_sentiment).select(
+        "ticker", "date", "returns", "volume_change", "ma_5", "ma_10", "ma_20", "volatility_5", "volatility_10",
+        "target_next_day_change", "days_since_start").toPandas()
+    expected = _pandas_features(bars.toPandas())
+    expected["days_since_start"] = expected["days_since_start"].astype("int32")
+    assert_same_rows(spark_rows, expected.reset_index(drop=True), key=["ticker", "date"], rel=1e-9, abs_=1e-12)
