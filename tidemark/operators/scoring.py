@@ -50,13 +50,12 @@ _TOKEN = re.compile(r"[a-z]+")
 class LexiconScorer:
     """Three-class probabilities from the shares of positive and negative words.
 
-    The first ``max_tokens`` words are read. Logits are ``strength`` times the
-    share of positive and of negative words, and a fixed neutral prior; a
-    softmax turns them into probabilities that sum to 1.
+    The whole text is read. Logits are ``strength`` times the share of
+    positive and of negative words, and a fixed neutral prior; a softmax turns
+    them into probabilities that sum to 1.
     """
 
-    def __init__(self, max_tokens: int = 512, neutral_prior: float = 0.5, strength: float = 8.0):
-        self.max_tokens = max_tokens
+    def __init__(self, neutral_prior: float = 0.5, strength: float = 8.0):
         self.neutral_prior = neutral_prior
         self.strength = strength
         self.positive = frozenset(POSITIVE_WORDS)
@@ -65,7 +64,7 @@ class LexiconScorer:
     def __call__(self, texts: list[str]) -> list[list[dict]]:
         out = []
         for text in texts:
-            tokens = _TOKEN.findall((text or "").lower())[: self.max_tokens]
+            tokens = _TOKEN.findall((text or "").lower())
             size = max(len(tokens), 1)
             pos = sum(t in self.positive for t in tokens) / size
             neg = sum(t in self.negative for t in tokens) / size
@@ -80,8 +79,10 @@ class LexiconScorer:
 class OnnxScorer:
     """A three-class ONNX sequence classifier with a ``tokenizers`` JSON file.
 
-    The model is loaded lazily on the executor. Inputs are truncated to
-    ``max_tokens``; outputs are softmaxed logits in ``labels`` order.
+    The model reads at most ``max_tokens`` tokens at a time, so a longer text
+    is split into consecutive windows of that size and every window is scored;
+    the text's probabilities are the windows' probabilities averaged by window
+    length. Nothing is cut off. The model is loaded lazily on the executor.
     """
 
     def __init__(self, model_path: str, tokenizer_path: str, labels: Sequence[str] = SENTIMENT_LABELS,
@@ -99,7 +100,7 @@ class OnnxScorer:
 
         self._tokenizer = Tokenizer.from_file(self.tokenizer_path)
         self._tokenizer.enable_truncation(self.max_tokens)
-        self._tokenizer.enable_padding()
+        self._tokenizer.no_padding()
         self._session = onnxruntime.InferenceSession(self.model_path, providers=["CPUExecutionProvider"])
 
     def __call__(self, texts: list[str]) -> list[list[dict]]:
@@ -107,19 +108,35 @@ class OnnxScorer:
 
         if self._session is None:
             self._load()
-        enc = self._tokenizer.encode_batch([t or "" for t in texts])
-        feeds = {}
+        owners, windows = [], []
+        for i, enc in enumerate(self._tokenizer.encode_batch([t or "" for t in texts])):
+            for part in [enc, *getattr(enc, "overflowing", [])]:
+                owners.append(i)
+                windows.append(part)
+        width = max(len(w.ids) for w in windows)
+
+        def padded(values: list[list[int]]) -> np.ndarray:
+            return np.array([v + [0] * (width - len(v)) for v in values], dtype=np.int64)
+
         names = {i.name for i in self._session.get_inputs()}
+        feeds = {}
         if "input_ids" in names:
-            feeds["input_ids"] = np.array([e.ids for e in enc], dtype=np.int64)
+            feeds["input_ids"] = padded([w.ids for w in windows])
         if "attention_mask" in names:
-            feeds["attention_mask"] = np.array([e.attention_mask for e in enc], dtype=np.int64)
+            feeds["attention_mask"] = padded([w.attention_mask for w in windows])
         if "token_type_ids" in names:
-            feeds["token_type_ids"] = np.array([e.type_ids for e in enc], dtype=np.int64)
+            feeds["token_type_ids"] = padded([w.type_ids for w in windows])
         logits = self._session.run(None, feeds)[0]
         logits = logits - logits.max(axis=1, keepdims=True)
         probs = np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)
-        return [[{"label": lab, "score": float(p)} for lab, p in zip(self.labels, row)] for row in probs]
+        weights = np.array([max(sum(w.attention_mask), 1) for w in windows], dtype=float)
+        totals = np.zeros((len(texts), probs.shape[1]))
+        mass = np.zeros(len(texts))
+        for owner, p, wt in zip(owners, probs, weights):
+            totals[owner] += wt * p
+            mass[owner] += wt
+        averaged = totals / mass[:, None]
+        return [[{"label": lab, "score": float(p)} for lab, p in zip(self.labels, row)] for row in averaged]
 
 
 def _score_batches(factory: ScorerFactory, batch_size: int):
