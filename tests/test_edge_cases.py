@@ -345,3 +345,13 @@ def test_reads_scored_rows_with_exponent_scores(spark, tmp_path):
               "url string, published_date date, positive double, neutral double, negative double")
     r = read_csv_table(spark, str(tmp_path / "scored.csv"), spark.createDataFrame([], schema).schema).collect()[0]
     assert (r.positive, r.neutral, r.negative, r.published_date) == (1.2e-05, 0.99, 9.8e-03, dt.date(2025, 1, 15))
+
+
+def test_command_line_lists_every_job(capsys):
+    from tidemark.cli import jobs, main
+
+    main(["--list"])
+    listed = capsys.readouterr().out.split()
+    assert listed == list(jobs())
+    assert {"daily_market_features", "refresh_articles", "stream_price_bars", "cross_validate"} <= set(listed)
+    assert "parse_news_pages_observed" not in listed
