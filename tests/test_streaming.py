@@ -122,3 +122,18 @@ def test_sentiment_stream_compaction_keeps_the_result(spark):
     expected = run_sql("WITH " + features_sql.SENTIMENT_CTE + " SELECT ticker, date, positive, neutral, negative FROM daily",
                        data_dir(SCALE))
     assert_same_rows(actual, expected, key=["ticker", "date"])
+
+
+def test_price_stream_on_a_schedule(spark):
+    work = tempfile.mkdtemp(prefix="bar-schedule-")
+    parts = _split_by_time(spark, "prices", PRICES, "fetched_at", os.path.join(work, "parts"), parts=2)
+    landing = os.path.join(work, "landing")
+    _land(parts, landing)
+    log = os.path.join(work, "log")
+    query = price_bars.ingest(spark, landing, log, os.path.join(work, "ck"), every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = run_sql(prices_sql.MERGE_PRICE_BARS_SQL, data_dir(SCALE)).drop(columns=["restated"])
+    assert_same_rows(price_bars.current_bars(spark, log).toPandas(), expected, key=["ticker", "trade_date"])

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidemark import session
 from tidemark.operators import articles as A
@@ -45,10 +46,11 @@ def apply_pages(spark: SparkSession, pages: DataFrame, table_path: str, language
 
 
 def ingest(spark: SparkSession, pages_path: str, table_path: str, checkpoint: str,
-           files_per_batch: int | None = None) -> None:
-    """Stream every landed page file into the table; resumable from ``checkpoint``."""
+           files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
+    """Stream every landed page file into the table, resumable from ``checkpoint``;
+    with ``every`` the query keeps running on that schedule (``run_available``)."""
     stream = read_stream(spark, pages_path, NEWS_PAGES, files_per_batch)
-    run_available(stream, lambda batch, _id: apply_pages(spark, batch, table_path), checkpoint)
+    return run_available(stream, lambda batch, _id: apply_pages(spark, batch, table_path), checkpoint, every)
 
 
 def stream_article_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

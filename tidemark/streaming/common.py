@@ -21,13 +21,16 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_ba
     return reader.parquet(stream_source_path(path))
 
 
-def run_available(stream: DataFrame, batch_fn, checkpoint: str) -> StreamingQuery:
-    """Process everything landed so far, then stop; resumable from ``checkpoint``."""
-    query = (
-        stream.writeStream.foreachBatch(batch_fn)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+def run_available(stream: DataFrame, batch_fn, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Run ``batch_fn`` on each micro-batch, resumable from ``checkpoint``.
+
+    By default everything landed so far is processed and the call returns when
+    done. With ``every`` (e.g. ``"5 minutes"``) the query keeps running on
+    that schedule and is returned at once, for the caller to await or stop.
+    """
+    writer = stream.writeStream.foreachBatch(batch_fn).option("checkpointLocation", checkpoint)
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query

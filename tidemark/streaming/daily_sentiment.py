@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidemark import session
 from tidemark.functions.scores import SENTIMENT_LABELS, score_columns
@@ -115,9 +116,11 @@ def current_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest(spark: SparkSession, scores_path: str, folder: str, checkpoint: str,
-           files_per_batch: int | None = None) -> None:
+           files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
+    """Stream scorer output into the score and daily logs, resumable from ``checkpoint``;
+    with ``every`` the query keeps running on that schedule (``run_available``)."""
     stream = read_stream(spark, scores_path, SENTIMENT_SCORES, files_per_batch)
-    run_available(stream, lambda batch, bid: apply_batch(spark, batch, bid, folder), checkpoint)
+    return run_available(stream, lambda batch, bid: apply_batch(spark, batch, bid, folder), checkpoint, every)
 
 
 def stream_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

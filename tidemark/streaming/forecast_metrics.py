@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidemark import session
 from tidemark.operators import bars as B
@@ -50,10 +51,12 @@ def current_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest(spark: SparkSession, prices_path: str, forecasts: DataFrame, folder: str, checkpoint: str,
-           files_per_batch: int | None = None) -> None:
+           files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
+    """Stream landed bar files and keep the metrics log current, resumable from ``checkpoint``;
+    with ``every`` the query keeps running on that schedule (``run_available``)."""
     stream = read_stream(spark, prices_path, PRICES, files_per_batch)
     fixed = session.checkpointed(forecasts)
-    run_available(stream, lambda batch, bid: apply_batch(spark, batch, bid, folder, fixed), checkpoint)
+    return run_available(stream, lambda batch, bid: apply_batch(spark, batch, bid, folder, fixed), checkpoint, every)
 
 
 def stream_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidemark import session
 from tidemark.schemas import PRICES
@@ -72,9 +73,11 @@ def compact(spark: SparkSession, log_path: str) -> None:
 
 
 def ingest(spark: SparkSession, prices_path: str, log_path: str, checkpoint: str,
-           files_per_batch: int | None = None) -> None:
+           files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
+    """Stream landed bar files into the bar log, resumable from ``checkpoint``;
+    with ``every`` the query keeps running on that schedule (``run_available``)."""
     stream = read_stream(spark, prices_path, PRICES, files_per_batch)
-    run_available(stream, lambda batch, bid: apply_batch(batch, bid, log_path), checkpoint)
+    return run_available(stream, lambda batch, bid: apply_batch(batch, bid, log_path), checkpoint, every)
 
 
 def stream_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
