@@ -355,3 +355,12 @@ def test_command_line_lists_every_job(capsys):
     assert listed == list(jobs())
     assert {"daily_market_features", "refresh_articles", "stream_price_bars", "cross_validate"} <= set(listed)
     assert "parse_news_pages_observed" not in listed
+
+
+def test_shared_folder_comes_from_the_session(spark):
+    from tidemark import session
+
+    base = session.shared_dir(spark)
+    assert base == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    out = session.new_output_dir(spark, "x")
+    assert out.startswith(base + "/tidemark/x/") and out != session.new_output_dir(spark, "x")

@@ -33,18 +33,22 @@ def shared_dir(spark: SparkSession) -> str:
     a folder of its own, since a local folder is visible to every task there.
     """
     base = spark.conf.get(_CHECKPOINT_KEY, None)
+    try:
+        spark_ctx = spark.sparkContext
+    except Exception:
+        # A Spark Connect client has no context; the server reads the setting.
+        spark_ctx = None
+    if not base and spark_ctx is not None:
+        base = spark_ctx.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        master = spark.sparkContext.master or ""
+        master = (spark_ctx.master if spark_ctx is not None else "") or ""
         if not master.startswith("local"):
             raise RuntimeError(
                 f"{_CHECKPOINT_KEY} is not set; point it at a folder every executor can reach"
             )
         base = tempfile.mkdtemp(prefix="tidemark-")
         spark.conf.set(_CHECKPOINT_KEY, base)
-    spark_ctx = spark.sparkContext
-    if not spark_ctx.getCheckpointDir():
+    if spark_ctx is not None and not spark_ctx.getCheckpointDir():
         spark_ctx.setCheckpointDir(base)
     return base.rstrip("/")
 
