@@ -292,3 +292,25 @@ def test_prediction_stays_in_the_jvm(spark):
     plan = _executed(out)
     assert "Python" not in plan
     assert out.collect()[0].prediction == 0.5 + 0.5 + 0.1
+
+
+def test_python_jobs_run_from_any_working_folder(tmp_path):
+    import subprocess
+    import sys
+    import textwrap
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = textwrap.dedent(f"""
+        import sys
+        sys.path.insert(0, {repo!r})
+        from pyspark.sql import SparkSession
+        spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+        from tidemark.operators import scoring
+        todo = spark.createDataFrame([(1, "shares surge"), (2, "losses widen")], "ingest_seq long, text string")
+        rows = scoring.score_texts(todo, scoring.LexiconScorer).collect()
+        assert len(rows) == 2
+        spark.stop()
+    """)
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]

@@ -37,6 +37,7 @@ from tidemark.operators.samples import (
     with_positions,
 )
 from tidemark.schemas import MODEL_INPUTS
+from tidemark.session import ship_code
 
 
 @dataclass(frozen=True)
@@ -220,6 +221,7 @@ def fit_per_series(rows: DataFrame, cfg: TrainConfig = TrainConfig(), keys: Sequ
     """One independent model per series, all series trained in parallel."""
     keys = list(keys)
     schema = model_schema(keys)
+    ship_code(rows.sparkSession)
     slim = rows.select(*keys, "pos", "x", "y")
     return slim.groupBy(*keys).applyInPandas(lambda pdf: _fit_group(pdf, keys, cfg, inputs), schema=schema)
 
@@ -382,4 +384,5 @@ def cross_validate_predictions(features: DataFrame, cfg: TrainConfig, folds: int
         + [T.StructField("target_date", T.DateType()), T.StructField("y", T.DoubleType()),
            T.StructField("prediction", T.DoubleType())]
     )
+    ship_code(rows.sparkSession)
     return rows.groupBy(*fold_keys).applyInPandas(lambda pdf: _cv_group(pdf, fold_keys, cfg), schema=schema)

@@ -26,6 +26,7 @@ from tidemark.functions.scores import SENTIMENT_LABELS
 from tidemark.operators.articles import filter_english
 from tidemark.operators.sentiment import articles_to_score
 from tidemark.schemas import SCORE_ENTRY
+from tidemark.session import ship_code
 
 Scorer = Callable[[list[str]], list[list[dict]]]
 ScorerFactory = Callable[[], Scorer]
@@ -159,6 +160,7 @@ def _score_batches(factory: ScorerFactory, batch_size: int):
 def score_texts(todo: DataFrame, factory: ScorerFactory, batch_size: int = 32,
                 partitions: int | None = None) -> DataFrame:
     """Score ``(ingest_seq, text)`` rows; returns ``(ingest_seq, scores)``."""
+    ship_code(todo.sparkSession)
     spread = todo.repartition(partitions, "ingest_seq") if partitions else todo.repartition("ingest_seq")
     return spread.select("ingest_seq", "text").mapInPandas(_score_batches(factory, batch_size), schema=SCORED)
 

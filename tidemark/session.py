@@ -7,8 +7,10 @@ folder the cluster names for checkpoints and intermediate tables.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,3 +68,36 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Jobs that run Python on executors (the scorer, the trainers) pickle
+    functions defined in this package, so workers must be able to import it.
+    The package's source is zipped once per application and distributed with
+    ``addPyFile``; where it is already installed on the executors this is
+    harmless.
+    """
+    try:
+        app = spark.sparkContext.applicationId
+    except Exception:
+        app = "connect"
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="tidemark-code-"), "tidemark.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    if app == "connect":
+        spark.addArtifacts(archive, pyfile=True)
+    else:
+        spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
