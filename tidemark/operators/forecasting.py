@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from tidemark.operators.bars import DEFAULT_KEYS
 from tidemark.operators.samples import (
     TARGET,
-    _filled_name,
+    filled_name,
     fill_gaps,
     fill_gaps_within,
     first_values,
@@ -212,7 +212,7 @@ def scaled_rows(features: DataFrame, inputs: Sequence[str] = MODEL_INPUTS,
     return df.select(
         *keys, "pos", "date",
         robust_scaled_vector(df, inputs, keys).alias("x"),
-        F.col(_filled_name(TARGET)).alias("y"),
+        F.col(filled_name(TARGET)).alias("y"),
     )
 
 
@@ -377,7 +377,7 @@ def cross_validate_predictions(features: DataFrame, cfg: TrainConfig, folds: int
     rows = filled.select(
         *fold_keys, "pos", "date", "fold_end", "__t",
         robust_scaled_vector(filled, inputs, fold_keys).alias("x"),
-        F.col(_filled_name(TARGET)).alias("y"),
+        F.col(filled_name(TARGET)).alias("y"),
     )
     schema = T.StructType(
         [T.StructField(k, T.StringType() if k == "ticker" else T.IntegerType()) for k in fold_keys]

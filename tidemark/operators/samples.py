@@ -28,7 +28,7 @@ def _whole(keys: Sequence[str]):
     return Window.partitionBy(*keys)
 
 
-def _filled_name(c: str) -> str:
+def filled_name(c: str) -> str:
     return f"__f_{c}"
 
 
@@ -50,7 +50,7 @@ def fill_gaps_within(features: DataFrame, columns: Sequence[str], limit: Column,
             F.coalesce(
                 F.col(f"__ffill_{c}"),
                 F.when(F.col(f"__first_pos_{c}") < limit, F.col(f"__first_{c}")),
-            ).alias(_filled_name(c))
+            ).alias(filled_name(c))
             for c in columns
         ],
     )
@@ -100,7 +100,7 @@ def fill_gaps(features: DataFrame, columns: Sequence[str], keys: Sequence[str] =
         F.coalesce(
             F.last(F.col(c).cast("double"), ignorenulls=True).over(upto),
             F.first(F.col(c).cast("double"), ignorenulls=True).over(whole),
-        ).alias(_filled_name(c))
+        ).alias(filled_name(c))
         for c in columns
     ]
     return features.select("*", *filled)
@@ -112,8 +112,8 @@ def fill_features(features: DataFrame, inputs: Sequence[str] = MODEL_INPUTS,
     df = fill_gaps(features, [*inputs, TARGET], keys)
     return df.select(
         *keys, "date",
-        F.array(*[F.col(_filled_name(c)) for c in inputs]).alias("x"),
-        F.col(_filled_name(TARGET)).alias("y"),
+        F.array(*[F.col(filled_name(c)) for c in inputs]).alias("x"),
+        F.col(filled_name(TARGET)).alias("y"),
     )
 
 
@@ -134,7 +134,7 @@ def robust_scaled_vector(df: DataFrame, inputs: Sequence[str], keys: Sequence[st
     probs = F.array(*[F.lit(p) for p in QUANTILES])
     out = []
     for c in inputs:
-        v = F.col(_filled_name(c))
+        v = F.col(filled_name(c))
         fit_v = v if fit_rows is None else F.when(fit_rows, v)
         q = F.percentile(fit_v, probs).over(whole)
         out.append(F.coalesce((v - q[1]) / _scale_from(q), F.lit(0.0)))
@@ -160,7 +160,7 @@ def fit_robust_scaler(features: DataFrame, inputs: Sequence[str] = MODEL_INPUTS,
     df = fill_gaps(features, list(inputs), keys)
     names = F.array(*[F.lit(c) for c in inputs])
     long = df.select(
-        *keys, F.posexplode(F.array(*[F.col(_filled_name(c)) for c in inputs])).alias("feature_index", "value")
+        *keys, F.posexplode(F.array(*[F.col(filled_name(c)) for c in inputs])).alias("feature_index", "value")
     )
     probs = F.array(*[F.lit(p) for p in QUANTILES])
     if approximate:
@@ -238,8 +238,8 @@ def make_sequences(features: DataFrame, length: int = 30, horizon: int = 1,
                    inputs: Sequence[str] = MODEL_INPUTS, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Filled, unscaled input windows with the filled next return."""
     df = with_positions(fill_gaps(features, [*inputs, TARGET], keys), keys)
-    vector = F.array(*[F.col(_filled_name(c)) for c in inputs])
-    out = cut_windows(df, vector, F.col(_filled_name(TARGET)), length, horizon, keys)
+    vector = F.array(*[F.col(filled_name(c)) for c in inputs])
+    out = cut_windows(df, vector, F.col(filled_name(TARGET)), length, horizon, keys)
     return out.select(*keys, "sample_pos", "target_date", "x", "y")
 
 
@@ -261,7 +261,7 @@ def prepare_samples(features: DataFrame, length: int = 90, horizon: int = 1, tes
     elif fit_on != "all":
         raise ValueError("fit_on must be 'all' or 'train'")
     df = df.withColumn("__x", robust_scaled_vector(df, inputs, keys, fit_rows))
-    out = cut_windows(df, F.col("__x"), F.col(_filled_name(TARGET)), length, horizon, keys)
+    out = cut_windows(df, F.col("__x"), F.col(filled_name(TARGET)), length, horizon, keys)
     total = F.greatest(F.col("__n") - F.lit(length + horizon - 1), F.lit(0))
     return out.select(
         *keys, "sample_pos", "target_date", "x", "y",
