@@ -108,3 +108,16 @@ def test_features_match_a_pandas_model(spark):
     expected = _pandas_features(bars.toPandas())
     expected["days_since_start"] = expected["days_since_start"].astype("int32")
     assert_same_rows(spark_rows, expected.reset_index(drop=True), key=["ticker", "date"], rel=1e-9, abs_=1e-12)
+
+
+def test_jobs_accept_empty_tables(spark, tmp_path):
+    from tidemark.cli import jobs
+    from tidemark.schemas import TABLES
+
+    for name, schema in TABLES.items():
+        spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    every = jobs()
+    for name in ("daily_market_features", "refresh_articles", "score_sentiment", "prepare_samples",
+                 "fit_per_ticker_forecasters", "fit_pooled_forecaster", "dashboard_report",
+                 "stream_price_bars", "stream_daily_sentiment", "stream_forecast_metrics"):
+        assert every[name](spark, str(tmp_path)).count() == 0, name

@@ -104,6 +104,10 @@ def fit_pooled_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     features = feature_frame(spark, data_dir)
     samples = S.prepare_samples(features, TRAINING.length, TRAINING.horizon, TRAINING.test, TRAINING.validation)
     samples = session.checkpointed(samples)
+    if samples.where((F.col("split") == "train") & F.col("y").isNotNull()).isEmpty():
+        return spark.createDataFrame(
+            [], "split string, n bigint, mae double, mse double, rmse double, r2 double, "
+                "directional_accuracy double, inputs int, intercept double, iterations int")
     model = M.fit_pooled(samples)
     preds = M.pooled_predictions(model, samples).where(F.col("y").isNotNull())
     metrics = E.run_ticker_metrics(preds, keys=("split",))

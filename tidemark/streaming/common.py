@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -34,3 +35,14 @@ def run_available(stream: DataFrame, batch_fn, checkpoint: str, every: str | Non
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
+
+
+def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A stream's log with its declared schema; a log that has no files yet
+    (or does not exist yet) reads as empty rather than failing."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return spark.createDataFrame([], schema)
+        raise

@@ -16,19 +16,28 @@ only.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark import session
 from tidemark.functions.scores import SENTIMENT_LABELS, score_columns
 from tidemark.functions.time import utc_day
 from tidemark.operators.articles import dedup_articles, filter_english
-from tidemark.schemas import ARTICLES, SENTIMENT_SCORES
-from tidemark.streaming.common import read_stream, run_available
+from tidemark.schemas import ARTICLES, SCORE_ENTRY, SENTIMENT_SCORES
+from tidemark.streaming.common import read_log, read_stream, run_available
 
 DAILY_COLUMNS = ["ticker", "date", *SENTIMENT_LABELS]
+ARTICLE_DAYS = T.StructType([T.StructField("ingest_seq", T.LongType()), T.StructField("ticker", T.StringType()),
+                             T.StructField("date", T.DateType())])
+SCORE_FIELDS = [T.StructField("ingest_seq", T.LongType()), T.StructField("scored_at", T.TimestampType()),
+                T.StructField("scores", T.ArrayType(SCORE_ENTRY))]
+SCORE_LOG = T.StructType([*SCORE_FIELDS, T.StructField("batch_id", T.LongType())])
+SCORE_SNAPSHOT = T.StructType([*SCORE_FIELDS, T.StructField("upto", T.LongType())])
+DAILY_LOG = T.StructType([T.StructField("ticker", T.StringType()), T.StructField("date", T.DateType()),
+                          *[T.StructField(c, T.DoubleType()) for c in SENTIMENT_LABELS],
+                          T.StructField("batch_id", T.LongType())])
 
 
 def write_article_days(articles: DataFrame, path: str) -> None:
@@ -58,7 +67,7 @@ def _day_means(article_days: DataFrame, scores_log: DataFrame | None) -> DataFra
 def start_tables(spark: SparkSession, articles: DataFrame, folder: str) -> None:
     """The article lookup and the first daily slice, every day still unscored."""
     write_article_days(articles, f"{folder}/article_days")
-    days = spark.read.parquet(f"{folder}/article_days")
+    days = read_log(spark, f"{folder}/article_days", ARTICLE_DAYS)
     (_day_means(days, None).withColumn("batch_id", F.lit(-1).cast("long"))
      .write.mode("append")
      .partitionBy("batch_id").parquet(f"{folder}/daily"))
@@ -67,14 +76,11 @@ def start_tables(spark: SparkSession, articles: DataFrame, folder: str) -> None:
 def scores_log(spark: SparkSession, folder: str) -> DataFrame:
     """All logged scores: the newest compacted snapshot, if any, plus the
     slices of later batches (read with partition pruning on ``batch_id``)."""
-    slices = spark.read.parquet(f"{folder}/scores")
-    try:
-        snapshots = spark.read.parquet(f"{folder}/scores_compacted")
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return slices.drop("batch_id")
-        raise
+    slices = read_log(spark, f"{folder}/scores", SCORE_LOG)
+    snapshots = read_log(spark, f"{folder}/scores_compacted", SCORE_SNAPSHOT)
     upto = snapshots.agg(F.max("upto").alias("u")).collect()[0]["u"]
+    if upto is None:
+        return slices.drop("batch_id")
     base = snapshots.where(F.col("upto") == upto).drop("upto")
     return base.unionByName(slices.where(F.col("batch_id") > upto).drop("batch_id"))
 
@@ -85,7 +91,7 @@ def compact_scores(spark: SparkSession, folder: str) -> None:
     The snapshot records the last batch it covers; older slices stay where
     they are and are simply no longer read.
     """
-    slices = spark.read.parquet(f"{folder}/scores")
+    slices = read_log(spark, f"{folder}/scores", SCORE_LOG)
     upto = slices.agg(F.max("batch_id").alias("u")).collect()[0]["u"]
     if upto is None:
         return
@@ -99,7 +105,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folder: st
     slice_ = _latest_scores(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
     (slice_.write.mode("append")
      .partitionBy("batch_id").parquet(f"{folder}/scores"))
-    days = spark.read.parquet(f"{folder}/article_days")
+    days = read_log(spark, f"{folder}/article_days", ARTICLE_DAYS)
     touched = days.join(slice_.select("ingest_seq"), "ingest_seq").select("ticker", "date").distinct()
     affected = days.join(touched, ["ticker", "date"], "left_semi")
     log = scores_log(spark, folder)
@@ -110,7 +116,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folder: st
 
 def current_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per ticker and day, the values from the newest slice that computed them."""
-    log = spark.read.parquet(f"{folder}/daily")
+    log = read_log(spark, f"{folder}/daily", DAILY_LOG)
     newest = log.groupBy("ticker", "date").agg(F.max_by(F.struct(*SENTIMENT_LABELS), "batch_id").alias("v"))
     return newest.select("ticker", "date", *[F.col(f"v.{c}").alias(c) for c in SENTIMENT_LABELS])
 

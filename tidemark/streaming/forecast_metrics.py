@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark import session
@@ -22,9 +23,14 @@ from tidemark.operators import bars as B
 from tidemark.operators import evaluation as E
 from tidemark.schemas import FORECASTS, PRICES
 from tidemark.streaming import price_bars
-from tidemark.streaming.common import read_stream, run_available
+from tidemark.streaming.common import read_log, read_stream, run_available
 
 METRIC_COLUMNS = ["n", "mae", "mse", "rmse", "r2", "directional_accuracy"]
+METRICS_LOG = T.StructType(
+    [T.StructField("run_id", T.LongType()), T.StructField("ticker", T.StringType()), T.StructField("n", T.LongType())]
+    + [T.StructField(c, T.DoubleType()) for c in METRIC_COLUMNS[1:]]
+    + [T.StructField("batch_id", T.LongType())]
+)
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str, forecasts: DataFrame) -> None:
@@ -43,7 +49,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folder: st
 
 def current_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per run and ticker, the metrics from the newest slice that computed them."""
-    log = spark.read.parquet(f"{folder}/metrics")
+    log = read_log(spark, f"{folder}/metrics", METRICS_LOG)
     newest = log.groupBy("run_id", "ticker").agg(F.max_by(F.struct(*METRIC_COLUMNS), "batch_id").alias("m"))
     return newest.where(F.col("m.n").isNotNull()).select(
         "run_id", "ticker", *[F.col(f"m.{c}").alias(c) for c in METRIC_COLUMNS]

@@ -11,18 +11,20 @@ snapshot when reads get slow; older slices are then no longer read.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark import session
 from tidemark.schemas import PRICES
 from tidemark.sources.prices import PRICE_FIELDS
 from tidemark.functions.numeric import nan_to_null
-from tidemark.streaming.common import read_stream, run_available
+from tidemark.streaming.common import read_log, read_stream, run_available
 
 BAR_COLUMNS = ["ticker", "trade_date", "open", "high", "low", "close", "volume", "fetched_at"]
+LOG_SCHEMA = T.StructType([f for f in PRICES.fields if f.name in BAR_COLUMNS] + [T.StructField("batch_id", T.LongType())])
+SNAPSHOT_SCHEMA = T.StructType([f for f in PRICES.fields if f.name in BAR_COLUMNS] + [T.StructField("upto", T.LongType())])
 
 
 def _latest(landed: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def _latest(landed: DataFrame) -> DataFrame:
 
 def apply_batch(batch: DataFrame, batch_id: int, log_path: str) -> None:
     """Append this batch's latest landing per key as its log slice."""
-    (_latest(batch).withColumn("batch_id", F.lit(batch_id))
+    (_latest(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("append")
      .partitionBy("batch_id").parquet(log_path))
 
@@ -45,14 +47,11 @@ def apply_batch(batch: DataFrame, batch_id: int, log_path: str) -> None:
 def _landings(spark: SparkSession, log_path: str) -> DataFrame:
     """Every logged landing: the newest compacted snapshot, if any, plus the
     slices of later batches (pruned on the ``batch_id`` partition)."""
-    slices = spark.read.parquet(log_path)
-    try:
-        snapshots = spark.read.parquet(f"{log_path}_compacted")
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return slices.drop("batch_id")
-        raise
+    slices = read_log(spark, log_path, LOG_SCHEMA)
+    snapshots = read_log(spark, f"{log_path}_compacted", SNAPSHOT_SCHEMA)
     upto = snapshots.agg(F.max("upto").alias("u")).collect()[0]["u"]
+    if upto is None:
+        return slices.drop("batch_id")
     base = snapshots.where(F.col("upto") == upto).drop("upto")
     return base.unionByName(slices.where(F.col("batch_id") > upto).drop("batch_id"))
 
@@ -65,7 +64,7 @@ def current_bars(spark: SparkSession, log_path: str) -> DataFrame:
 def compact(spark: SparkSession, log_path: str) -> None:
     """Fold the log into one snapshot of the current bars, tagged with the last
     batch it covers; later reads take the snapshot plus newer slices only."""
-    upto = spark.read.parquet(log_path).agg(F.max("batch_id").alias("u")).collect()[0]["u"]
+    upto = read_log(spark, log_path, LOG_SCHEMA).agg(F.max("batch_id").alias("u")).collect()[0]["u"]
     if upto is None:
         return
     (current_bars(spark, log_path).withColumn("upto", F.lit(upto).cast("long"))
