@@ -306,8 +306,8 @@ def test_python_jobs_run_from_any_working_folder(tmp_path):
         from pyspark.sql import SparkSession
         spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
         from tidemark.operators import scoring
-        todo = spark.createDataFrame([(1, "shares surge"), (2, "losses widen")], "ingest_seq long, text string")
-        rows = scoring.score_texts(todo, scoring.LexiconScorer).collect()
+        pending = spark.createDataFrame([(1, "shares surge"), (2, "losses widen")], "ingest_seq long, text string")
+        rows = scoring.score_texts(pending, scoring.LexiconScorer).collect()
         assert len(rows) == 2
         spark.stop()
     """)

@@ -157,11 +157,11 @@ def _score_batches(factory: ScorerFactory, batch_size: int):
     return run
 
 
-def score_texts(todo: DataFrame, factory: ScorerFactory, batch_size: int = 32,
+def score_texts(pending: DataFrame, factory: ScorerFactory, batch_size: int = 32,
                 partitions: int | None = None) -> DataFrame:
     """Score ``(ingest_seq, text)`` rows; returns ``(ingest_seq, scores)``."""
-    ship_code(todo.sparkSession)
-    spread = todo.repartition(partitions, "ingest_seq") if partitions else todo.repartition("ingest_seq")
+    ship_code(pending.sparkSession)
+    spread = pending.repartition(partitions, "ingest_seq") if partitions else pending.repartition("ingest_seq")
     return spread.select("ingest_seq", "text").mapInPandas(_score_batches(factory, batch_size), schema=SCORED)
 
 
@@ -174,7 +174,7 @@ def score_sentiment(articles: DataFrame, scores: DataFrame, factory: ScorerFacto
     scorer; articles already holding complete scores are skipped, so scoring
     again after appending adds nothing.
     """
-    todo = articles_to_score(filter_english(articles, language), scores)
-    scored = score_texts(todo, factory, batch_size)
+    pending = articles_to_score(filter_english(articles, language), scores)
+    scored = score_texts(pending, factory, batch_size)
     stamp = scored_at if isinstance(scored_at, F.Column) else F.lit(scored_at).cast("timestamp")
     return scored.select("ingest_seq", stamp.alias("scored_at"), F.lit(model).alias("model"), "scores")
