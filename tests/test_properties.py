@@ -8,6 +8,7 @@ import tempfile
 from decimal import ROUND_HALF_EVEN, Decimal
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -314,3 +315,17 @@ def test_python_jobs_run_from_any_working_folder(tmp_path):
     env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
     done = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=600)
     assert done.returncode == 0, done.stderr[-2000:]
+
+
+def test_fitted_history_joins_model_output_by_date(spark):
+    rows = [("A", d, float(i), float(i), float(i % 3) / 100) for i, d in enumerate(B_weekdays(12))]
+    df = spark.createDataFrame(rows, "ticker string, date date, a double, close double, returns double")
+    # A fixed-weight model: the prediction is the scaled value of the last row in the window.
+    models = spark.createDataFrame([("A", 2, [0.0, 1.0], 0.0)], "ticker string, length int, weights array<double>, bias double")
+    out = M.fitted_history(df, models, k=5, inputs=["a"]).orderBy("date").collect()
+    scaled = {r.date: r.x[0] for r in S.robust_scale(df, inputs=["a"]).collect()}
+    dates = [r.date for r in df.orderBy("date").collect()]
+    assert [r.date for r in out] == dates[-5:]
+    for r in out:
+        previous = dates[dates.index(r.date) - 1]
+        assert r.fitted == pytest.approx(scaled[previous])

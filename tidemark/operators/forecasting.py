@@ -386,3 +386,21 @@ def cross_validate_predictions(features: DataFrame, cfg: TrainConfig, folds: int
     )
     ship_code(rows.sparkSession)
     return rows.groupBy(*fold_keys).applyInPandas(lambda pdf: _cv_group(pdf, fold_keys, cfg), schema=schema)
+
+
+def fitted_history(features: DataFrame, models: DataFrame, k: int = 90, keys: Sequence[str] = DEFAULT_KEYS,
+                   inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
+    """Each series' last ``k`` rows with the model's fitted return for that day.
+
+    Every window is predicted and joined back on its target date (never by
+    position); the first rows of a series, which no window targets, get NULL.
+    """
+    from tidemark.operators.reports import tail_rows
+    from tidemark.operators.samples import prepare_samples
+
+    length = int(models.select(F.max("length")).collect()[0][0] or 0)
+    samples = prepare_samples(features, length, 1, inputs=inputs, keys=keys)
+    fitted = predict(samples, models, keys).select(*keys, F.col("target_date").alias("date"),
+                                                   F.col("prediction").alias("fitted"))
+    last = tail_rows(features.select(*keys, "date", "close", "returns"), k, tuple(keys))
+    return last.join(fitted, [*keys, "date"], "left").select(*keys, "date", "close", "returns", "fitted")
