@@ -39,16 +39,18 @@ def _next_scoring_time(scores: DataFrame) -> dt.datetime:
 
 def _append_scores(spark: SparkSession, articles: DataFrame, scores: DataFrame, factory,
                    model: str) -> tuple[DataFrame, DataFrame]:
-    """Score what is missing; write old and new rows as a new score snapshot.
+    """Score what is missing and store only the new rows.
 
-    Returns (snapshot, new rows), both read back from storage.
+    Scores are append-only, so the table after this run is the old table plus
+    the appended files; nothing already stored is copied. Returns (table, new
+    rows), the new rows read back from storage.
     """
     stamp = _next_scoring_time(scores)
     new = scoring.score_sentiment(articles, scores, factory, model, stamp)
     path = session.new_output_dir(spark, "sentiment_scores")
-    scores.select(*SENTIMENT_SCORES.fieldNames()).unionByName(new).write.mode("errorifexists").parquet(path)
-    stored = spark.read.schema(SENTIMENT_SCORES).parquet(path)
-    return stored, stored.where((F.col("model") == model) & (F.col("scored_at") == F.lit(stamp)))
+    new.write.mode("errorifexists").parquet(path)
+    added = spark.read.schema(SENTIMENT_SCORES).parquet(path)
+    return scores.select(*SENTIMENT_SCORES.fieldNames()).unionByName(added), added
 
 
 def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
