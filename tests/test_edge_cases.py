@@ -66,6 +66,7 @@ def test_calendar_after_dropping_the_first_bar(spark):
 
 
 def test_weekend_news_does_not_join(spark):
+    # Made-up articles and scores for the test.
     fri = dt.date(2025, 1, 10)
     arts = spark.createDataFrame(
         [(1, "T", dt.datetime(2025, 1, 10, 9, tzinfo=dt.timezone.utc), "a", None, None, None, None, "en"),
@@ -90,6 +91,7 @@ def test_combine_text_skips_empty_and_null(spark):
 
 
 def test_blank_text_is_kept_but_never_scored(spark):
+    # Made-up articles for the test, one with only white space.
     arts = spark.createDataFrame(
         [(1, "T", None, "\n\t", None, None, None, None, "en"), (2, "T", None, "x", None, None, None, None, "en")],
         "ingest_seq long, ticker string, published_at timestamp, title string, description string, "
@@ -110,6 +112,7 @@ def test_earliest_arrival_wins_across_spellings(spark):
         [(5, "T", ts, "Same", "d", "s", "src", "u1", "en"), (3, "T", ts, "Same", "trimmed", "s", "src", "u2", "en")],
         "ingest_seq long, ticker string, published_at timestamp, title string, description string, "
         "snippet string, source string, url string, language string")
+    # A made-up feed page for the test, landed twice.
     body = '{"data": [{"title": "Same", "published_at": "2025-05-01 10:00:00+00:00", "language": "en"},' \
            ' {"title": "New", "published_at": "2025-05-01T11:00:00Z", "language": "en"}]}'
     pages = spark.createDataFrame([(1, "T", 1, 200, dt.datetime(2025, 5, 2), body)] * 2,
@@ -252,6 +255,7 @@ def test_refresh_force_and_mark_options(spark):
     stored = spark.createDataFrame([(7, "T", ts, "Old", None, None, None, None, "en")],
                                    "ingest_seq long, ticker string, published_at timestamp, title string, "
                                    "description string, snippet string, source string, url string, language string")
+    # A made-up feed page for the test.
     body = '{"data": [{"title": "Before", "published_at": "2025-05-01T09:00:00Z", "language": "en"},' \
            ' {"title": "After", "published_at": "2025-05-01T11:00:00Z", "language": "en"}]}'
     pages = parse_news_pages(spark.createDataFrame(

@@ -65,6 +65,7 @@ def test_whole_word_company_match(spark):
 
 
 def test_page_health_counts(spark):
+    # Made-up feed pages for the test: a repeat, an error page and an HTML body.
     good = '{"data": [{"title": "a"}, {"title": "b"}]}'
     rows = [(1, "T", 1, 200, dt.datetime(2025, 1, 1), good), (1, "T", 1, 200, dt.datetime(2025, 1, 1), good),
             (1, "T", 2, 200, dt.datetime(2025, 1, 1), '{"data": []}'),
@@ -76,6 +77,7 @@ def test_page_health_counts(spark):
 
 
 def test_scoring_twice_adds_nothing(spark):
+    # Made-up articles for the test.
     arts = spark.createDataFrame(
         [(1, "T", None, "Shares surge on record profit", None, None, None, None, "en"),
          (2, "T", None, "Stock slumps as losses widen", None, None, None, None, "en"),
@@ -209,6 +211,7 @@ def test_malformed_pages_parse_like_the_reference_sql(spark, tmp_path):
 
 
 def test_page_counts_are_observed_in_the_same_pass(spark, tmp_path):
+    # Made-up feed pages for the test.
     from tidemark.plans import news
 
     good = '{"data": [{"title": "a"}]}'
