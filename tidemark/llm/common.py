@@ -25,6 +25,16 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Ids up to this number travel to every task; more are joined by a shuffle.
+BROADCAST_IDS = 2_000_000
+
+
+def restricted(docs: DataFrame, ids: DataFrame, keep: bool = True) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in the stored table ``ids``; with ``keep`` false, the others."""
+    small = ids.count() <= BROADCAST_IDS
+    return docs.join(F.broadcast(ids) if small else ids, "doc_id", "left_semi" if keep else "left_anti")
+
+
 def fold(doc_id: Column, parts: int) -> Column:
     """The fold of a document: crc32 of its id's decimal text, modulo ``parts``."""
     return F.crc32(doc_id.cast("string")) % parts

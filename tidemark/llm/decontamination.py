@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.common import read, stored
+from tidemark.llm.common import read, restricted, stored
 
 WORD = re.compile(r"\w+")
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -184,3 +184,9 @@ def _match_block(docs: DataFrame, block: Block, least: float) -> DataFrame:
 def match_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents that hold a benchmark item, with the item and the alignment's score."""
     return match(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that hold no benchmark item, columns unchanged."""
+    leaks = stored(match(docs, benchmark).select("doc_id").distinct(), "leaking-documents")
+    return restricted(docs, leaks, keep=False)
