@@ -6,7 +6,9 @@ number of differing parts never exceeds the symmetric difference of the two
 sets. Two documents as similar as asked differ in few parts for their size;
 by the pigeonhole principle they share one of the first few parts in any order
 that both follow. The join is on those parts, within bands of set size, with
-parts of common shingles last. Candidates are verified on their whole sets.
+parts of common shingles last. A bit sketch of the same kind then drops pairs
+whose Hamming distance, which is no more than the symmetric difference, is
+already too large; the rest are verified on their whole sets.
 
 Documents with equal sets are one class and join once. Within a group that
 shares a part, all are first compared with one pivot; pairs already connected
@@ -30,6 +32,8 @@ WORDS = 5
 SHARE = 75
 #: Slots of the table of shingle frequencies, in chunks that are added up apart.
 SLOTS, CHUNKS = 1 << 20, 64
+#: Groups are compared pair by pair once this many pairs for each document are left at most.
+PAIRS_LEFT = 20
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32  # A-Z
 
@@ -68,6 +72,20 @@ def sketch_parts(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
     return np.concatenate(keys).view(np.int64)
 
 
+def bit_sketch(shingles: np.ndarray) -> bytes:
+    """One parity bit for each of 256 or more slots, about as many slots as shingles."""
+    slots = max(256, 4 ** ((len(shingles).bit_length() + 1) // 2))
+    flips = np.bincount((shingles & np.uint64(slots - 1)).astype(np.int64), minlength=slots)
+    return np.packbits((flips & 1).astype(bool), bitorder="little").tobytes()
+
+
+def hamming(x: bytes, y: bytes) -> int:
+    """Differing bits of two sketches; the longer one is folded to the other's length."""
+    short, long = sorted((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)), key=len)
+    folded = np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0)
+    return int(np.bitwise_count(short ^ folded).sum())
+
+
 def _profile(docs: DataFrame) -> DataFrame:
     """A row for each document (``doc_id``, ``n``, ``key`` of its set), and chunks of shingle counts."""
 
@@ -97,7 +115,7 @@ def _small(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.Re
 
 
 def _levels(profile: DataFrame) -> np.ndarray:
-    """How far each slot's shingles are above the mean frequency, in powers of two from four times it."""
+    """How far each slot's shingles are above the mean frequency, in half powers of two."""
 
     def add(chunk: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(c.as_buffer(), np.int64) for c in chunk["counts"])
@@ -113,7 +131,7 @@ def _levels(profile: DataFrame) -> np.ndarray:
     if not rows:
         return np.zeros(SLOTS, np.int8)
     counts = np.concatenate([np.frombuffer(r["counts"], np.int64) for r in sorted(rows, key=lambda r: r["chunk"])])
-    return np.log2(np.maximum(counts / max(1.0, counts.mean()) / 2, 1)).astype(np.int8)
+    return (2 * np.log2(np.maximum(counts / max(1.0, counts.mean()), 1))).astype(np.int8)
 
 
 def _groups(docs: DataFrame, levels: np.ndarray) -> DataFrame:
@@ -131,21 +149,44 @@ def _groups(docs: DataFrame, levels: np.ndarray) -> DataFrame:
     return stored(grouped, "sketch-groups")
 
 
-def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those ``pairs`` (columns ``a``, ``b``) whose whole shingle sets are similar enough."""
-    pairs = stored(pairs.distinct(), "candidate-pairs")
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-ids")
-    texts = stored(restricted(docs.select("doc_id", "text"), ids), "candidate-texts")
+def _sketches(docs: DataFrame) -> DataFrame:
+    """``doc_id``, set size ``n`` and bit ``sketch`` of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _small(batches):
+            sets = shingle_sets(batch["text"].to_pylist())
+            columns = [pa.array(map(len, sets), pa.int64()), pa.array(map(bit_sketch, sets), pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names=["doc_id", "n", "sketch"])
+
+    return stored(docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, sketch binary"), "bit-sketches")
+
+
+def verified(pairs: DataFrame, docs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Those ``pairs`` (columns ``a``, ``b``) whose whole shingle sets are similar enough."""
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = np.add(batch["n_a"].to_numpy(), batch["n_b"].to_numpy())
+            sketched = zip(batch["sketch_a"].to_pylist(), batch["sketch_b"].to_pylist(), strict=True)
+            apart = np.fromiter((hamming(x, y) for x, y in sketched), np.int64, len(sizes))
+            close = apart * (100 + SHARE) <= sizes * (100 - SHARE)
+            yield batch.select(["a", "b"]).filter(pa.array(close))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _small(batches):
             left, right = (shingle_sets(batch[c].to_pylist()) for c in ("text_a", "text_b"))
             common = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(left, right, strict=True)]
             similar = [100 * c >= SHARE * (len(x) + len(y) - c) for c, x, y in zip(common, left, right, strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
+    a, b = sketches.toDF("a", "n_a", "sketch_a"), sketches.toDF("b", "n_b", "sketch_b")
+    near = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * SHARE
+    sketched = pairs.distinct().join(a, "a").join(b, "b").where(near)
+    pairs = stored(sketched.mapInArrow(screen, "a long, b long"), "candidate-pairs")
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-ids")
+    texts = stored(restricted(docs.select("doc_id", "text"), ids), "candidate-texts")
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
+    return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -173,32 +214,36 @@ def components(links: DataFrame) -> DataFrame:
 
 def _linked(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """Components of all documents that share a part with a similar one."""
-    links, labels, step = None, None, 0
+    sketches, step, whole = _sketches(docs), 0, Window.partitionBy("part")
+    most = PAIRS_LEFT * max(1, sketches.count())
+    groups, links = groups.withColumn("label", F.col("doc_id")), None
     while True:
-        first = Window.partitionBy("part")
-        pivot = F.min(F.struct(F.xxhash64("doc_id", F.lit(step)), "doc_id")).over(first)["doc_id"]
-        with_pivot = groups.withColumn("pivot", pivot)
-        pairs = with_pivot.where(F.col("doc_id") != F.col("pivot")).select(
-            F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")
+        pivot = F.min(F.struct(F.xxhash64("doc_id", F.lit(step)), "doc_id", "label")).over(whole)
+        led = groups.withColumn("pivot", pivot).where(F.col("doc_id") != F.col("pivot.doc_id"))
+        found = verified(
+            led.where(F.col("label") != F.col("pivot.label")).select(
+                F.least("doc_id", "pivot.doc_id").alias("a"), F.greatest("doc_id", "pivot.doc_id").alias("b")
+            ),
+            docs,
+            sketches,
         )
-        if labels is not None:
-            near, far = labels.toDF("a", "label_a"), labels.toDF("b", "label_b")
-            pairs = pairs.distinct().join(near, "a", "left").join(far, "b", "left")
-            pairs = pairs.where(~F.col("label_a").eqNullSafe(F.col("label_b")) | F.col("label_a").isNull()).select("a", "b")
-        found = verified(pairs, docs)
         links = stored(found if links is None else links.union(found), "links")
         labels = components(links)
-        # The pivot is done; what is left of a group matters while it has two components.
-        rest = with_pivot.where((F.col("doc_id") != F.col("pivot")) & (F.col("size") > 2)).select("part", "doc_id")
-        rest = rest.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
-        spread = (F.min("label").over(first) != F.max("label").over(first)).alias("open")
-        groups = stored(
-            rest.select("part", "doc_id", spread, F.count("*").over(first).alias("size")).where("open").drop("open"),
-            "sketch-groups",
-        )
-        if groups.isEmpty():
+        # The pivots are done; what is left of a group matters while it has two components.
+        rest = led.where("size > 2").select("part", "doc_id").join(labels, "doc_id", "left")
+        rest = rest.withColumn("label", F.coalesce("label", "doc_id"))
+        spread = F.min("label").over(whole) != F.max("label").over(whole)
+        groups = rest.select("part", "doc_id", "label", F.count("*").over(whole).alias("size"), spread.alias("open"))
+        groups = stored(groups.where("open").drop("open"), "sketch-groups")
+        left = groups.agg(F.sum(F.col("size") - 1)).first()[0] or 0
+        if not left:
             return labels
+        if left <= 2 * most:
+            break
         step += 1
+    other = groups.select("part", F.col("doc_id").alias("b"), F.col("label").alias("label_b"))
+    pairs = groups.withColumnRenamed("doc_id", "a").join(other, "part").where("a < b and label != label_b")
+    return components(stored(links.union(verified(pairs.select("a", "b"), docs, sketches)), "links"))
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
