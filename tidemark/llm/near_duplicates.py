@@ -11,8 +11,9 @@ whose Hamming distance, which is no more than the symmetric difference, is
 already too large; the rest are verified on their whole sets.
 
 Documents with equal sets are one class and join once. Within a group that
-shares a part, all are first compared with one pivot; pairs already connected
-are never compared again, so large groups of copies cost one comparison each.
+shares a part, all are first compared with one pivot, then with four more, then
+sixteen; pairs already connected are never compared again, so large groups of
+copies cost one comparison each.
 """
 
 from __future__ import annotations
@@ -32,8 +33,6 @@ WORDS = 5
 SHARE = 75
 #: Slots of the table of shingle frequencies, in chunks that are added up apart.
 SLOTS, CHUNKS = 1 << 20, 64
-#: Groups are compared pair by pair once this many pairs for each document are left at most.
-PAIRS_LEFT = 20
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32  # A-Z
 
@@ -214,36 +213,26 @@ def components(links: DataFrame) -> DataFrame:
 
 def _linked(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """Components of all documents that share a part with a similar one."""
-    sketches, step, whole = _sketches(docs), 0, Window.partitionBy("part")
-    most = PAIRS_LEFT * max(1, sketches.count())
-    groups, links = groups.withColumn("label", F.col("doc_id")), None
+    sketches, links, pivots, whole = _sketches(docs), None, 1, Window.partitionBy("part")
+    groups = groups.withColumn("label", F.col("doc_id"))
     while True:
-        pivot = F.min(F.struct(F.xxhash64("doc_id", F.lit(step)), "doc_id", "label")).over(whole)
-        led = groups.withColumn("pivot", pivot).where(F.col("doc_id") != F.col("pivot.doc_id"))
-        found = verified(
-            led.where(F.col("label") != F.col("pivot.label")).select(
-                F.least("doc_id", "pivot.doc_id").alias("a"), F.greatest("doc_id", "pivot.doc_id").alias("b")
-            ),
-            docs,
-            sketches,
-        )
+        order = whole.orderBy(F.xxhash64("doc_id", F.lit(pivots)), "doc_id")
+        ranked = stored(groups.withColumn("nth", F.row_number().over(order)), "ranked-groups")
+        led = ranked.where(F.col("nth") <= pivots).toDF("part", "a", "size_a", "label_a", "nth_a")
+        pairs = led.join(ranked, "part").where("nth > nth_a and label != label_a")
+        pairs = pairs.select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b"))
+        found = verified(pairs, docs, sketches)
         links = stored(found if links is None else links.union(found), "links")
         labels = components(links)
         # The pivots are done; what is left of a group matters while it has two components.
-        rest = led.where("size > 2").select("part", "doc_id").join(labels, "doc_id", "left")
-        rest = rest.withColumn("label", F.coalesce("label", "doc_id"))
+        rest = ranked.where((F.col("nth") > pivots) & (F.col("size") > pivots + 1)).select("part", "doc_id")
+        rest = rest.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
         spread = F.min("label").over(whole) != F.max("label").over(whole)
-        groups = rest.select("part", "doc_id", "label", F.count("*").over(whole).alias("size"), spread.alias("open"))
+        groups = rest.select("part", "doc_id", F.count("*").over(whole).alias("size"), "label", spread.alias("open"))
         groups = stored(groups.where("open").drop("open"), "sketch-groups")
-        left = groups.agg(F.sum(F.col("size") - 1)).first()[0] or 0
-        if not left:
+        if groups.isEmpty():
             return labels
-        if left <= 2 * most:
-            break
-        step += 1
-    other = groups.select("part", F.col("doc_id").alias("b"), F.col("label").alias("label_b"))
-    pairs = groups.withColumnRenamed("doc_id", "a").join(other, "part").where("a < b and label != label_b")
-    return components(stored(links.union(verified(pairs.select("a", "b"), docs, sketches)), "links"))
+        pivots *= 4
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
