@@ -225,42 +225,6 @@ def test_page_counts_are_observed_in_the_same_pass(spark, tmp_path):
     assert observation.get == {"pages": 3, "error_pages": 1, "unparsable_pages": 1}
 
 
-def test_onnx_scorer_scores_every_window_of_a_long_text():
-    class Encoding:
-        def __init__(self, n, overflowing=()):
-            self.ids, self.attention_mask, self.type_ids = [1] * n, [1] * n, [0] * n
-            self.overflowing = list(overflowing)
-
-    class Tokenizer:
-        """Stands in for a tokenizer: the first text overflows into a second window."""
-
-        def encode_batch(self, texts):
-            return [Encoding(3, [Encoding(1)]), Encoding(2)]
-
-    class Input:
-        def __init__(self, name):
-            self.name = name
-
-    class Session:
-        """Stands in for an inference session with fixed logits per window."""
-
-        def get_inputs(self):
-            return [Input("input_ids"), Input("attention_mask")]
-
-        def run(self, _outputs, feeds):
-            assert feeds["input_ids"].shape == (3, 3) and feeds["attention_mask"][1].tolist() == [1, 0, 0]
-            return [np.array([[2.0, 0.0, 1.0], [0.0, 0.0, 0.0], [0.0, 5.0, 0.0]])]
-
-    scorer = scoring.OnnxScorer("model.onnx", "tokenizer.json", max_tokens=3)
-    scorer._tokenizer, scorer._session = Tokenizer(), Session()
-    out = scorer(["long text", "short"])
-    soft = lambda v: np.exp(v) / np.exp(v).sum()
-    first = (3 * soft(np.array([2.0, 0.0, 1.0])) + 1 * soft(np.zeros(3))) / 4
-    assert [d["label"] for d in out[0]] == ["positive", "neutral", "negative"]
-    assert np.allclose([d["score"] for d in out[0]], first)
-    assert np.allclose([d["score"] for d in out[1]], soft(np.array([0.0, 5.0, 0.0])))
-
-
 def test_lexicon_reads_the_whole_text():
     scorer = scoring.LexiconScorer()
     late = scorer([" ".join(["the"] * 600 + ["surge"] * 300)])[0]

@@ -177,7 +177,7 @@ def downsample(pairs: DataFrame, points: int = 200) -> DataFrame:
         "__n", F.count(F.lit(1)).over(whole)
     )
     step = (F.col("__n") - 1).cast("double") / F.lit(float(points - 1))
-    guess = F.floor(F.col("pos") / step)
+    guess = F.floor(F.try_divide(F.col("pos").cast("double"), step))  # NULL for a single pair
     hit = F.lit(False)
     for delta in (-1, 0, 1):
         i = guess + F.lit(delta)

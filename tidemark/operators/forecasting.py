@@ -33,7 +33,7 @@ from tidemark.operators.samples import (
     fill_gaps,
     fill_gaps_within,
     first_values,
-    robust_scaled_vector,
+    with_scaled,
     with_positions,
 )
 from tidemark.schemas import MODEL_INPUTS
@@ -209,9 +209,8 @@ def scaled_rows(features: DataFrame, inputs: Sequence[str] = MODEL_INPUTS,
     """Flat model rows per series: position, date, filled and robust-scaled
     input vector, filled target."""
     df = with_positions(fill_gaps(features, [*inputs, TARGET], keys), keys)
-    return df.select(
-        *keys, "pos", "date",
-        robust_scaled_vector(df, inputs, keys).alias("x"),
+    return with_scaled(df, inputs, keys).select(
+        *keys, "pos", "date", "x",
         F.col(filled_name(TARGET)).alias("y"),
     )
 
@@ -250,15 +249,20 @@ def dot_predict(window: Column, weights: Column, bias: Column) -> Column:
 def predict(samples: DataFrame, models: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """One predicted return per sample window from its series' model.
 
-    Series without a fitted model give no rows. The join is on the series
-    key; the samples keep the partitioning they were cut with, so only the
-    model table moves.
+    A series that is absent from the model table, or whose model expects
+    windows of another length, is an error; one whose model had too few rows to
+    fit (NULL weights) gives no rows. The join is on the series key alone, so
+    the samples keep the partitioning they were cut with and only the model
+    table moves.
     """
-    fitted = models.where(F.col("weights").isNotNull()).select(*keys, "weights", "bias", F.col("length").alias("__len"))
-    joined = samples.join(fitted, list(keys))
-    return joined.where(F.size("x") == F.col("__len")).select(
-        *[c for c in samples.columns if c != "x"], dot_predict(F.col("x"), F.col("weights"), F.col("bias")).alias("prediction")
+    fitted = models.select(*keys, "weights", "bias", F.col("length").alias("__len"), F.lit(True).alias("__known"))
+    joined = samples.join(fitted, list(keys), "left").where(F.col("__known").isNull() | F.col("weights").isNotNull())
+    prediction = (
+        F.when(F.col("__known").isNull(), F.raise_error(F.lit("no model for a series")).cast("double"))
+        .when(F.size("x") != F.col("__len"), F.raise_error(F.lit("windows and model differ in length")).cast("double"))
+        .otherwise(dot_predict(F.col("x"), F.col("weights"), F.col("bias")))
     )
+    return joined.select(*[c for c in samples.columns if c != "x"], prediction.alias("prediction"))
 
 
 def forecast_next(latest: DataFrame, models: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
@@ -374,9 +378,8 @@ def cross_validate_predictions(features: DataFrame, cfg: TrainConfig, folds: int
     folded = fold_rows(base, folds, keys)
     fold_keys = [*keys, "fold"]
     filled = fill_gaps_within(folded, columns, F.col("fold_end"), fold_keys)
-    rows = filled.select(
-        *fold_keys, "pos", "date", "fold_end", "__t",
-        robust_scaled_vector(filled, inputs, fold_keys).alias("x"),
+    rows = with_scaled(filled, inputs, fold_keys).select(
+        *fold_keys, "pos", "date", "fold_end", "__t", "x",
         F.col(filled_name(TARGET)).alias("y"),
     )
     schema = T.StructType(

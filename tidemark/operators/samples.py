@@ -12,6 +12,7 @@ nothing is shuffled after them.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -122,30 +123,61 @@ def _scale_from(q: Column) -> Column:
     return F.when(iqr == 0, F.lit(1.0)).otherwise(iqr)
 
 
-def robust_scaled_vector(df: DataFrame, inputs: Sequence[str], keys: Sequence[str],
-                         fit_rows: Column | None = None) -> Column:
-    """``(value - median) / (q75 - q25)`` per filled input, 0 where NULL.
+def with_scaled(df: DataFrame, inputs: Sequence[str], keys: Sequence[str], name: str = "x",
+                fit_rows: Column | None = None) -> DataFrame:
+    """Adds ``name``: ``(value - median) / (q75 - q25)`` per filled input, 0 where NULL.
 
-    Percentiles are exact and linearly interpolated, computed as
+    Percentiles are exact and linearly interpolated, computed once per input as
     whole-partition window aggregates; a zero range scales by 1. With
     ``fit_rows`` only those rows feed the statistics (e.g. training rows).
     """
-    whole = _whole(keys)
     probs = F.array(*[F.lit(p) for p in QUANTILES])
-    out = []
-    for c in inputs:
+    fitted = df
+    for i, c in enumerate(inputs):
         v = F.col(filled_name(c))
         fit_v = v if fit_rows is None else F.when(fit_rows, v)
-        q = F.percentile(fit_v, probs).over(whole)
-        out.append(F.coalesce((v - q[1]) / _scale_from(q), F.lit(0.0)))
-    return F.array(*out)
+        fitted = fitted.withColumns({f"__q{i}": F.percentile(fit_v, probs).over(_whole(keys))})
+    scaled = [
+        F.coalesce((F.col(filled_name(c)) - F.col(f"__q{i}")[1]) / _scale_from(F.col(f"__q{i}")), F.lit(0.0))
+        for i, c in enumerate(inputs)
+    ]
+    return fitted.select(*df.columns, F.array(*scaled).alias(name))
+
+
+def with_stored_scaler(df: DataFrame, scaler: DataFrame, inputs: Sequence[str], keys: Sequence[str],
+                       name: str = "x") -> DataFrame:
+    """Adds ``name``: filled inputs scaled by a stored ``scaler_bundle``, 0 where NULL or without a center.
+
+    Series without a stored scaler give no rows. The stored feature order must
+    be that of ``inputs``.
+    """
+    stored = scaler.select(*keys, F.col("features").alias("__f"), F.col("center").alias("__c"), F.col("scale").alias("__s"))
+    same = F.col("__f") == F.array(*[F.lit(c) for c in inputs])
+    scaled = F.array(*[
+        F.coalesce((F.col(filled_name(c)) - F.col("__c")[i]) / F.col("__s")[i], F.lit(0.0)) for i, c in enumerate(inputs)
+    ])
+    wrong = F.raise_error(F.lit("the stored scaler has other features")).cast("array<double>")
+    return df.join(stored, list(keys)).select(*df.columns, F.when(same, scaled).otherwise(wrong).alias(name))
 
 
 def robust_scale(features: DataFrame, inputs: Sequence[str] = MODEL_INPUTS,
                  keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Filled and scaled input vectors per row."""
-    df = fill_gaps(features, list(inputs), keys)
-    return df.select(*keys, "date", robust_scaled_vector(df, inputs, keys).alias("x"))
+    return with_scaled(fill_gaps(features, list(inputs), keys), inputs, keys).select(*keys, "date", "x")
+
+
+def scale_new_rows(features: DataFrame, scaler: DataFrame, after: dt.date, inputs: Sequence[str] = MODEL_INPUTS,
+                   keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """Rows dated after ``after``, scaled by a stored scaler alone.
+
+    Gaps take the last earlier value, also from before that day, so that later
+    rows never change an earlier vector.
+    """
+    upto = series_window(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = features.select(
+        *keys, "date", *[F.last(F.col(c).cast("double"), ignorenulls=True).over(upto).alias(filled_name(c)) for c in inputs]
+    )
+    return with_stored_scaler(filled.where(F.col("date") > F.lit(after)), scaler, inputs, keys).select(*keys, "date", "x")
 
 
 def fit_robust_scaler(features: DataFrame, inputs: Sequence[str] = MODEL_INPUTS,
@@ -153,21 +185,16 @@ def fit_robust_scaler(features: DataFrame, inputs: Sequence[str] = MODEL_INPUTS,
                       accuracy: int = 10000) -> DataFrame:
     """Per series and input: q25, median, q75 and scale over the filled values.
 
-    Values are unpivoted to ``(keys, feature_index, value)`` and aggregated
-    per series and feature, so a long series spreads over many reducers. The
-    approximate form uses ``percentile_approx`` for very long histories.
+    All inputs are aggregated in one pass per series, and only the results are
+    unpivoted. The approximate form uses ``percentile_approx`` for very long
+    histories.
     """
     df = fill_gaps(features, list(inputs), keys)
     names = F.array(*[F.lit(c) for c in inputs])
-    long = df.select(
-        *keys, F.posexplode(F.array(*[F.col(filled_name(c)) for c in inputs])).alias("feature_index", "value")
-    )
     probs = F.array(*[F.lit(p) for p in QUANTILES])
-    if approximate:
-        q = F.percentile_approx("value", probs, accuracy)
-    else:
-        q = F.percentile("value", probs)
-    agg = long.groupBy(*keys, "feature_index").agg(q.alias("q"))
+    fit = (lambda v: F.percentile_approx(v, probs, accuracy)) if approximate else (lambda v: F.percentile(v, probs))
+    wide = df.groupBy(*keys).agg(*[fit(F.col(filled_name(c))).alias(f"__q{i}") for i, c in enumerate(inputs)])
+    agg = wide.select(*keys, F.posexplode(F.array(*[F.col(f"__q{i}") for i in range(len(inputs))])).alias("feature_index", "q"))
     return agg.select(
         *keys,
         F.element_at(names, F.col("feature_index") + 1).alias("feature"),
@@ -260,7 +287,7 @@ def prepare_samples(features: DataFrame, length: int = 90, horizon: int = 1, tes
         fit_rows = F.col("pos") < train_cut + F.lit(length + horizon - 1)
     elif fit_on != "all":
         raise ValueError("fit_on must be 'all' or 'train'")
-    df = df.withColumn("__x", robust_scaled_vector(df, inputs, keys, fit_rows))
+    df = with_scaled(df, inputs, keys, "__x", fit_rows)
     out = cut_windows(df, F.col("__x"), F.col(filled_name(TARGET)), length, horizon, keys)
     total = F.greatest(F.col("__n") - F.lit(length + horizon - 1), F.lit(0))
     return out.select(
@@ -340,8 +367,11 @@ def latest_window(df: DataFrame, vector: Column, length: int, keys: Sequence[str
 
 
 def latest_sequence(features: DataFrame, length: int = 90, inputs: Sequence[str] = MODEL_INPUTS,
-                    keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
-    """The newest scaled window per series, ending on its last row."""
+                    keys: Sequence[str] = DEFAULT_KEYS, scaler: DataFrame | None = None) -> DataFrame:
+    """The newest scaled window per series, ending on its last row.
+
+    With a stored ``scaler`` (see ``scaler_bundle``) nothing is fitted anew.
+    """
     df = fill_gaps(features, list(inputs), keys)
-    df = df.withColumn("__x", robust_scaled_vector(df, inputs, keys))
+    df = with_scaled(df, inputs, keys, "__x") if scaler is None else with_stored_scaler(df, scaler, inputs, keys, "__x")
     return latest_window(df, F.col("__x"), length, keys)

@@ -6,9 +6,8 @@ batches inside ``mapInPandas`` (Arrow batches in, Arrow batches out), and the
 articles to score are spread by article key first, so a ticker drawing much of
 the news does not pile onto one task.
 
-Two scorers ship: ``LexiconScorer``, a small deterministic word-list model
-useful for tests and as a baseline, and ``OnnxScorer``, which runs a
-user-supplied three-class ONNX text classifier with its tokenizer file.
+``LexiconScorer``, a small deterministic word-list model, serves as a baseline;
+any other classifier comes in through its own factory.
 """
 
 from __future__ import annotations
@@ -77,69 +76,6 @@ class LexiconScorer:
         return out
 
 
-class OnnxScorer:
-    """A three-class ONNX sequence classifier with a ``tokenizers`` JSON file.
-
-    The model reads at most ``max_tokens`` tokens at a time, so a longer text
-    is split into consecutive windows of that size and every window is scored;
-    the text's probabilities are the windows' probabilities averaged by window
-    length. Nothing is cut off. The model is loaded lazily on the executor.
-    """
-
-    def __init__(self, model_path: str, tokenizer_path: str, labels: Sequence[str] = SENTIMENT_LABELS,
-                 max_tokens: int = 512):
-        self.model_path = model_path
-        self.tokenizer_path = tokenizer_path
-        self.labels = list(labels)
-        self.max_tokens = max_tokens
-        self._session = None
-        self._tokenizer = None
-
-    def _load(self) -> None:
-        import onnxruntime
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(self.tokenizer_path)
-        self._tokenizer.enable_truncation(self.max_tokens)
-        self._tokenizer.no_padding()
-        self._session = onnxruntime.InferenceSession(self.model_path, providers=["CPUExecutionProvider"])
-
-    def __call__(self, texts: list[str]) -> list[list[dict]]:
-        import numpy as np
-
-        if self._session is None:
-            self._load()
-        owners, windows = [], []
-        for i, enc in enumerate(self._tokenizer.encode_batch([t or "" for t in texts])):
-            for part in [enc, *getattr(enc, "overflowing", [])]:
-                owners.append(i)
-                windows.append(part)
-        width = max(len(w.ids) for w in windows)
-
-        def padded(values: list[list[int]]) -> np.ndarray:
-            return np.array([v + [0] * (width - len(v)) for v in values], dtype=np.int64)
-
-        names = {i.name for i in self._session.get_inputs()}
-        feeds = {}
-        if "input_ids" in names:
-            feeds["input_ids"] = padded([w.ids for w in windows])
-        if "attention_mask" in names:
-            feeds["attention_mask"] = padded([w.attention_mask for w in windows])
-        if "token_type_ids" in names:
-            feeds["token_type_ids"] = padded([w.type_ids for w in windows])
-        logits = self._session.run(None, feeds)[0]
-        logits = logits - logits.max(axis=1, keepdims=True)
-        probs = np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)
-        weights = np.array([max(sum(w.attention_mask), 1) for w in windows], dtype=float)
-        totals = np.zeros((len(texts), probs.shape[1]))
-        mass = np.zeros(len(texts))
-        for owner, p, wt in zip(owners, probs, weights):
-            totals[owner] += wt * p
-            mass[owner] += wt
-        averaged = totals / mass[:, None]
-        return [[{"label": lab, "score": float(p)} for lab, p in zip(self.labels, row)] for row in averaged]
-
-
 def _score_batches(factory: ScorerFactory, batch_size: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         scorer = None

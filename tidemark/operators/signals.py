@@ -58,7 +58,8 @@ def news_session_volume(bars: DataFrame, articles: DataFrame) -> DataFrame:
     assigned = timeline.select(
         "ticker", "date", "is_session", "n",
         F.last(F.when(F.col("is_session"), F.col("date")), ignorenulls=True).over(back).alias("session"),
-    ).where(F.col("session").isNotNull())
+        F.min(F.when(F.col("is_session"), F.col("date"))).over(Window.partitionBy("ticker")).alias("first"),
+    ).where(F.col("session").isNotNull() & (F.col("date") >= F.col("first")))  # the first session has none before it
     counted = assigned.groupBy("ticker", "session").agg(
         F.sum(F.when(~F.col("is_session") & (F.col("date") == F.col("session")), F.col("n")).otherwise(0)).alias("same_day"),
         F.sum(F.when(~F.col("is_session") & (F.col("date") < F.col("session")), F.col("n")).otherwise(0)).alias("carried"),

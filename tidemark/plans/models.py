@@ -3,6 +3,8 @@ return forecasters over the feature table."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tidemark.plans.features import feature_frame, materialized_features
 TRAINING = M.TrainConfig(length=90, horizon=1, test=0.2, validation=0.1, epochs=100, batch_size=32,
                          learning_rate=1e-3, patience=15)
 CROSS_VALIDATION = M.TrainConfig(length=30, horizon=1, epochs=50, batch_size=32, learning_rate=1e-3)
+SCALER_CUTOFF = dt.date(2025, 3, 31)
 METRIC_COLUMNS = ["n", "mae", "mse", "rmse", "r2", "directional_accuracy"]
 
 
@@ -76,8 +79,9 @@ def persist_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     M.save_models(models, scaler, folder)
     loaded, loaded_scaler = M.load_models(spark, folder)
     latest = S.latest_sequence(features, TRAINING.length)
+    served = S.latest_sequence(features, TRAINING.length, scaler=loaded_scaler)
     before = M.forecast_next(latest, models).select("ticker", "last_date", F.col("prediction").alias("before"))
-    after = M.forecast_next(latest, loaded).select("ticker", F.col("prediction").alias("after"))
+    after = M.forecast_next(served, loaded).select("ticker", F.col("prediction").alias("after"))
     meta = loaded_scaler.select("ticker", F.size("features").alias("features"), "length", "horizon")
     return before.join(after, "ticker").join(meta, "ticker").select(
         "ticker", "last_date", "before", "after", (F.col("before") == F.col("after")).alias("same"),
@@ -85,6 +89,15 @@ def persist_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def apply_stored_scaler(spark: SparkSession, data_dir: str, cutoff: dt.date = SCALER_CUTOFF) -> DataFrame:
+    """Scale the feature rows after ``cutoff`` with a scaler fitted and stored up to it."""
+    features = materialized_features(spark, data_dir)
+    path = session.new_output_dir(spark, "scaler")
+    fitted = S.fit_robust_scaler(features.where(F.col("date") <= F.lit(cutoff)))
+    S.scaler_bundle(fitted, TRAINING.length, TRAINING.horizon).write.parquet(path)
+    return S.scale_new_rows(features, spark.read.parquet(path), cutoff)
+
+
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five expanding folds per ticker: per-fold held-out metrics and their
     unweighted mean (the row with a NULL fold)."""

@@ -30,11 +30,8 @@ def _next_scoring_time(scores: DataFrame) -> dt.datetime:
 
     A single aggregate value; jobs take their times from the data, not the clock.
     """
-    latest = scores.agg(F.max("scored_at").alias("m")).collect()[0]["m"]
-    base = latest if latest is not None else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-    if base.tzinfo is None:
-        base = base.replace(tzinfo=dt.timezone.utc)
-    return base + dt.timedelta(seconds=1)
+    latest = scores.agg(F.unix_micros(F.max("scored_at"))).first()[0]  # a collected timestamp has no zone
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=1, microseconds=latest or 0)
 
 
 def _append_scores(spark: SparkSession, articles: DataFrame, scores: DataFrame, factory,

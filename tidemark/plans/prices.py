@@ -50,6 +50,17 @@ def merge_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_partitioned(spark, path, BAR_TABLE, [f.name for f in BAR_TABLE.fields])
 
 
+def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of sessions to download again, per ticker."""
+    return P.missing_sessions(_prices(spark, data_dir))
+
+
+def load_archive_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived bars with typed fields, one per ticker and day."""
+    session.prepare(spark)
+    return P.parse_archive(spark.read.parquet(f"{data_dir}/archive_bars.parquet"))
+
+
 def price_freshness(spark: SparkSession, data_dir: str, as_of: dt.date = FRESHNESS_AS_OF) -> DataFrame:
     """Per ticker, the last stored session day and whether it is fresh.
 

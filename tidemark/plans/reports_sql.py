@@ -111,5 +111,6 @@ SELECT s.ticker, s.date,
        CAST(coalesce(sum(CASE WHEN a.day < s.date THEN a.n END), 0) AS BIGINT) AS carried_articles,
        CAST(coalesce(sum(a.n), 0) AS BIGINT) AS total_articles
 FROM sessions s LEFT JOIN assigned a ON a.ticker = s.ticker AND a.session = s.date
+  AND a.day >= (SELECT min(date) FROM sessions f WHERE f.ticker = s.ticker)
 GROUP BY s.ticker, s.date
 """

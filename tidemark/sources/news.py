@@ -88,15 +88,14 @@ def page_health(pages: DataFrame) -> DataFrame:
     distinct = pages.dropDuplicates(["batch", "page"])
     flagged = distinct.select(
         "ticker", "status",
-        is_json_object_text(F.col("body")).alias("is_object"),
-        F.from_json("body", PAGE_BODY)["data"].alias("data"),
+        F.when(is_json_object_text(F.col("body")), F.from_json("body", PAGE_BODY)["data"]).alias("data"),
     )
     ok = F.col("status") == 200
     landed = pages.groupBy("ticker").agg(F.count("*").alias("landed"))
     counts = flagged.groupBy("ticker").agg(
         F.count("*").alias("pages"),
         F.count_if(~ok).alias("error_pages"),
-        F.count_if(ok & (~F.col("is_object") | F.col("data").isNull())).alias("unparsable_pages"),
+        F.count_if(ok & F.col("data").isNull()).alias("unparsable_pages"),
         F.count_if(ok & (F.size("data") == 0)).alias("empty_pages"),
         F.sum(F.when(ok, F.size("data")).otherwise(0)).cast("bigint").alias("articles"),
     )

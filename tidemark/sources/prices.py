@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import nan_to_null
@@ -142,3 +142,54 @@ def flatten_price_columns(wide: DataFrame, date_column: str = "date", separator:
         cond = F.col(f).isNotNull()
         any_value = cond if any_value is None else (any_value | cond)
     return long.where(any_value).select("ticker", "date", *fields)
+
+
+def missing_sessions(prices: DataFrame) -> DataFrame:
+    """Per ticker, each run of sessions without a usable bar.
+
+    A session is a day on which any ticker has a bar; a bar is usable if its
+    latest landing has a close. Runs start at the ticker's first bar. Only the
+    ends of runs are computed, so sessions are never laid out for every ticker.
+    """
+    bars = prices.groupBy("ticker", "trade_date").agg(F.max_by("close", "fetched_at").alias("close"))
+    days = prices.select("trade_date").distinct().withColumn("nth", F.row_number().over(Window.orderBy("trade_date")))
+    last = days.agg(F.max("nth").alias("last"))
+    numbered = bars.join(days, "trade_date")
+    usable = numbered.where(F.col("close").isNotNull() & ~F.isnan("close")).select("ticker", "nth")
+    before = numbered.groupBy("ticker").agg((F.min("nth") - 1).alias("nth"))
+    after = before.select("ticker").join(last).select("ticker", (F.col("last") + 1).alias("nth"))
+    follow = F.lead("nth").over(Window.partitionBy("ticker").orderBy("nth"))
+    gaps = usable.union(before).union(after).withColumn("next", follow).where(F.col("next") - F.col("nth") > 1)
+    gaps = gaps.select("ticker", (F.col("nth") + 1).alias("a"), (F.col("next") - 1).alias("b"))
+    return (
+        gaps.join(days.toDF("from_date", "a"), "a").join(days.toDF("to_date", "b"), "b").join(last)
+        .select(
+            "ticker", "from_date", "to_date", (F.col("b") - F.col("a") + 1).cast("int").alias("sessions"),
+            (F.col("b") == F.col("last")).alias("reaches_end"),
+        )
+    )
+
+
+def parse_archive(lines: DataFrame) -> DataFrame:
+    """Typed bars from archive lines whose every field is text.
+
+    Lines without a real day written YYYY-MM-DD are left out; of several lines
+    for one ticker and day the last one counts. Fields that are no plain number
+    become NULL, and ``unreadable`` counts those that were not blank.
+    """
+    fields = ["open", "high", "low", "close", "volume"]
+    text = {c: F.regexp_replace(c, r"^[ \t\r\n]+|[ \t\r\n]+$", "") for c in ["trade_date", *fields]}
+    day = F.when(text["trade_date"].rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text["trade_date"]).try_cast("date")
+    dated = lines.select("ticker", "line_id", day.alias("date"), *[text[c].alias(c) for c in fields])
+    latest = dated.where("date IS NOT NULL").groupBy("ticker", "date").agg(
+        F.max_by(F.struct(*fields), "line_id").alias("line")
+    )
+    number = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+    plain = {c: F.when(F.col(f"line.{c}").rlike(number), F.col(f"line.{c}")) for c in fields}
+    exact = plain["volume"].try_cast("decimal(38,18)")
+    values = {c: plain[c].try_cast("double") for c in fields[:4]}
+    values = {c: F.when(F.abs(v) < float("inf"), v) for c, v in values.items()}
+    values["volume"] = F.when(exact == F.floor(exact), exact).try_cast("bigint")
+    typed = latest.select("ticker", "date", "line", *[v.alias(c) for c, v in values.items()])
+    lost = [F.when(F.col(c).isNull() & (F.col(f"line.{c}") != ""), 1).otherwise(0) for c in fields]
+    return typed.select("ticker", "date", *fields, sum(lost[1:], lost[0]).alias("unreadable"))

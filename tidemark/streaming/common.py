@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -37,11 +38,33 @@ def run_available(stream: DataFrame, batch_fn, checkpoint: str, every: str | Non
     return query
 
 
-def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+#: Slice numbers that one checkpoint's batches may take.
+RUN = 1 << 32
+
+
+def first_slice(spark: SparkSession, log_path: str, checkpoint: str) -> int:
+    """The slice number of batch 0 of the stream that ``checkpoint`` resumes or starts.
+
+    Batch numbers restart with a new checkpoint. Each checkpoint therefore gets
+    a range of its own, above all earlier ones, noted beside the log.
+    """
+    schema = StructType().add("checkpoint", "string").add("first", "long")
+    runs = read_log(spark, f"{log_path}_runs", schema)
+    resumed = not read_log(spark, f"{checkpoint}/offsets", StructType(), "text").isEmpty()
+    own = runs.where(F.col("checkpoint") == checkpoint).agg(F.max("first")).first()[0]
+    if resumed and own is not None:
+        return own
+    last = runs.agg(F.max("first")).first()[0]
+    first = 0 if last is None else last + RUN
+    spark.createDataFrame([(checkpoint, first)], schema).write.mode("append").parquet(f"{log_path}_runs")
+    return first
+
+
+def read_log(spark: SparkSession, path: str, schema: StructType, kind: str = "parquet") -> DataFrame:
     """A stream's log with its declared schema; a log that has no files yet
     (or does not exist yet) reads as empty rather than failing."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.format(kind).load(path, schema=schema if schema.fields else None)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], schema)

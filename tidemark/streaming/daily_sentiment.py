@@ -26,7 +26,7 @@ from tidemark.functions.scores import SENTIMENT_LABELS, score_columns
 from tidemark.functions.time import utc_day
 from tidemark.operators.articles import dedup_articles, filter_english
 from tidemark.schemas import ARTICLES, SCORE_ENTRY, SENTIMENT_SCORES
-from tidemark.streaming.common import read_log, read_stream, run_available
+from tidemark.streaming.common import first_slice, read_log, read_stream, run_available
 
 DAILY_COLUMNS = ["ticker", "date", *SENTIMENT_LABELS]
 ARTICLE_DAYS = T.StructType([T.StructField("ingest_seq", T.LongType()), T.StructField("ticker", T.StringType()),
@@ -126,7 +126,8 @@ def ingest(spark: SparkSession, scores_path: str, folder: str, checkpoint: str,
     """Stream scorer output into the score and daily logs, resumable from ``checkpoint``;
     with ``every`` the query keeps running on that schedule (``run_available``)."""
     stream = read_stream(spark, scores_path, SENTIMENT_SCORES, files_per_batch)
-    return run_available(stream, lambda batch, bid: apply_batch(spark, batch, bid, folder), checkpoint, every)
+    first = first_slice(spark, f"{folder}/scores", checkpoint)
+    return run_available(stream, lambda batch, bid: apply_batch(spark, batch, first + bid, folder), checkpoint, every)
 
 
 def stream_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from tidemark.operators import bars as B
 from tidemark.operators import evaluation as E
 from tidemark.schemas import FORECASTS, PRICES
 from tidemark.streaming import price_bars
-from tidemark.streaming.common import read_log, read_stream, run_available
+from tidemark.streaming.common import first_slice, read_log, read_stream, run_available
 
 METRIC_COLUMNS = ["n", "mae", "mse", "rmse", "r2", "directional_accuracy"]
 METRICS_LOG = T.StructType(
@@ -62,7 +62,8 @@ def ingest(spark: SparkSession, prices_path: str, forecasts: DataFrame, folder:
     with ``every`` the query keeps running on that schedule (``run_available``)."""
     stream = read_stream(spark, prices_path, PRICES, files_per_batch)
     fixed = session.checkpointed(forecasts)
-    return run_available(stream, lambda batch, bid: apply_batch(spark, batch, bid, folder, fixed), checkpoint, every)
+    first = first_slice(spark, f"{folder}/metrics", checkpoint)
+    return run_available(stream, lambda batch, bid: apply_batch(spark, batch, first + bid, folder, fixed), checkpoint, every)
 
 
 def stream_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from tidemark import session
 from tidemark.schemas import PRICES
 from tidemark.sources.prices import PRICE_FIELDS
 from tidemark.functions.numeric import nan_to_null
-from tidemark.streaming.common import read_log, read_stream, run_available
+from tidemark.streaming.common import first_slice, read_log, read_stream, run_available
 
 BAR_COLUMNS = ["ticker", "trade_date", "open", "high", "low", "close", "volume", "fetched_at"]
 LOG_SCHEMA = T.StructType([f for f in PRICES.fields if f.name in BAR_COLUMNS] + [T.StructField("batch_id", T.LongType())])
@@ -76,7 +76,8 @@ def ingest(spark: SparkSession, prices_path: str, log_path: str, checkpoint: str
     """Stream landed bar files into the bar log, resumable from ``checkpoint``;
     with ``every`` the query keeps running on that schedule (``run_available``)."""
     stream = read_stream(spark, prices_path, PRICES, files_per_batch)
-    return run_available(stream, lambda batch, bid: apply_batch(batch, bid, log_path), checkpoint, every)
+    first = first_slice(spark, log_path, checkpoint)
+    return run_available(stream, lambda batch, bid: apply_batch(batch, first + bid, log_path), checkpoint, every)
 
 
 def stream_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
