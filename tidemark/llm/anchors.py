@@ -37,12 +37,22 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+_powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
+
+
+def _powers_upto(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the factor and of its inverse, kept by each worker."""
+    global _powers
+    if len(_powers[0]) <= size:
+        both = np.full((2, 2 * size + 1), [[_FACTOR], [_INVERSE]])
+        both[:, 0] = 1
+        _powers = tuple(np.cumprod(both, axis=1, dtype=np.uint64))
+    return _powers[0][: size + 1], _powers[1][: size + 1]
+
+
 def names_of(letters: np.ndarray) -> Names:
     """A function that names any runs of letters, given as starts and ends: equal runs, equal names."""
-    power = np.full(len(letters) + 1, _FACTOR)
-    inverse = np.full(len(letters) + 1, _INVERSE)
-    power[0] = inverse[0] = 1
-    power, inverse = np.cumprod(power, dtype=np.uint64), np.cumprod(inverse, dtype=np.uint64)
+    power, inverse = _powers_upto(len(letters))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(letters * power[:-1], dtype=np.uint64)])
     return lambda start, end: mixed((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
 

@@ -43,12 +43,18 @@ class SuffixLevels:
         return names[new], np.minimum.reduceat(docs, new) if len(new) else docs
 
     def first_document(self, names: np.ndarray) -> np.ndarray:
-        """The first document that holds each string, over all levels."""
-        first = np.full(len(names), np.iinfo(np.int64).max)
+        """The first document that holds each string, over all levels.
+
+        The strings are sorted first, so that each level is scanned in order.
+        """
+        order = np.argsort(names, kind="stable")
+        wanted, found = names[order], np.full(len(names), np.iinfo(np.int64).max)
         for known, docs in self.levels:
-            at = np.searchsorted(known, names).clip(max=max(0, len(known) - 1))
             if len(known):
-                first = np.where(known[at] == names, np.minimum(first, docs[at]), first)
+                at = np.searchsorted(known, wanted).clip(max=len(known) - 1)
+                found = np.where(known[at] == wanted, np.minimum(found, docs[at]), found)
+        first = np.empty_like(found)
+        first[order] = found
         return first
 
 
