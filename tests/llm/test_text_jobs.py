@@ -6,10 +6,12 @@ import re
 from collections import Counter
 from itertools import pairwise
 
+import numpy as np
 import pytest
 import tiktoken
 
 from tidemark.llm import (
+    anchors,
     bpe,
     decontamination,
     language,
@@ -80,6 +82,16 @@ def test_word_window_dedup_equals_plain_scan(docs):
         assert bytes(found[doc_id]["kept"]).decode() == " ".join(w for w, g in zip(words, gone, strict=True) if not g)
 
 
+def test_word_names_do_not_depend_on_the_piece():
+    data = np.frombuffer(f" {prose(50)}\n\n{prose(50)} ä".encode(), np.uint8)
+    whole = anchors.word_letters(data, *anchors.word_bounds(data))
+    assert len(whole) == 101
+    for piece in (1, 7, 101):
+        assert (anchors.word_letters(data, *anchors.word_bounds(data), piece) == whole).all()
+    nothing = np.zeros(0, np.uint8)
+    assert len(anchors.word_letters(nothing, *anchors.word_bounds(nothing))) == 0
+
+
 def test_near_duplicates_equal_all_pairs(docs):
     found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates.similar_documents(docs).collect()}
     sets = {}

@@ -68,8 +68,14 @@ def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def word_letters(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return names_of(byte_letters(data))(starts, ends)
+def word_letters(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, piece: int = 1 << 16) -> np.ndarray:
+    """Names of the words, ``piece`` at a time: naming takes several times the memory of the bytes it covers."""
+    names = np.empty(len(starts), np.uint64)
+    for low in range(0, len(starts), piece):
+        left, right = starts[low : low + piece], ends[low : low + piece]
+        name = names_of(byte_letters(data[left[0] : right[-1]]))
+        names[low : low + piece] = name(left - left[0], right - left[0])
+    return names
 
 
 def segments(letters: np.ndarray, ends: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
