@@ -29,10 +29,10 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 BROADCAST_IDS = 2_000_000
 
 
-def restricted(docs: DataFrame, ids: DataFrame, keep: bool = True) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in the stored table ``ids``; with ``keep`` false, the others."""
+def restricted(docs: DataFrame, ids: DataFrame, keep: bool = True, key: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` whose ``key`` is in the stored table ``ids``; with ``keep`` false, the others."""
     small = ids.count() <= BROADCAST_IDS
-    return docs.join(F.broadcast(ids) if small else ids, "doc_id", "left_semi" if keep else "left_anti")
+    return docs.join(F.broadcast(ids) if small else ids, key, "left_semi" if keep else "left_anti")
 
 
 def fold(doc_id: Column, parts: int) -> Column:

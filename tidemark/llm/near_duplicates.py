@@ -10,19 +10,21 @@ parts of common shingles last. A bit sketch of the same kind then drops pairs
 whose Hamming distance, which is no more than the symmetric difference, is
 already too large; the rest are verified on their whole sets.
 
-Documents with equal sets are one class and join once. Within a group that
-shares a part, all are first compared with one pivot, then with four more, then
-sixteen; pairs already connected are never compared again, so large groups of
-copies cost one comparison each.
+Documents with equal sets are one class and join once, and parts shared by the
+same documents count once. Within a group that shares a part, each document is
+first verified against one other that the sketches let pass, then against a few
+more, then against all; pairs already connected are never verified, so large
+groups of copies cost about one comparison each.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.anchors import mixed, names_of, word_bounds, word_letters
@@ -33,6 +35,8 @@ WORDS = 5
 SHARE = 75
 #: Slots of the table of shingle frequencies, in chunks that are added up apart.
 SLOTS, CHUNKS = 1 << 20, 64
+#: Documents of one group that a task compares with each other, or with as many others.
+BLOCK = 8192
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32  # A-Z
 
@@ -78,32 +82,47 @@ def bit_sketch(shingles: np.ndarray) -> bytes:
     return np.packbits((flips & 1).astype(bool), bitorder="little").tobytes()
 
 
-def hamming(x: bytes, y: bytes) -> int:
-    """Differing bits of two sketches; the longer one is folded to the other's length."""
-    short, long = sorted((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)), key=len)
-    folded = np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0)
-    return int(np.bitwise_count(short ^ folded).sum())
+def close_pairs(sizes: np.ndarray, sketches: list[bytes], halves: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row with the later ones whose sketches allow enough similarity; rows are in order of set size.
+
+    Only rows of different ``halves`` are compared, or all if there is one half.
+    The longer of two sketches is folded to the other's length.
+    """
+    lengths, across = np.array([len(s) // 8 for s in sketches]), halves.min() != halves.max()
+    ends = np.searchsorted(sizes * SHARE, sizes * 100, side="right")
+    for length in np.unique(lengths):
+        first = int(np.searchsorted(lengths, length))
+        folded = np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, length), axis=0) for s in sketches[first:]])
+        for row in range(first, first + int(np.count_nonzero(lengths == length))):
+            end = ends[row]
+            if end > row + 1:
+                apart = np.bitwise_count(folded[row + 1 - first : end - first] ^ folded[row - first]).sum(axis=1, dtype=np.int64)
+                close = apart * (100 + SHARE) <= (sizes[row + 1 : end] + sizes[row]) * (100 - SHARE)
+                if across:
+                    close &= halves[row + 1 : end] != halves[row]
+                yield row, row + 1 + np.flatnonzero(close)
 
 
 def _profile(docs: DataFrame) -> DataFrame:
-    """A row for each document (``doc_id``, ``n``, ``key`` of its set), and chunks of shingle counts."""
+    """A row for each document (``doc_id``, ``n``, ``key`` and ``sketch`` of its set), and chunks of shingle counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, counts = ["doc_id", "n", "key", "chunk", "counts"], np.zeros(SLOTS, np.int64)
+        names, counts = ["doc_id", "n", "key", "sketch", "chunk", "counts"], np.zeros(SLOTS, np.int64)
         for batch in _small(batches):
             sets = shingle_sets(batch["text"].to_pylist())
             for s in sets:
                 np.add.at(counts, (s >> np.uint64(40)) % np.uint64(SLOTS), 1)
             keys = [s.sum(dtype=np.uint64).tobytes() + np.bitwise_xor.reduce(mixed(s)).tobytes() if len(s) else None for s in sets]
             empty = pa.nulls(len(sets))
-            columns = [batch["doc_id"], pa.array(map(len, sets), pa.int64()), pa.array(keys, pa.binary())]
+            sketches = [bit_sketch(s) if len(s) else None for s in sets]
+            columns = [batch["doc_id"], pa.array(map(len, sets), pa.int64()), pa.array(keys, pa.binary()), pa.array(sketches, pa.binary())]
             yield pa.RecordBatch.from_arrays([*columns, empty.cast(pa.int32()), empty.cast(pa.binary())], names=names)
         if counts.any():
             none, parts = pa.nulls(CHUNKS), [c.tobytes() for c in np.split(counts, CHUNKS)]
-            columns = [none.cast(pa.int64()), none.cast(pa.int64()), none.cast(pa.binary()), pa.array(range(CHUNKS), pa.int32())]
+            columns = [*map(none.cast, (pa.int64(), pa.int64(), pa.binary(), pa.binary())), pa.array(range(CHUNKS), pa.int32())]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(parts, pa.binary())], names=names)
 
-    schema = "doc_id long, n long, key binary, chunk int, counts binary"
+    schema = "doc_id long, n long, key binary, sketch binary, chunk int, counts binary"
     return stored(docs.select("doc_id", "text").mapInArrow(run, schema), "shingle-profile")
 
 
@@ -143,33 +162,72 @@ def _groups(docs: DataFrame, levels: np.ndarray) -> DataFrame:
             ids = np.repeat(batch["doc_id"].to_numpy(), [len(k) for k in keys])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(ids)], names=["part", "doc_id"])
 
-    parts = docs.select("doc_id", "text").mapInArrow(run, "part long, doc_id long")
-    grouped = parts.withColumn("size", F.count("*").over(Window.partitionBy("part"))).where(F.col("size") > 1)
-    return stored(grouped, "sketch-groups")
-
+    parts = stored(docs.select("doc_id", "text").mapInArrow(run, "part long, doc_id long"), "sketch-parts")
+    members = F.struct(F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("x"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("y"))
+    sets = parts.groupBy("part").agg(members.alias("members")).where("members.size > 1")
+    first = stored(sets.groupBy("members").agg(F.min("part").alias("part")).select("part", "members.size"), "shared-parts")
+    return stored(restricted(parts, first.select("part"), key="part").join(first, "part"), "sketch-groups")
 
-def _sketches(docs: DataFrame) -> DataFrame:
-    """``doc_id``, set size ``n`` and bit ``sketch`` of each document."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _small(batches):
-            sets = shingle_sets(batch["text"].to_pylist())
-            columns = [pa.array(map(len, sets), pa.int64()), pa.array(map(bit_sketch, sets), pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names=["doc_id", "n", "sketch"])
 
-    return stored(docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, sketch binary"), "bit-sketches")
+def _candidates(groups: DataFrame, sketches: DataFrame, low: int, high: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of a group that are not connected yet and whose sketches are close.
 
+    Of the earlier documents that are close to one, those from the ``low``-th to
+    before the ``high``-th count. A group of more than BLOCK documents is dealt to
+    blocks, and each two blocks meet in a task of their own.
+    """
 
-def verified(pairs: DataFrame, docs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Those ``pairs`` (columns ``a``, ``b``) whose whole shingle sets are similar enough."""
+    def compare(cell: dict[str, np.ndarray], sketch: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        ids, label, seen = cell["doc_id"], cell["label"], np.zeros(len(sketch), np.int64)
+        left, right = [ids[:0]], [ids[:0]]
+        for row, close in close_pairs(cell["n"], sketch, cell["block"]):
+            wanted = close[(seen[close] >= low) & (seen[close] < high) & (label[close] != label[row])]
+            seen[close] += 1
+            left.append(np.full(len(wanted), ids[row]))
+            right.append(ids[wanted])
+        return np.concatenate(left), np.concatenate(right)
 
-    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = np.add(batch["n_a"].to_numpy(), batch["n_b"].to_numpy())
-            sketched = zip(batch["sketch_a"].to_pylist(), batch["sketch_b"].to_pylist(), strict=True)
-            apart = np.fromiter((hamming(x, y) for x, y in sketched), np.int64, len(sizes))
-            close = apart * (100 + SHARE) <= sizes * (100 - SHARE)
-            yield batch.select(["a", "b"]).filter(pa.array(close))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cells in _whole_cells(batches):
+            columns = {c: cells[c].to_numpy() for c in ("part", "one", "other", "block", "n", "doc_id", "label")}
+            sketch = cells["sketch"].to_pylist()
+            new = np.any([np.diff(columns[c], prepend=columns[c][:1]) != 0 for c in ("part", "one", "other")], axis=0)
+            edges = [0, *np.flatnonzero(new), len(sketch)]
+            found = [compare({c: v[i:j] for c, v in columns.items()}, sketch[i:j]) for i, j in itertools.pairwise(edges) if j > i + 1]
+            if found:
+                a, b = map(np.concatenate, zip(*found, strict=True))
+                pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+
+    blocks = F.ceil(F.col("size") / BLOCK)
+    dealt = groups.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
+    dealt = dealt.withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    dealt = dealt.withColumn("one", F.least("block", "met")).withColumn("other", F.greatest("block", "met"))
+    cells = dealt.join(sketches, "doc_id").select("part", "one", "other", "block", "n", "doc_id", "label", "sketch")
+    cells = cells.repartition("part", "one", "other").sortWithinPartitions("part", "one", "other", "n", "doc_id")
+    return cells.mapInArrow(run, "a long, b long").distinct()
+
+
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroups sorted rows so that no cell (``part``, ``one``, ``other``) is cut."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        last = np.all([(v := batch[c].to_numpy()) == v[-1] for c in ("part", "one", "other")], axis=0)
+        cut = int(np.argmax(last))
+        same = held and all(held[-1][c][-1] == batch[c][-1] for c in ("part", "one", "other"))
+        if not same:
+            held.append(batch.slice(0, cut))
+            yield pa.Table.from_batches(held)
+            held, batch = [], batch.slice(cut)
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those stored ``pairs`` (columns ``a``, ``b``) whose whole shingle sets are similar enough."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _small(batches):
@@ -178,10 +236,6 @@ def verified(pairs: DataFrame, docs: DataFrame, sketches: DataFrame) -> DataFram
             similar = [100 * c >= SHARE * (len(x) + len(y) - c) for c, x, y in zip(common, left, right, strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    a, b = sketches.toDF("a", "n_a", "sketch_a"), sketches.toDF("b", "n_b", "sketch_b")
-    near = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * SHARE
-    sketched = pairs.distinct().join(a, "a").join(b, "b").where(near)
-    pairs = stored(sketched.mapInArrow(screen, "a long, b long"), "candidate-pairs")
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-ids")
     texts = stored(restricted(docs.select("doc_id", "text"), ids), "candidate-texts")
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
@@ -211,28 +265,24 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _linked(docs: DataFrame, groups: DataFrame) -> DataFrame:
+def _linked(docs: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
     """Components of all documents that share a part with a similar one."""
-    sketches, links, pivots, whole = _sketches(docs), None, 1, Window.partitionBy("part")
-    groups = groups.withColumn("label", F.col("doc_id"))
-    while True:
-        order = whole.orderBy(F.xxhash64("doc_id", F.lit(pivots)), "doc_id")
-        ranked = stored(groups.withColumn("nth", F.row_number().over(order)), "ranked-groups")
-        led = ranked.where(F.col("nth") <= pivots).toDF("part", "a", "size_a", "label_a", "nth_a")
-        pairs = led.join(ranked, "part").where("nth > nth_a and label != label_a")
-        pairs = pairs.select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b"))
-        found = verified(pairs, docs, sketches)
+    links = labels = None
+    for low, high in itertools.pairwise((0, 1, 16, 1 << 62)):
+        named = groups.withColumn("label", F.col("doc_id"))
+        if labels is not None:
+            # What is left of a group matters while it has two components.
+            named = groups.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+            several = named.groupBy("part").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
+            several = stored(several.select("part"), "open-parts")
+            named = restricted(named, several, key="part")
+        pairs = stored(_candidates(named, sketches, low, high), "candidate-pairs")
+        if labels is not None and pairs.isEmpty():
+            continue
+        found = verified(pairs, docs)
         links = stored(found if links is None else links.union(found), "links")
         labels = components(links)
-        # The pivots are done; what is left of a group matters while it has two components.
-        rest = ranked.where((F.col("nth") > pivots) & (F.col("size") > pivots + 1)).select("part", "doc_id")
-        rest = rest.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
-        spread = F.min("label").over(whole) != F.max("label").over(whole)
-        groups = rest.select("part", "doc_id", F.count("*").over(whole).alias("size"), "label", spread.alias("open"))
-        groups = stored(groups.where("open").drop("open"), "sketch-groups")
-        if groups.isEmpty():
-            return labels
-        pivots *= 4
+    return labels
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -246,10 +296,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     ``component_id``, the smallest id reachable by links.
     """
     profile = _profile(docs)
-    rows = profile.where(F.col("doc_id").isNotNull()).select("doc_id", "n", "key")
-    classes = stored(rows.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id")), "shingle-classes")
+    rows = profile.where(F.col("doc_id").isNotNull()).select("doc_id", "n", "key", "sketch")
+    classes = stored(rows.where("n > 0").groupBy("key").agg(F.min_by(F.struct("doc_id", "n", "sketch"), "doc_id").alias("first")).select("key", "first.*"), "shingle-classes")
     single = stored(restricted(docs.select("doc_id", "text"), classes.select("doc_id")), "class-texts")
-    labels = _linked(single, _groups(single, _levels(profile)))
+    labels = _linked(single, _groups(single, _levels(profile)), classes.select("doc_id", "n", "sketch"))
     named = classes.join(labels, "doc_id", "left").select("key", F.coalesce("label", "doc_id").alias("component_id"))
     return rows.join(named, "key", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
