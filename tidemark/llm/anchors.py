@@ -26,7 +26,7 @@ _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTES = np.random.default_rng(2024).integers(0, 1 << 64, 256, np.uint64)  # a fixed random name for each byte
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 #: Text bytes handled at once, and text bytes meant for one shard.
-BATCH, SHARD = 4 << 20, 8 << 20
+BATCH, SHARD = 4 << 20, 4 << 20
 
 Names = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -115,18 +115,22 @@ class Segments:
     """A shard's share of one batch: places of its segments, and texts of the unsettled ones.
 
     ``doc``, ``start`` and ``count`` say where a segment's windows start; the
-    first ``len(size)`` segments have a text of ``size`` bytes.
+    first ``len(size)`` segments have a text of ``size`` bytes and a ``tag``, 24
+    bits of their anchor's name.
     """
 
+    KINDS = (np.int64, np.int64, np.int16, np.int32, np.int32, np.uint8)
+
     doc: np.ndarray
     start: np.ndarray
     count: np.ndarray
     size: np.ndarray
+    tag: np.ndarray
     text: np.ndarray
 
     def packed(self) -> bytes:
         """Compressed columns, each after its length."""
-        columns = [self.doc.astype(np.int64), self.start.astype(np.int64), self.count.astype(np.int16), self.size.astype(np.int32), self.text]
+        columns = [c.astype(kind) for c, kind in zip(vars(self).values(), self.KINDS, strict=True)]
         parts = []
         for column in columns:
             # Bytes of equal weight side by side compress better.
@@ -138,7 +142,7 @@ class Segments:
     @classmethod
     def unpacked(cls, data: bytes) -> Segments:
         columns, at = [], 0
-        for kind in (np.int64, np.int64, np.int16, np.int32, np.uint8):
+        for kind in cls.KINDS:
             size, squeezed = np.frombuffer(data, np.int64, 2, at)
             raw = pa.decompress(data[at + 16 : at + 16 + squeezed], int(size), codec="zstd", asbytes=True) if size else b""
             width = np.dtype(kind).itemsize
@@ -146,6 +150,20 @@ class Segments:
             at += 16 + int(squeezed)
         return cls(*columns)
 
+    def kept(self, which: np.ndarray) -> Segments:
+        """Only those of the segments with a text that are set in ``which``; the settled ones stay."""
+        ends = np.cumsum(self.size.astype(np.int64))[which]
+        every = np.concatenate([which, np.ones(len(self.doc) - len(which), bool)])
+        text = joined(self.text, ends - self.size[which], ends)
+        return Segments(self.doc[every], self.start[every], self.count[every], self.size[which], self.tag[which], text)
+
+
+def candidates(rows: pa.ChunkedArray) -> list[Segments]:
+    """A shard's packed segments without texts whose anchor stands nowhere else: no window of theirs repeats."""
+    parts = [Segments.unpacked(row.as_py()) for row in rows]
+    tags, times = np.unique(np.concatenate([p.tag for p in parts]), return_counts=True)
+    return [p.kept(np.isin(p.tag, tags[times > 1])) for p in parts]
+
 
 def deal(docs: DataFrame, window: int, gram: int, words: bool, same_document: bool) -> DataFrame:
     """Segments of all texts as rows of ``shard`` and ``segments`` (see ``Segments``).
@@ -229,7 +247,7 @@ def _dealt(pieces: list[tuple[int, int, bytes]], window: int, gram: int, words:
         own = order[low:high]
         sent = own[~settled[own]]
         left, right = (starts[first[sent]], ends[last[sent] + window - 1]) if words else (first[sent], last[sent] + window)
-        yield int(shard[own[0]]), Segments(doc[own], start[own], (last - first + 1)[own], right - left, joined(data, left, right))
+        yield int(shard[own[0]]), Segments(doc[own], start[own], (last - first + 1)[own], right - left, anchor[sent] >> np.uint64(40), joined(data, left, right))
 
 
 def spans_by_document(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:

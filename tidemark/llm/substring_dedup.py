@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.anchors import (
     Segments,
+    candidates,
     covered,
     deal,
     joined,
     names_of,
     runs,
-    segments,
     spans_by_document,
     with_spans,
     word_bounds,
@@ -101,7 +101,7 @@ class FMIndex:
         return alive, low, high
 
 
-def _scan(parts: list[Segments], length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _scan(parts: list[Segments], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document, start and end of repeated word runs in one shard."""
     with_text = [slice(0, len(p.size)) for p in parts]
     doc, start, count = (
@@ -109,6 +109,8 @@ def _scan(parts: list[Segments], length: int, gram: int) -> tuple[np.ndarray, np
     )
     size = np.concatenate([p.size for p in parts]).astype(np.int64)
     data = np.concatenate([p.text for p in parts])
+    if not len(size):
+        return (size,) * 3
     offset = np.cumsum(size) - size
     # The earliest occurrence of a sequence comes first in the indexed text.
     order = np.lexsort((start, doc))
@@ -116,16 +118,6 @@ def _scan(parts: list[Segments], length: int, gram: int) -> tuple[np.ndarray, np
     data = np.insert(joined(data, offset, offset + size), np.cumsum(size), 32)
     left, right = word_bounds(data)
     letters, words = word_letters(data, left, right), count + length - 1
-    # Only a segment whose anchor comes again can hold a repeated window.
-    stops = np.repeat(np.cumsum(words), words)
-    anchor = segments(letters, stops, length, gram)[2]
-    _, same, times = np.unique(anchor, return_inverse=True, return_counts=True)
-    again = times[same] > 1
-    begin = (np.cumsum(words) - words)[again]
-    doc, start, count, words = doc[again], start[again], count[again], words[again]
-    if not len(doc):
-        return doc, start, start
-    letters = joined(letters, begin, begin + words)
     symbols = np.insert(np.unique(letters, return_inverse=True)[1] + 1, np.cumsum(words), 0)
     segment = np.repeat(np.arange(len(count)), count)
     within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
@@ -148,8 +140,8 @@ def repeated_spans(docs: DataFrame, length: int = 20, gram: int = 5) -> DataFram
     """Packed spans of words that lie in a window of ``length`` words which already started earlier."""
 
     def scan(shard: pa.Table) -> pa.Table:
-        parts = [Segments.unpacked(row.as_py()) for row in shard["segments"]]
-        found = [_scan(parts, length, gram)]
+        parts = candidates(shard["segments"])
+        found = [_scan(parts, length)]
         for part in parts:
             settled = slice(len(part.size), None)
             found.append((part.doc[settled], part.start[settled], part.start[settled] + part.count[settled] + length - 1))

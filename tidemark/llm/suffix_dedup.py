@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.anchors import Segments, byte_letters, covered, deal, names_of, runs, spans_by_document, with_spans
+from tidemark.llm.anchors import Segments, byte_letters, candidates, covered, deal, names_of, runs, spans_by_document, with_spans
 from tidemark.llm.common import read
 
 
@@ -37,7 +37,7 @@ class SuffixLevels:
     @staticmethod
     def _sorted(names: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each string once, with its first document."""
-        order = np.argsort(names, kind="stable")
+        order = np.argsort(names)
         names, docs = names[order], docs[order]
         new = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]])) if len(names) else np.zeros(0, int)
         return names[new], np.minimum.reduceat(docs, new) if len(new) else docs
@@ -47,7 +47,7 @@ class SuffixLevels:
 
         The strings are sorted first, so that each level is scanned in order.
         """
-        order = np.argsort(names, kind="stable")
+        order = np.argsort(names)
         wanted, found = names[order], np.full(len(names), np.iinfo(np.int64).max)
         for known, docs in self.levels:
             if len(known):
@@ -58,28 +58,28 @@ class SuffixLevels:
         return first
 
 
-def _suffixes(part: Segments, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Names, segment numbers and places in the document of all strings of ``length`` bytes."""
+def _suffixes(part: Segments) -> tuple[np.ndarray, np.ndarray]:
+    """Segment number and place in the segment of each suffix that starts a string."""
     count = part.count[: len(part.size)].astype(np.int64)
     segment = np.repeat(np.arange(len(count)), count)
-    within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    at = np.repeat(np.cumsum(part.size.astype(np.int64)) - part.size, count) + within
-    return names_of(byte_letters(part.text))(at, at + length), segment, part.start[segment] + within
+    return segment, np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
 
 
 def repeated_spans(docs: DataFrame, length: int = 50, gram: int = 16) -> DataFrame:
     """Packed spans of bytes that lie in a string of ``length`` which also starts in an earlier document."""
 
     def scan(shard: pa.Table) -> pa.Table:
-        parts, levels = [Segments.unpacked(row.as_py()) for row in shard["segments"]], SuffixLevels()
+        parts, levels, named = candidates(shard["segments"]), SuffixLevels(), []
         for part in parts:
-            names, segment, _ = _suffixes(part, length)
-            levels.add(names, part.doc[segment])
+            segment, within = _suffixes(part)
+            at = (np.cumsum(part.size.astype(np.int64)) - part.size)[segment] + within
+            named.append(names_of(byte_letters(part.text))(at, at + length))
+            levels.add(named[-1], part.doc[segment])
         doc, start, end = [], [], []
-        for part in parts:
-            names, segment, place = _suffixes(part, length)
+        for part, names in zip(parts, named, strict=True):
+            segment, within = _suffixes(part)
             low, high = runs(levels.first_document(names) < part.doc[segment], segment)
-            settled = slice(len(part.size), None)
+            place, settled = part.start[segment] + within, slice(len(part.size), None)
             doc += [part.doc[segment[low]], part.doc[settled]]
             start += [place[low], part.start[settled]]
             end += [place[high] + length, part.start[settled] + part.count[settled] + length - 1]
