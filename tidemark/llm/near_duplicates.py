@@ -50,7 +50,8 @@ def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
     name, sets = names_of(word_letters(joint, starts, ends)), []
     for low, high in zip(edges[:-1], edges[1:], strict=True):
         first = np.arange(low, max(low + 1, high - WORDS + 1)) if high > low else np.zeros(0, np.int64)
-        sets.append(np.unique(name(first, np.minimum(first + WORDS, high))))
+        shingles = np.sort(name(first, np.minimum(first + WORDS, high)))
+        sets.append(shingles[np.diff(shingles, prepend=~shingles[:1]) != 0])
     return sets
 
 
