@@ -11,10 +11,10 @@ whose Hamming distance, which is no more than the symmetric difference, is
 already too large; the rest are verified on their whole sets.
 
 Documents with equal sets are one class and join once, and parts shared by the
-same documents count once. Within a group that shares a part, each document is
-first verified against one other that the sketches let pass, then against a few
-more, then against all; pairs already connected are never verified, so large
-groups of copies cost about one comparison each.
+same documents count once. Within the groups of a few of its parts, each document
+is first verified against one other that the sketches let pass, then within all
+its groups against one, then against all; pairs already connected are never
+verified, so large groups of copies cost a few comparisons each.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.anchors import mixed, names_of, word_bounds, word_letters
@@ -37,6 +37,8 @@ SHARE = 75
 SLOTS, CHUNKS = 1 << 20, 64
 #: Documents of one group that a task compares with each other, or with as many others.
 BLOCK = 8192
+#: Parts of each document that are looked at before all others.
+FIRST_PARTS = 4
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32  # A-Z
 
@@ -269,9 +271,12 @@ def components(links: DataFrame) -> DataFrame:
 def _linked(docs: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
     """Components of all documents that share a part with a similar one."""
     links = labels = None
-    for low, high in itertools.pairwise((0, 1, 16, 1 << 62)):
-        named = groups.withColumn("label", F.col("doc_id"))
-        if labels is not None:
+    for low, high in ((0, 1), (0, 1), (1, 1 << 62)):
+        if labels is None:
+            # A few parts of each document, the same ones in copies, connect most of a large group.
+            nth = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("part"), "part"))
+            named = groups.withColumn("nth", nth).where(F.col("nth") <= FIRST_PARTS).withColumn("label", F.col("doc_id"))
+        else:
             # What is left of a group matters while it has two components.
             named = groups.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
             several = named.groupBy("part").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
