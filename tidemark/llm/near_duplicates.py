@@ -13,7 +13,7 @@ already too large; the rest are verified on their whole sets.
 Documents with equal sets are one class and join once, and parts shared by the
 same documents count once. Within the groups of a few of its parts, each document
 is first verified against one other that the sketches let pass, then within all
-its groups against one, then against all; pairs already connected are never
+its groups against some, then against all; pairs already connected are never
 verified, so large groups of copies cost a few comparisons each.
 """
 
@@ -271,7 +271,7 @@ def components(links: DataFrame) -> DataFrame:
 def _linked(docs: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
     """Components of all documents that share a part with a similar one."""
     links = labels = None
-    for low, high in ((0, 1), (0, 1), (1, 1 << 62)):
+    for low, high in ((0, 1), (0, 16), (16, 1 << 62)):
         if labels is None:
             # A few parts of each document, the same ones in copies, connect most of a large group.
             nth = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("part"), "part"))
