@@ -130,6 +130,28 @@ def test_shards_are_near_equal_whole_and_gapless(docs):
         assert sorted(r["slot"] for r in rows if r["shard"] == shard) == list(range(sum(r["shard"] == shard for r in rows)))
 
 
+def test_one_large_group_leaves_the_other_shards_near_equal(spark):
+    ship_code(spark)
+    texts = [prose(30) for _ in range(800)]
+    copies = [texts[0]] * 400
+    rows = spark.createDataFrame(list(enumerate(copies + texts[1:])), "doc_id long, text string")
+    sizes, copied = Counter(), set()
+    for r in sharding.shard_by_bytes(rows, shards=16).collect():
+        sizes[r["shard"]] += r["size"]
+        if r["doc_id"] < len(copies):
+            copied.add(r["shard"])
+    assert len(copied) == 1 and sorted(sizes) == list(range(16))
+    others = [size for shard, size in sizes.items() if shard not in copied]
+    assert max(others) - min(others) <= 3 * max(len(t) + 1 for t in texts)
+
+
+def test_cuts_leave_no_shard_empty():
+    for _ in range(50):
+        sizes = [PICK.randint(5, 9) for _ in range(PICK.randint(6, 20))]
+        cuts = [0, *sharding.cut_points(sizes, 6), len(sizes)]
+        assert len(cuts) == 7 and all(a < b for a, b in pairwise(cuts))
+
+
 def test_cut_points_minimise_the_largest_shard():
     for _ in range(50):
         sizes = [PICK.randint(1, 30) for _ in range(PICK.randint(1, 9))]

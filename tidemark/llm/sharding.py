@@ -1,18 +1,19 @@
-"""Cut a corpus into contiguous shards of nearly equal bytes.
+"""Cut a corpus into shards of nearly equal bytes.
 
 Documents with the same text form an atomic group and stay in one shard. The
 groups are laid out in the order of a text hash and gathered into at most
-``units`` ordered units. The smallest shard capacity that lets the units fit
-into the wanted number of shards is found by binary search; each candidate is
-checked by filling shards greedily, and the cuts of the smallest feasible one
-are used.
+``units`` ordered units. A unit larger than a fair share gets a shard to itself;
+the others are cut into contiguous shards. The smallest shard capacity that lets
+them fit into the shards left is found by binary search; each candidate is checked
+by filling shards greedily. Within that capacity every cut is placed where the
+shard comes closest to an equal share of what is left.
 
 Only ``units`` sums reach the Spark driver, whatever the corpus holds.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,29 +28,56 @@ LANES = 1 << 12
 def cut_points(sizes: list[int], shards: int) -> list[int]:
     """The first unit of each shard after the first, minimising the largest shard.
 
+    No shard stays empty unless there are fewer units than shards.
+
     >>> cut_points([3, 1, 1, 1, 3], 3)
     [1, 4]
+    >>> cut_points([2, 2, 2, 2, 2], 4)
+    [1, 2, 3]
     """
-    ends = list(accumulate(sizes))
+    if not sizes:
+        return []
+    ends = [0, *accumulate(sizes)]
+    shards = min(shards, len(sizes))
 
-    def cuts(capacity: int) -> list[int]:
-        found, filled = [], 0
-        while filled < ends[-1]:
-            at = bisect_right(ends, filled + capacity)
-            found.append(at)
-            filled = ends[at - 1]
-        return found[:-1]
+    def starts(capacity: int) -> list[int]:
+        """Where shards begin that are filled greedily from the last unit back."""
+        found = [len(sizes)]
+        while found[-1]:
+            found.append(bisect_left(ends, ends[found[-1]] - capacity))
+        return found
 
-    if not ends or not ends[-1]:
-        return []
     low, high = max(max(sizes), -(-ends[-1] // shards)), ends[-1]
     while low < high:
         middle = (low + high) // 2
-        if len(cuts(middle)) < shards:
+        if len(starts(middle)) <= shards + 1:
             high = middle
         else:
             low = middle + 1
-    return cuts(low)
+    latest, cuts, at = starts(low), [], 0
+    for left in range(shards - 1, 0, -1):
+        # The units from the cut on must fit into the shards left, and give each of them one.
+        first = max(at + 1, latest[left] if left < len(latest) else 0)
+        last = min(bisect_right(ends, ends[at] + low) - 1, len(sizes) - left)
+        share = ends[at] + (ends[-1] - ends[at]) / (left + 1)
+        at = min(range(first, last + 1), key=lambda i: abs(ends[i] - share))
+        cuts.append(at)
+    return cuts
+
+
+def large_units(sizes: list[int], shards: int) -> list[int]:
+    """The units that exceed an equal share of what the larger ones leave, largest first.
+
+    >>> large_units([1, 8, 1, 3, 1], 4)
+    [1, 3]
+    """
+    found, rest = [], sum(sizes)
+    for i in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
+        if sizes[i] * (shards - len(found)) <= rest:
+            break
+        found.append(i)
+        rest -= sizes[i]
+    return found
 
 
 def shard_by_bytes(docs: DataFrame, shards: int = 16, units: int = UNITS) -> DataFrame:
@@ -59,7 +87,8 @@ def shard_by_bytes(docs: DataFrame, shards: int = 16, units: int = UNITS) -> Dat
     ``text_crc32``, ``shard`` (from 0) and ``slot`` (gapless from 0 in each
     shard). A null text counts as an empty one. Repeated rows each get a slot.
     An empty table gives an empty result; other columns are ignored. A group
-    larger than the mean shard gets a shard to itself and its unit's rest.
+    larger than an equal share gets a shard to itself and its unit's rest; such
+    shards come first, and the other documents fill the remaining ones evenly.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     slim = stored(
@@ -72,8 +101,13 @@ def shard_by_bytes(docs: DataFrame, shards: int = 16, units: int = UNITS) -> Dat
         "shard-sizes",
     )
     sums = slim.groupBy("unit").agg(F.sum("size").alias("size")).orderBy("unit").collect()
-    cuts = [sums[i]["unit"] for i in cut_points([r["size"] for r in sums], shards)]
-    shard = sum((F.when(F.col("unit") >= c, 1).otherwise(0) for c in cuts), F.lit(0)).cast("int")
+    large = [sums[i]["unit"] for i in large_units([r["size"] for r in sums], shards)]
+    others = [r for r in sums if r["unit"] not in large]
+    cuts = [others[i]["unit"] for i in cut_points([r["size"] for r in others], shards - len(large))]
+    shard = sum((F.when(F.col("unit") >= c, 1).otherwise(0) for c in cuts), F.lit(len(large)))
+    for nth, unit in enumerate(large):
+        shard = F.when(F.col("unit") == unit, nth).otherwise(shard)
+    shard = shard.cast("int")
 
     # Slots: rows of a shard are numbered lane by lane, so no task sorts a whole shard.
     placed = slim.withColumn("shard", shard).withColumn(
