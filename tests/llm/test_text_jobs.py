@@ -217,6 +217,14 @@ def test_toxicity_generalises_and_locates_the_sentence():
     score, start, end = model.score("all fine here. you grumbo now. fine again")
     assert score >= 0.5 and "all fine here. you grumbo now. fine again"[start:end].strip() == "you grumbo now"
     assert model.score(None)[0] == model.score("")[0] == 0
+    clean = ". ".join([prose(8) for _ in range(50)] * 1000)
+    assert model.score(clean)[0] < 0.5 <= model.score(f"{clean}. you grumbo now. {clean}")[0]
+
+
+def test_faint_signs_far_apart_do_not_make_a_long_text_toxic():
+    model = toxicity.SentenceModel({"odd": 3.0, "grumbo": 12.0}, -8.0)
+    clean = ("an odd thing. " + "all fine here. " * 19) * 1000
+    assert model.score(clean)[0] < 0.5 <= model.score(clean + "you grumbo now")[0]
 
 
 def test_language_of_held_out_and_switched_texts():

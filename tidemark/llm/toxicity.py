@@ -5,6 +5,10 @@ Each sentence gets a probability from its words; the document's is their
 noisy-or, the chance that at least one sentence is toxic. The word weights are
 learned from document labels through that formula, so the sentences that a
 toxic label speaks of are found along the way.
+
+Length alone is no sign of toxicity. Sentences without weighted words add nothing
+to the chance that any text has, and a text longer than the labelled ones is as
+toxic as its worst stretch of their length, so faint signs far apart do not add up.
 """
 
 from __future__ import annotations
@@ -29,10 +33,14 @@ WORD = re.compile(r"[^\W\d_]+")
 
 @dataclass
 class SentenceModel:
-    """Word weights and the bias of a sentence's log-odds."""
+    """Word weights and the bias of a sentence's log-odds.
+
+    ``reach`` is the number of neighbouring sentences whose chances add up.
+    """
 
     weights: dict[str, float]
     bias: float
+    reach: int = 160
 
     def score(self, text: str | None) -> tuple[float, int, int]:
         """The document's probability, and the span of its likeliest toxic sentence.
@@ -40,14 +48,17 @@ class SentenceModel:
         The span is empty where no sentence has a weighted word.
         """
         low = (text or "").lower()
+        base = np.logaddexp(0, self.bias)
         if self.weights.keys().isdisjoint(WORD.findall(low)):
-            return 1 - float(np.exp(-len(SENTENCE.findall(low)) * np.logaddexp(0, self.bias))), 0, 0
+            return 1 - float(np.exp(-base)) if SENTENCE.search(low) else 0.0, 0, 0
         weight, odds, spans = self.weights.get, [], []
         for match in SENTENCE.finditer(low):
             odds.append(self.bias + sum(weight(word, 0.0) for word in set(WORD.findall(match[0]))))
             spans.append(match.span())
         best = int(np.argmax(odds))
-        return 1 - float(np.exp(-np.logaddexp(0, odds).sum())), *spans[best]
+        sums = np.append(0.0, np.cumsum(np.maximum(np.logaddexp(0, odds) - base, 0)))
+        reach = min(self.reach, len(odds))
+        return 1 - float(np.exp(-base - (sums[reach:] - sums[:-reach]).max())), *spans[best]
 
 
 def fit(texts: list[str | None], labels: list[int], steps: int = 150, least: int = 3, common: float = 0.05) -> SentenceModel:
@@ -56,7 +67,8 @@ def fit(texts: list[str | None], labels: list[int], steps: int = 150, least: int
     Words in fewer than ``least`` documents, or in more than the share
     ``common`` of the clean ones, get no weight. The loss is the
     noisy-or's negative log-likelihood; weights that the labels do not support
-    are shrunk to exactly zero.
+    are shrunk to exactly zero. The model's reach is the length of all but the
+    longest hundredth of the texts.
     """
     seen, usual = Counter(), Counter()
     for text, label in zip(texts, labels, strict=True):
@@ -92,7 +104,8 @@ def fit(texts: list[str | None], labels: list[int], steps: int = 150, least: int
         weights -= move[:-1]
         weights = np.sign(weights) * np.maximum(np.abs(weights) - 0.25 * scale[:-1], 0)
         bias -= move[-1]
-    return SentenceModel({w: float(weights[i]) for w, i in places.items() if weights[i]}, float(bias))
+    reach = max(1, int(np.quantile(np.bincount(owner, minlength=documents), 0.99)))
+    return SentenceModel({w: float(weights[i]) for w, i in places.items() if weights[i]}, float(bias), reach)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, most: int, longest: int) -> DataFrame:
