@@ -82,6 +82,17 @@ def test_word_window_dedup_equals_plain_scan(docs):
         assert bytes(found[doc_id]["kept"]).decode() == " ".join(w for w, g in zip(words, gone, strict=True) if not g)
 
 
+def test_repeated_rows_and_missing_ids_lose_no_text(spark):
+    ship_code(spark)
+    texts = [prose(60) for _ in range(3)]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[1]), (None, texts[2]), (None, texts[0])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    whole = Counter([(1, texts[0]), *rows[2:]])
+    for job in (suffix_dedup.remove_repeats, substring_dedup.remove_repeats):
+        assert Counter((r["doc_id"], bytes(r["kept"]).decode()) for r in job(docs).collect()) == whole
+    assert Counter(map(tuple, near_duplicates.keep_one(docs).collect())) == whole
+
+
 def test_word_names_do_not_depend_on_the_piece():
     data = np.frombuffer(f" {prose(50)}\n\n{prose(50)} ä".encode(), np.uint8)
     whole = anchors.word_letters(data, *anchors.word_bounds(data))

@@ -170,8 +170,9 @@ def deal(docs: DataFrame, window: int, gram: int, words: bool, same_document: bo
 
     ``words`` chooses words as letters, otherwise bytes. With ``same_document``
     a window also repeats one that starts earlier in its own document. Null
-    texts have no windows.
+    texts have no windows, nor have texts without an id, which have no place in the order.
     """
+    docs = docs.where(F.col("doc_id").isNotNull())
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = 1 + size // SHARD
 

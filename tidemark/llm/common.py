@@ -35,6 +35,18 @@ def restricted(docs: DataFrame, ids: DataFrame, keep: bool = True, key: str = "d
     return docs.join(F.broadcast(ids) if small else ids, key, "left_semi" if keep else "left_anti")
 
 
+def without_repeated_rows(docs: DataFrame) -> DataFrame:
+    """One row for each ``doc_id`` and ``text``; rows without an id all stay.
+
+    Only the rows whose id stands more than once are shuffled.
+    """
+    ids = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.count("*").alias("times"))
+    twice = stored(ids.where("times > 1").select("doc_id"), "repeated-ids")
+    if twice.isEmpty():
+        return docs
+    return restricted(docs, twice, keep=False).unionByName(restricted(docs, twice).dropDuplicates(["doc_id", "text"]))
+
+
 def fold(doc_id: Column, parts: int) -> Column:
     """The fold of a document: crc32 of its id's decimal text, modulo ``parts``."""
     return F.crc32(doc_id.cast("string")) % parts

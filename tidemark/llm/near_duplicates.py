@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.anchors import mixed, names_of, word_bounds, word_letters
-from tidemark.llm.common import read, restricted, stored
+from tidemark.llm.common import read, restricted, stored, without_repeated_rows
 
 WORDS = 5
 #: A pair links if SHARE hundredths of its shingles are common; wanted by ``100 * common >= SHARE * all``.
@@ -313,9 +313,14 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
 
 def keep_one(docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id; columns unchanged."""
+    """One document of each group of near duplicates, the one with the smallest id; columns unchanged.
+
+    A row that is there twice stays once. Documents without an id are in no group and all stay.
+    """
+    docs = without_repeated_rows(docs)
     first = similar_documents(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return restricted(docs, stored(first, "first-documents"))
+    kept = restricted(docs, stored(first, "first-documents"))
+    return kept.unionByName(docs.where(F.col("doc_id").isNull()))
 
 
 def group_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,7 +29,7 @@ from tidemark.llm.anchors import (
     word_bounds,
     word_letters,
 )
-from tidemark.llm.common import read
+from tidemark.llm.common import read, without_repeated_rows
 
 
 class BitVector:
@@ -157,7 +157,8 @@ def remove_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
     Earlier means in a document with a smaller ``doc_id`` (long, unique), or
     before in the same one. Words are runs of anything but ASCII white space,
     unchanged. A null text has none; texts of fewer words stay whole. Windows
-    are judged on the input. Returns ``doc_id``, ``n_words``, ``n_removed`` and
+    are judged on the input. A row that is there twice counts and returns once;
+    a text without an id stays whole. Returns ``doc_id``, ``n_words``, ``n_removed`` and
     ``kept``, the remaining words joined by one space.
     """
 
@@ -176,6 +177,7 @@ def remove_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
                 columns = [pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_words", "n_removed", "kept"])
 
+    docs = without_repeated_rows(docs)
     return with_spans(docs, repeated_spans(docs, length)).mapInArrow(
         run, "doc_id long, n_words long, n_removed long, kept binary"
     )

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.anchors import Segments, byte_letters, candidates, covered, deal, names_of, runs, spans_by_document, with_spans
-from tidemark.llm.common import read
+from tidemark.llm.common import read, without_repeated_rows
 
 
 class SuffixLevels:
@@ -94,7 +94,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     ``docs`` has ``doc_id`` (long, unique; the smaller id is the earlier document)
     and ``text``; a null text counts as empty, and texts shorter than ``length``
-    stay whole. Strings are judged on the input. Returns ``doc_id``, ``n_bytes``,
+    stay whole. Strings are judged on the input. A row that is there twice returns
+    once; a text without an id stays whole. Returns ``doc_id``, ``n_bytes``,
     ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept``, the remaining bytes.
     """
 
@@ -111,6 +112,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                 columns = [pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
+    docs = without_repeated_rows(docs)
     return with_spans(docs, repeated_spans(docs, length)).mapInArrow(
         run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
