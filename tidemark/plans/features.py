@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark import session
 from tidemark.operators import bars as B
+from tidemark.operators.refresh import feature_changes
 from tidemark.operators.sentiment import daily_sentiment, merge_sentiment_prices
 from tidemark.schemas import FEATURE_COLUMNS
+from tidemark.sources import feature_table
 from tidemark.sources.prices import latest_bars
 from tidemark.sources.tables import read_partitioned, read_table, write_partitioned
 
+REFRESH_SINCE = dt.datetime(2025, 5, 1, tzinfo=dt.timezone.utc)
+
 
 def _bars(spark: SparkSession, data_dir: str, fields: tuple[str, ...] = ("open", "high", "low", "close", "volume")) -> DataFrame:
     session.prepare(spark)
@@ -48,6 +55,33 @@ def daily_market_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_features(spark, feature_frame(spark, data_dir))
 
 
+def features_before(spark: SparkSession, data_dir: str, moment: dt.datetime) -> DataFrame:
+    """The feature table as it stood at ``moment``: later bars and scores left out."""
+    session.prepare(spark)
+    prices = read_table(spark, data_dir, "prices").where(F.col("fetched_at") < F.lit(moment))
+    scores = read_table(spark, data_dir, "sentiment_scores").where(F.col("scored_at") < F.lit(moment))
+    daily = daily_sentiment(read_table(spark, data_dir, "articles"), scores)
+    return B.add_ml_features(merge_sentiment_prices(latest_bars(prices), daily))
+
+
+def update_features(spark: SparkSession, path: str, data_dir: str, since: dt.datetime) -> DataFrame:
+    """Merge what landed from ``since`` on into the feature table at ``path``; return the changed rows."""
+    schema = feature_frame(spark, data_dir).schema
+    stored = feature_table.current(spark, path, schema)
+    changes = session.checkpointed(feature_changes(
+        stored, read_table(spark, data_dir, "prices"), read_table(spark, data_dir, "articles"),
+        read_table(spark, data_dir, "sentiment_scores"), since))
+    feature_table.merge(changes.drop("change"), path)
+    return changes
+
+
+def refresh_feature_table(spark: SparkSession, data_dir: str, since: dt.datetime = REFRESH_SINCE) -> DataFrame:
+    """Store the feature table as of ``since``, bring it up to date, and report every row that changed."""
+    path = session.new_output_dir(spark, "feature-table")
+    feature_table.create(features_before(spark, data_dir, since), path)
+    return update_features(spark, path, data_dir, since)
+
+
 def merge_sentiment_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars with that day's mean news sentiment (NULL without news)."""
     bars = _bars(spark, data_dir)

@@ -7,6 +7,8 @@ pieces below are common table expressions the constants are built from.
 
 from __future__ import annotations
 
+from tidemark.schemas import FEATURE_COLUMNS
+
 # Clean bars: the latest landing per ticker and day; NaN becomes NULL.
 BARS_CTE = """
 raw_bars AS (
@@ -147,3 +149,22 @@ CALENDAR_FEATURES_SQL = FEATURE_ROWS_CTE + "SELECT ticker, date, days_since_star
 HL_SPREAD_SQL = "WITH " + BARS_CTE + """
 SELECT ticker, date, CASE WHEN close = 0 THEN NULL ELSE (high - low) / close END AS hl_spread FROM bars
 """
+
+# Two builds of the feature table, from what had landed by a moment and from everything,
+# and the rows in which they differ. The inner names stand for the tables cut at that moment.
+_SAME = " AND ".join(
+    f"coalesce(n.{c} IS NOT DISTINCT FROM o.{c}"
+    f" OR abs(n.{c} - o.{c}) <= 1e-9 * greatest(1, abs(n.{c}), abs(o.{c})), false)"
+    for c in FEATURE_COLUMNS if c not in ("ticker", "date")
+)
+REFRESH_FEATURE_TABLE_SQL = f"""
+WITH stored AS (
+  WITH prices AS (SELECT * FROM main.prices WHERE fetched_at < TIMESTAMPTZ '2025-05-01 00:00:00+00'),
+  sentiment_scores AS (SELECT * FROM main.sentiment_scores WHERE scored_at < TIMESTAMPTZ '2025-05-01 00:00:00+00'),
+  {DAILY_MARKET_FEATURES_SQL.removeprefix("WITH ")}
+),
+now AS ({DAILY_MARKET_FEATURES_SQL})
+SELECT n.*, CASE WHEN o.ticker IS NULL THEN 'insert' ELSE 'update' END AS change
+FROM now n LEFT JOIN stored o ON n.ticker = o.ticker AND n.date = o.date
+WHERE o.ticker IS NULL OR NOT ({_SAME})
+"""
