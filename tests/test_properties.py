@@ -107,14 +107,14 @@ def test_model_recovers_a_planted_signal(spark):
             ret = float(0.01 * a[i - 1]) if i else 0.0
             rows.append((ticker, d, float(a[i]), float(rng.normal()), ret))
     df = spark.createDataFrame(rows, "ticker string, date date, a double, b double, returns double")
-    cfg = M.TrainConfig(length=5, horizon=1, epochs=200, learning_rate=3e-3, patience=30, l2=0.0)
+    cfg = M.TrainConfig(length=5, horizon=1, penalties=(1.0, 1e-3, 1e-6))
     models = M.fit_per_series(M.scaled_rows(df, inputs=["a", "b"]), cfg, inputs=["a", "b"])
     samples = S.prepare_samples(df, length=5, horizon=1, inputs=["a", "b"])
     preds = M.predict(samples.where(F.col("split") == "test"), models).toPandas()
     corr = np.corrcoef(preds["y"], preds["prediction"])[0, 1]
     assert corr > 0.95
     history = M.training_history(models).count()
-    assert history >= 2
+    assert history == 2 * 3
 
 
 def B_weekdays(n):
@@ -174,18 +174,6 @@ def test_approximate_scaler_ranks_within_tolerance(spark):
         assert r.scale == (r.q75 - r.q25 if r.q75 != r.q25 else 1.0)
 
 
-def test_candidate_selection_keeps_lowest_validation_loss(spark):
-    rng = np.random.default_rng(5)
-    rows = [("AAA", d, float(v), float(0.01 * v)) for d, v in zip(B_weekdays(200), rng.normal(size=200))]
-    df = spark.createDataFrame(rows, "ticker string, date date, a double, returns double")
-    data = M.scaled_rows(df, inputs=["a"])
-    candidates = [M.TrainConfig(length=5, epochs=5, learning_rate=1e-6), M.TrainConfig(length=5, epochs=60, learning_rate=3e-3)]
-    best = M.fit_candidates(data, candidates, inputs=["a"]).collect()
-    each = [M.fit_per_series(data, c, inputs=["a"]).collect()[0].val_loss for c in candidates]
-    assert len(best) == 1 and best[0].val_loss == min(each)
-    assert best[0].candidate == int(np.argmin(each))
-
-
 def test_malformed_pages_parse_like_the_reference_sql(spark, tmp_path):
     from tests.helpers import assert_same_rows, run_sql
     from tidemark.plans import news, news_sql

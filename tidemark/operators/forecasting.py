@@ -1,24 +1,23 @@
-"""Return forecasters: per-ticker window models trained in parallel, a pooled
-MLlib regressor, prediction, next-day forecasts, training history,
-persistence and expanding-window cross-validation.
-
-Per-ticker training runs in ``applyInPandas`` grouped by series key. Each
-group receives the series' flat, already scaled rows (one 22-value vector per
-day), never the windows: the windows (``length`` times larger) are cut inside
-the group with a strided view, so they are never shuffled. A series is one
+"""Return forecasters: ridge models per ticker and over all tickers, the choice
+among them, prediction, persistence and expanding-window cross-validation.
+
+Per-ticker fits run in ``applyInPandas`` grouped by series key. Each group
+receives the series' flat, already scaled rows (one 22-value vector per day),
+never the windows: the windows (``length`` times larger) are cut inside the
+group with a strided view, so they are never shuffled. A series is one
 ticker's trading days, so a group stays small however many tickers there are.
 
-The model is linear in the flattened window, trained by mini-batch Adam on the
-Huber loss with L2 decay, keeping the epoch with the lowest validation loss.
-Prediction needs no Python: it is a dot product of the flattened window and
-the stored weights, written with ``zip_with`` and ``aggregate``.
+A model is linear in the flattened window and fitted in closed form, for several
+penalties on its weights; the validation samples choose one. Prediction needs no
+Python: it is a dot product of the flattened window and the stored weights,
+written with ``zip_with`` and ``aggregate``.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -42,25 +41,19 @@ from tidemark.session import ship_code
 
 @dataclass(frozen=True)
 class TrainConfig:
-    """Window shape, split fractions and optimiser settings."""
+    """Window shape, split fractions and the penalties to try, strongest first."""
 
     length: int = 90
     horizon: int = 1
     test: float = 0.2
     validation: float = 0.1
-    epochs: int = 100
-    batch_size: int = 32
-    learning_rate: float = 1e-3
-    patience: int = 15
-    l2: float = 1e-4
-    huber_delta: float = 1.0
-    seed: int = 7
-    early_stopping: bool = True
+    penalties: tuple[float, ...] = (1000.0, 100.0, 10.0, 1.0, 0.1)
 
 
 HISTORY_ENTRY = T.StructType(
     [
         T.StructField("step", T.IntegerType()),
+        T.StructField("penalty", T.DoubleType()),
         T.StructField("loss", T.DoubleType()),
         T.StructField("val_loss", T.DoubleType()),
         T.StructField("mae", T.DoubleType()),
@@ -80,7 +73,7 @@ def model_schema(keys: Sequence[str]) -> T.StructType:
             T.StructField("bias", T.DoubleType()),
             T.StructField("n_train", T.IntegerType()),
             T.StructField("n_validation", T.IntegerType()),
-            T.StructField("best_epoch", T.IntegerType()),
+            T.StructField("penalty", T.DoubleType()),
             T.StructField("train_loss", T.DoubleType()),
             T.StructField("val_loss", T.DoubleType()),
             T.StructField("history", T.ArrayType(HISTORY_ENTRY)),
@@ -106,73 +99,61 @@ def split_cuts(count: int, test: float, validation: float) -> tuple[int, int]:
     return int(math.floor(count * (1.0 - test - validation))), int(math.floor(count * (1.0 - test)))
 
 
-def _huber(r: np.ndarray, delta: float) -> np.ndarray:
-    a = np.abs(r)
-    return np.where(a <= delta, 0.5 * r * r, delta * (a - 0.5 * delta))
+def huber_loss(error: np.ndarray) -> float | None:
+    """Mean over samples of e^2/2 up to an error of 1, |e| - 1/2 beyond; None without samples."""
+    size = np.abs(error)
+    return float(np.where(size <= 1, size * size / 2, size - 0.5).mean()) if len(error) else None
+
+
+def mean_error(error: np.ndarray) -> float | None:
+    """Mean absolute error, None without samples."""
+    return float(np.abs(error).mean()) if len(error) else None
+
+
+def ridge_path(x: np.ndarray, y: np.ndarray, penalties: Sequence[float]) -> list[tuple[np.ndarray, float]]:
+    """Weights and bias that minimise mean squared error plus penalty * |weights|^2, per penalty.
+
+    One eigendecomposition serves all penalties; it is taken over samples or over
+    inputs, whichever are fewer.
+    """
+    center, level = x.mean(axis=0), float(y.mean())
+    x, y = x - center, y - level
+    few = len(y) <= x.shape[1]
+    values, vectors = np.linalg.eigh(x @ x.T if few else x.T @ x)
+    target = vectors.T @ (y if few else x.T @ y)
+    models = []
+    for penalty in penalties:
+        solved = vectors @ (target / (np.maximum(values, 0) + penalty * len(y)))
+        weights = x.T @ solved if few else solved
+        models.append((weights, level - float(center @ weights)))
+    return models
 
 
 def fit_linear_window_model(xtr: np.ndarray, ytr: np.ndarray, xva: np.ndarray, yva: np.ndarray,
                             cfg: TrainConfig) -> dict:
-    """Mini-batch Adam on the Huber loss with L2 decay.
+    """Fit every penalty and keep the one with the lowest validation loss.
 
-    With a validation set and ``early_stopping``, training stops after
-    ``patience`` epochs without improvement and the best epoch's weights are
-    kept; otherwise the last epoch's. Deterministic for a given seed.
+    Without validation samples the first penalty stays. Ties go to the stronger one.
     """
-    d = xtr.shape[1]
-    w = np.zeros(d)
-    b = 0.0
-    mw, vw = np.zeros(d), np.zeros(d)
-    mb = vb = 0.0
-    beta1, beta2, eps = 0.9, 0.999, 1e-7
-    step = 0
-    rng = np.random.default_rng(cfg.seed)
+    models = ridge_path(xtr, ytr, cfg.penalties)
     history = []
-    best = (math.inf, w.copy(), b, -1)
-    stale = 0
-    has_val = len(yva) > 0
-    for epoch in range(cfg.epochs):
-        order = rng.permutation(len(ytr))
-        for start in range(0, len(order), cfg.batch_size):
-            idx = order[start:start + cfg.batch_size]
-            xb = xtr[idx]
-            r = xb @ w + b - ytr[idx]
-            g = np.clip(r, -cfg.huber_delta, cfg.huber_delta) / len(idx)
-            gw = xb.T @ g + cfg.l2 * w
-            gb = float(g.sum())
-            step += 1
-            mw = beta1 * mw + (1 - beta1) * gw
-            vw = beta2 * vw + (1 - beta2) * gw * gw
-            mb = beta1 * mb + (1 - beta1) * gb
-            vb = beta2 * vb + (1 - beta2) * gb * gb
-            lr = cfg.learning_rate * math.sqrt(1 - beta2 ** step) / (1 - beta1 ** step)
-            w = w - lr * mw / (np.sqrt(vw) + eps)
-            b = b - lr * mb / (math.sqrt(vb) + eps)
-        rtr = xtr @ w + b - ytr
-        loss, mae = float(_huber(rtr, cfg.huber_delta).mean()), float(np.abs(rtr).mean())
-        if has_val:
-            rva = xva @ w + b - yva
-            val_loss, val_mae = float(_huber(rva, cfg.huber_delta).mean()), float(np.abs(rva).mean())
-        else:
-            val_loss = val_mae = None
-        history.append({"step": epoch, "loss": loss, "val_loss": val_loss, "mae": mae, "val_mae": val_mae})
-        monitored = val_loss if has_val else loss
-        if monitored < best[0]:
-            best = (monitored, w.copy(), b, epoch)
-            stale = 0
-        else:
-            stale += 1
-            if cfg.early_stopping and has_val and stale >= cfg.patience:
-                break
-    if cfg.early_stopping and has_val:
-        _, w, b, best_epoch = best
-    else:
-        best_epoch = len(history) - 1
-    chosen = history[best_epoch] if best_epoch >= 0 else {"loss": None, "val_loss": None}
-    return {
-        "weights": w.tolist(), "bias": float(b), "best_epoch": best_epoch,
-        "train_loss": chosen["loss"], "val_loss": chosen["val_loss"], "history": history,
-    }
+    for step, (penalty, (weights, bias)) in enumerate(zip(cfg.penalties, models, strict=True)):
+        errors, held_out = xtr @ weights + bias - ytr, xva @ weights + bias - yva
+        history.append({"step": step, "penalty": penalty, "loss": huber_loss(errors), "val_loss": huber_loss(held_out),
+                        "mae": mean_error(errors), "val_mae": mean_error(held_out)})
+    best = min(history, key=lambda h: h["val_loss"] or 0.0)
+    weights, bias = models[best["step"]]
+    return {"weights": weights.tolist(), "bias": bias, "penalty": best["penalty"], "train_loss": best["loss"],
+            "val_loss": best["val_loss"], "history": history}
+
+
+def split_samples(pdf: pd.DataFrame, cfg: TrainConfig) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Windows and targets of the train, validation and test samples, those without a target left out."""
+    x, y = _group_arrays(pdf)
+    xs, ys = cut_windows_np(x, y, cfg.length, cfg.horizon)
+    cuts = [0, *split_cuts(len(ys), cfg.test, cfg.validation), len(ys)]
+    parts = [(xs[a:b], ys[a:b]) for a, b in zip(cuts, cuts[1:])]
+    return [(part[~np.isnan(target)], target[~np.isnan(target)]) for part, target in parts]
 
 
 def _group_arrays(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -184,20 +165,14 @@ def _group_arrays(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _fit_group(pdf: pd.DataFrame, keys: Sequence[str], cfg: TrainConfig, inputs: Sequence[str]) -> pd.DataFrame:
-    key_values = {k: pdf[k].iloc[0] for k in keys}
-    x, y = _group_arrays(pdf)
-    xs, ys = cut_windows_np(x, y, cfg.length, cfg.horizon) if len(x) else (np.zeros((0, 0)), np.zeros(0))
-    tr, va = split_cuts(len(ys), cfg.test, cfg.validation)
-    xtr, ytr, xva, yva = xs[:tr], ys[:tr], xs[tr:va], ys[tr:va]
-    keep_tr, keep_va = ~np.isnan(ytr), ~np.isnan(yva)
-    xtr, ytr, xva, yva = xtr[keep_tr], ytr[keep_tr], xva[keep_va], yva[keep_va]
-    row = {**key_values, "length": cfg.length, "horizon": cfg.horizon, "features": list(inputs),
-           "n_train": int(len(ytr)), "n_validation": int(len(yva))}
-    if len(ytr) == 0:
-        row.update({"weights": None, "bias": None, "best_epoch": None, "train_loss": None, "val_loss": None,
-                    "history": []})
-    else:
-        row.update(fit_linear_window_model(xtr, ytr, xva, yva, cfg))
+    (xtr, ytr), (xva, yva), _ = split_samples(pdf, cfg)
+    row = {**{k: pdf[k].iloc[0] for k in keys}, "length": cfg.length, "horizon": cfg.horizon, "features": list(inputs),
+           "n_train": len(ytr), "n_validation": len(yva), "weights": None, "bias": None, "penalty": None,
+           "train_loss": None, "val_loss": None, "history": []}
+    if len(ytr):
+        row |= fit_linear_window_model(xtr, ytr, xva, yva, cfg)
+    elif len(pdf) >= cfg.length + cfg.horizon:
+        row |= {"weights": [0.0] * cfg.length * len(inputs), "bias": 0.0}
     return pd.DataFrame([row])
 
 
@@ -217,7 +192,11 @@ def scaled_rows(features: DataFrame, inputs: Sequence[str] = MODEL_INPUTS,
 
 def fit_per_series(rows: DataFrame, cfg: TrainConfig = TrainConfig(), keys: Sequence[str] = DEFAULT_KEYS,
                    inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
-    """One independent model per series, all series trained in parallel."""
+    """One independent model per series, all series trained in parallel.
+
+    A series too short for a single window gets NULL weights; one with windows but
+    nothing to learn from gets the model that always forecasts 0.
+    """
     keys = list(keys)
     schema = model_schema(keys)
     ship_code(rows.sparkSession)
@@ -225,21 +204,6 @@ def fit_per_series(rows: DataFrame, cfg: TrainConfig = TrainConfig(), keys: Sequ
     return slim.groupBy(*keys).applyInPandas(lambda pdf: _fit_group(pdf, keys, cfg, inputs), schema=schema)
 
 
-def fit_candidates(rows: DataFrame, candidates: Sequence[TrainConfig], keys: Sequence[str] = DEFAULT_KEYS,
-                   inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
-    """Fit every candidate configuration per series and keep, per series, the
-    one with the lowest validation Huber loss (ties to the earlier candidate).
-
-    Candidates share window shape and split, so their validation sets agree.
-    """
-    fitted = None
-    for i, cfg in enumerate(candidates):
-        one = fit_per_series(rows, cfg, keys, inputs).withColumn("candidate", F.lit(i))
-        fitted = one if fitted is None else fitted.unionByName(one)
-    w = Window.partitionBy(*keys).orderBy(F.col("val_loss").asc_nulls_last(), "candidate")
-    return fitted.withColumn("__rk", F.row_number().over(w)).where(F.col("__rk") == 1).drop("__rk")
-
-
 def dot_predict(window: Column, weights: Column, bias: Column) -> Column:
     """``bias + <flatten(window), weights>``, evaluated in the JVM."""
     products = F.zip_with(F.flatten(window), weights, lambda a, b: a * b)
@@ -272,9 +236,9 @@ def forecast_next(latest: DataFrame, models: DataFrame, keys: Sequence[str] = DE
 
 
 def training_history(models: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
-    """Per model and training step: loss, validation loss and their MAEs."""
+    """Per model and penalty tried: training and validation loss and MAE."""
     return models.select(*keys, F.explode("history").alias("h")).select(
-        *keys, "h.step", "h.loss", "h.val_loss", "h.mae", "h.val_mae"
+        *keys, "h.step", "h.penalty", "h.loss", "h.val_loss", "h.mae", "h.val_mae"
     )
 
 
@@ -310,6 +274,20 @@ def fit_pooled(samples: DataFrame, reg_param: float = 1e-3, max_iter: int = 100)
     return lr.fit(train)
 
 
+def pooled_models(samples: DataFrame, penalties: Sequence[float], max_iter: int = 50) -> list[tuple[float, np.ndarray, float]]:
+    """The pooled regression for each penalty: a fixed number of weights each, whatever the data's size.
+
+    MLlib divides its penalty by the target's standard deviation, which is undone here,
+    so that a penalty means the same as in ``ridge_path``.
+    """
+    train = samples.where((F.col("split") == "train") & F.col("y").isNotNull())
+    count, spread = train.agg(F.count("y"), F.stddev_samp("y")).first()
+    if not count:
+        return []
+    fitted = [(penalty, fit_pooled(samples, penalty * (spread or 1.0), max_iter)) for penalty in penalties]
+    return [(penalty, model.coefficients.toArray(), float(model.intercept)) for penalty, model in fitted]
+
+
 def pooled_predictions(model, samples: DataFrame) -> DataFrame:
     from pyspark.ml.functions import array_to_vector
 
@@ -317,6 +295,50 @@ def pooled_predictions(model, samples: DataFrame) -> DataFrame:
     return model.transform(feats).drop("features", "x")
 
 
+# ---------------------------------------------------------------- choice
+
+CANDIDATE = "struct<kind:string,penalty:double,loss:double,test_mae:double>"
+CHOICE = (
+    "ticker string, train bigint, validation bigint, test bigint, length int, horizon int, features array<string>,"
+    f" candidates array<{CANDIDATE}>, chosen {CANDIDATE}, weights array<double>, bias double"
+)
+
+
+def _choose(pdf: pd.DataFrame, cfg: TrainConfig, inputs: Sequence[str],
+            pooled: Sequence[tuple[float, np.ndarray, float]]) -> list[dict]:
+    (xtr, ytr), (xva, yva), (xte, yte) = split_samples(pdf, cfg)
+    if not (len(ytr) and len(yva) and len(yte)):
+        return []
+    own = zip(cfg.penalties, ridge_path(xtr, ytr, cfg.penalties), strict=True)
+    models = [("zero", None, np.zeros(xtr.shape[1]), 0.0), *(("own", p, *model) for p, model in own),
+              *(("pooled", *model) for model in pooled)]
+    tried = [{"kind": kind, "penalty": penalty, "loss": huber_loss(yva - xva @ weights - bias),
+              "test_mae": mean_error(yte - xte @ weights - bias)} for kind, penalty, weights, bias in models]
+    # The first of equal losses wins, so ties go to zero, then to the ticker's own models.
+    best = min(range(len(tried)), key=lambda i: tried[i]["loss"])
+    return [{
+        "ticker": pdf["ticker"].iloc[0], "train": len(ytr), "validation": len(yva), "test": len(yte),
+        "length": cfg.length, "horizon": cfg.horizon, "features": list(inputs), "candidates": tried,
+        "chosen": tried[best], "weights": models[best][2].tolist(), "bias": models[best][3],
+    }]
+
+
+def choose_forecasters(rows: DataFrame, pooled: Sequence[tuple[float, np.ndarray, float]],
+                       cfg: TrainConfig = TrainConfig(), inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
+    """Per ticker, the model with the lowest loss on its validation samples.
+
+    Candidates are forecasting no change, the ticker's own model and the ``pooled``
+    ones (penalty, weights, bias; see ``pooled_models``), each with several penalties.
+    Every candidate's validation loss is recorded. Test samples are only scored.
+    Tickers without a sample in each split give no row.
+    """
+    ship_code(rows.sparkSession)
+    slim = rows.select("ticker", "pos", "x", "y")
+    columns = [f.name for f in T._parse_datatype_string(CHOICE)]
+    return slim.groupBy("ticker").applyInPandas(
+        lambda pdf: pd.DataFrame(_choose(pdf, cfg, inputs, pooled), columns=columns, dtype=object), schema=CHOICE)
+
+
 # ---------------------------------------------------------------- cross-validation
 
 
@@ -353,9 +375,8 @@ def _cv_group(pdf: pd.DataFrame, keys: Sequence[str], cfg: TrainConfig) -> pd.Da
     ok = ~np.isnan(ytr)
     if not ok.any():
         return empty
-    fitted = fit_linear_window_model(xtr[ok], ytr[ok], np.zeros((0, xs.shape[1])), np.zeros(0),
-                                     replace(cfg, early_stopping=False))
-    pred = xs[cut:] @ np.asarray(fitted["weights"]) + fitted["bias"]
+    weights, bias = ridge_path(xtr[ok], ytr[ok], cfg.penalties[:1])[0]
+    pred = xs[cut:] @ weights + bias
     out = pd.DataFrame({"target_date": dates[cut:], "y": ys[cut:], "prediction": pred})
     for k, v in key_values.items():
         out.insert(0, k, v)
@@ -369,7 +390,7 @@ def cross_validate_predictions(features: DataFrame, cfg: TrainConfig, folds: int
 
     Each fold is prepared on its own rows ``[0, e)``: filled as if the series
     ended at ``e`` and scaled with ``(ticker, fold)`` as the series key, then
-    fitted on the earlier samples for a fixed budget and scored on the later
+    fitted on the earlier samples with the first penalty and scored on the later
     ones. Held-out rows never steer training. Gap filling runs once per
     series before the rows are replicated into folds.
     """

@@ -375,3 +375,27 @@ def latest_sequence(features: DataFrame, length: int = 90, inputs: Sequence[str]
     df = fill_gaps(features, list(inputs), keys)
     df = with_scaled(df, inputs, keys, "__x") if scaler is None else with_stored_scaler(df, scaler, inputs, keys, "__x")
     return latest_window(df, F.col("__x"), length, keys)
+
+
+def serving_windows(features: DataFrame, scaler: DataFrame, after: dt.date, length: int,
+                    inputs: Sequence[str] = MODEL_INPUTS, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """For every row dated after ``after``, the window that ends on it, scaled by a stored scaler.
+
+    ``target_date`` and ``y`` are the next row's date and return, NULL for the newest
+    row. Gaps take the last earlier value, so later rows never change a window. Only the
+    ``length - 1`` rows before that day are kept besides the new ones.
+    """
+    w = series_window(keys)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = features.select(
+        *keys, "date", F.row_number().over(w).alias("pos"),
+        F.count(F.when(F.col("date") <= F.lit(after), 1)).over(_whole(keys)).alias("__old"),
+        F.lead("date", 1).over(w).alias("target_date"), F.lead(TARGET, 1).over(w).alias("y"),
+        *[F.last(F.col(c).cast("double"), ignorenulls=True).over(upto).alias(filled_name(c)) for c in inputs],
+    ).where(F.col("pos") > F.col("__old") - (length - 1))
+    scaled = with_stored_scaler(filled, scaler, inputs, keys, "__x")
+    windows = scaled.select(
+        *keys, F.col("date").alias("last_date"), "target_date", "y", "pos",
+        F.collect_list("__x").over(w.rowsBetween(1 - length, 0)).alias("x"),
+    )
+    return windows.where((F.col("last_date") > F.lit(after)) & (F.col("pos") >= length)).drop("pos")

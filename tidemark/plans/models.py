@@ -14,9 +14,10 @@ from tidemark.operators import forecasting as M
 from tidemark.operators import samples as S
 from tidemark.plans.features import feature_frame, materialized_features
 
-TRAINING = M.TrainConfig(length=90, horizon=1, test=0.2, validation=0.1, epochs=100, batch_size=32,
-                         learning_rate=1e-3, patience=15)
-CROSS_VALIDATION = M.TrainConfig(length=30, horizon=1, epochs=50, batch_size=32, learning_rate=1e-3)
+TRAINING = M.TrainConfig(length=90, horizon=1, test=0.2, validation=0.1)
+SERVING = M.TrainConfig(length=90, horizon=1, test=0.0, validation=0.1)
+CROSS_VALIDATION = M.TrainConfig(length=30, horizon=1, penalties=(100.0,))
+POOLED_PENALTIES = (10.0, 0.1)
 SCALER_CUTOFF = dt.date(2025, 3, 31)
 METRIC_COLUMNS = ["n", "mae", "mse", "rmse", "r2", "directional_accuracy"]
 
@@ -34,7 +35,7 @@ def fit_per_ticker_forecasters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per ticker and epoch: training and validation loss and MAE."""
+    """Per ticker and penalty tried: training and validation loss and MAE."""
     _, models = _fitted(spark, data_dir)
     return M.training_history(models)
 
@@ -64,8 +65,8 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = S.prepare_samples(features, TRAINING.length, TRAINING.horizon, TRAINING.test, TRAINING.validation)
     test = M.predict(samples.where(F.col("split") == "test"), stored).where(F.col("y").isNotNull())
     metrics = E.run_ticker_metrics(test, keys=("ticker",))
-    return metrics.join(stored.select("ticker", "n_train", "n_validation", "best_epoch"), "ticker").select(
-        "ticker", *METRIC_COLUMNS, "n_train", "n_validation", "best_epoch", F.lit(folder).alias("model_path")
+    return metrics.join(stored.select("ticker", "n_train", "n_validation", "penalty"), "ticker").select(
+        "ticker", *METRIC_COLUMNS, "n_train", "n_validation", "penalty", F.lit(folder).alias("model_path")
     )
 
 
@@ -98,6 +99,54 @@ def apply_stored_scaler(spark: SparkSession, data_dir: str, cutoff: dt.date = SC
     return S.scale_new_rows(features, spark.read.parquet(path), cutoff)
 
 
+def train_for_serving(features: DataFrame, path: str, cutoff: dt.date) -> None:
+    """Fit a forecaster and a scaler per ticker on the rows up to ``cutoff`` and save both at ``path``."""
+    known = features.where(F.col("date") <= F.lit(cutoff))
+    scaler = S.scaler_bundle(S.fit_robust_scaler(known), SERVING.length, SERVING.horizon)
+    M.save_models(M.fit_per_series(M.scaled_rows(known), SERVING).drop("history"), scaler, path)
+
+
+def serve(features: DataFrame, path: str, cutoff: dt.date, length: int = SERVING.length) -> DataFrame:
+    """The next return after every row dated after ``cutoff``, from the files at ``path`` alone.
+
+    Without saved files, or with another window length than the saved one, this fails.
+    """
+    models, scaler = M.load_models(features.sparkSession, path)
+    windows = S.serving_windows(features, scaler, cutoff, length)
+    return M.predict(windows, models).select("ticker", "last_date", "target_date", "prediction", "y")
+
+
+def serve_saved_forecaster(spark: SparkSession, data_dir: str, cutoff: dt.date = SCALER_CUTOFF) -> DataFrame:
+    """Train up to ``cutoff``, save, then forecast every later day without fitting again."""
+    features = materialized_features(spark, data_dir)
+    path = session.new_output_dir(spark, "forecaster")
+    train_for_serving(features, path, cutoff)
+    return serve(features, path, cutoff)
+
+
+def choose_and_save(features: DataFrame, path: str) -> DataFrame:
+    """Choose a forecaster per ticker and save the winners with their scalers at ``path``.
+
+    The stored models also hold every candidate's validation loss.
+    """
+    samples = S.prepare_samples(features, TRAINING.length, TRAINING.horizon, TRAINING.test, TRAINING.validation)
+    pooled = M.pooled_models(samples, POOLED_PENALTIES)
+    scaler = S.scaler_bundle(S.fit_robust_scaler(features), TRAINING.length, TRAINING.horizon)
+    M.save_models(M.choose_forecasters(M.scaled_rows(features), pooled, TRAINING), scaler, path)
+    return M.load_models(features.sparkSession, path)[0]
+
+
+def select_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, the best of several forecasters by validation loss, beside forecasting no change."""
+    path = session.new_output_dir(spark, "forecaster")
+    models = choose_and_save(materialized_features(spark, data_dir), path)
+    zero = F.element_at(F.filter("candidates", lambda c: c["kind"] == "zero"), 1)
+    return models.select(
+        "ticker", "train", "validation", "test", F.col("chosen.kind").alias("chosen"), F.col("chosen.loss").alias("loss"),
+        F.col("chosen.test_mae").alias("test_mae"), zero["loss"].alias("zero_loss"), zero["test_mae"].alias("zero_test_mae"),
+    )
+
+
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five expanding folds per ticker: per-fold held-out metrics and their
     unweighted mean (the row with a NULL fold)."""
@@ -114,9 +163,9 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_pooled_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     """One regressor over every ticker's training windows; its error per split."""
-    features = feature_frame(spark, data_dir)
+    # The flat rows are kept, not the windows, which are as many times larger as they are long.
+    features = materialized_features(spark, data_dir)
     samples = S.prepare_samples(features, TRAINING.length, TRAINING.horizon, TRAINING.test, TRAINING.validation)
-    samples = session.checkpointed(samples)
     if samples.where((F.col("split") == "train") & F.col("y").isNotNull()).isEmpty():
         return spark.createDataFrame(
             [], "split string, n bigint, mae double, mse double, rmse double, r2 double, "
