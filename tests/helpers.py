@@ -11,7 +11,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-PROJECT_TABLES = ("companies", "prices", "news_pages", "articles", "sentiment_scores", "forecasts")
+PROJECT_TABLES = ("companies", "prices", "news_pages", "articles", "sentiment_scores", "forecasts",
+                  "archive_bars", "corporate_actions", "news_requests")
 
 
 def data_dir(scale: str) -> str:

@@ -240,14 +240,6 @@ def test_recent_data_rounds_the_stored_double(spark):
     assert out[0].returns == round(2.675e-6, 6) and out[1].returns is None
 
 
-def test_coerce_numeric_text_bars(spark):
-    from tidemark.sources.prices import coerce_numeric
-
-    df = spark.createDataFrame([("1.5", "12.0", "x", "NaN", "o")], "close string, volume string, high string, low string, open string")
-    r = coerce_numeric(df).collect()[0]
-    assert (r.close, r.volume, r.high, r.low, r.open) == (1.5, 12, None, None, "o")
-
-
 def test_refresh_force_and_mark_options(spark):
     from tidemark.sources.news import parse_news_pages
 

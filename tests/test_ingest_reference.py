@@ -12,6 +12,7 @@ CASES = [
     ("filter_english", news.filter_english, news_sql.FILTER_ENGLISH_SQL, ["ingest_seq"]),
     ("filter_published_window", news.filter_published_window, news_sql.FILTER_PUBLISHED_WINDOW_SQL, ["ingest_seq"]),
     ("search_company_articles", news.search_company_articles, news_sql.SEARCH_COMPANY_ARTICLES_SQL, ["ingest_seq"]),
+    ("audit_news_requests", news.audit_news_requests, news_sql.AUDIT_NEWS_REQUESTS_SQL, ["batch"]),
     ("last_published", news.last_published, news_sql.LAST_PUBLISHED_SQL, ["ticker"]),
     ("articles_since_mark", news.articles_since_mark, news_sql.ARTICLES_SINCE_MARK_SQL, ["batch", "page", "position"]),
     ("union_articles", news.union_articles, news_sql.UNION_ARTICLES_SQL, None),

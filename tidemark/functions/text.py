@@ -14,7 +14,6 @@ WHITE_SPACE_CLASS = (
 )
 VISIBLE_CHAR = f"[^{WHITE_SPACE_CLASS}]"
 EDGE_SPACE = f"^[{WHITE_SPACE_CLASS}]+|[{WHITE_SPACE_CLASS}]+$"
-WORD_CHAR = r"[\p{L}\p{N}]"
 
 
 def combine_text(title: Column | str = "title", description: Column | str = "description",
@@ -38,12 +37,26 @@ def strip_space(text: Column) -> Column:
     return F.regexp_replace(text, EDGE_SPACE, "")
 
 
+AFTER_BREAK, BEFORE_BREAK = "\u0001", "\u0002"
+
+
+def with_breaks(text: Column) -> Column:
+    """Lower-case text with every word break marked.
+
+    One sign stands wherever no letter or digit comes before, another wherever none
+    follows, at both ends of the text too. So a marked term occurs in a marked text
+    exactly where the term stands in the text and touches no letter or digit outside.
+    The pattern is a constant, whatever the terms.
+    """
+    plain = F.translate(F.lower(text), AFTER_BREAK + BEFORE_BREAK, "  ")
+    marked = F.regexp_replace(plain, r"([^\p{L}\p{N}])", f"{BEFORE_BREAK}$1{AFTER_BREAK}")
+    return F.concat(F.lit(AFTER_BREAK), marked, F.lit(BEFORE_BREAK))
+
+
 def mentions_term(text: Column, term: Column) -> Column:
     """Case-insensitive whole-word occurrence of ``term`` in ``text``.
 
-    A match may not touch a letter or digit on either side. The term is
-    quoted, so dots and other regex characters in names match literally.
+    A match may not touch a letter or digit on either side. Every sign of the
+    term counts as itself. An empty term occurs nowhere.
     """
-    quoted = F.concat(F.lit(r"\Q"), F.replace(F.lower(term), F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
-    pattern = F.concat(F.lit(f"(?<!{WORD_CHAR})"), quoted, F.lit(f"(?!{WORD_CHAR})"))
-    return F.when(F.length(term) > 0, F.regexp_like(F.lower(text), pattern)).otherwise(F.lit(False))
+    return F.when(F.length(term) > 0, F.contains(with_breaks(text), with_breaks(term))).otherwise(F.lit(False))

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.text import combine_text, mentions_term, strip_space
+from tidemark.functions.text import WHITE_SPACE_CLASS, combine_text, mentions_term, strip_space, with_breaks
 from tidemark.schemas import ARTICLE_COLUMNS
 from tidemark.session import checkpointed
 
@@ -171,3 +171,44 @@ def refresh_articles(stored: DataFrame, incoming: DataFrame, language: str = ENG
     new = fresh.join(known, cond, "left_anti")
     numbered = number_in_order(new, ["fetched_at", "batch", "page", "position"], (top or 0) + 1)
     return stored_best.unionByName(numbered.select(*ARTICLE_COLUMNS))
+
+
+def search_terms(search: Column) -> Column:
+    """The terms of a search text: parts between vertical bars, without the white
+    space and double quotes around them; empty parts are left out."""
+    edges = f'^["{WHITE_SPACE_CLASS}]+|["{WHITE_SPACE_CLASS}]+$'
+    parts = F.transform(F.split(search, r"\|"), lambda part: F.regexp_replace(part, edges, ""))
+    return F.coalesce(F.array_remove(parts, ""), F.array().cast("array<string>"))
+
+
+def audit_requests(requests: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Per fetch run: articles delivered, and those outside what was asked for.
+
+    ``delivered`` has the parsed articles of all pages by ``batch``. Each article is
+    judged beside its request and only counts are shuffled further, so a run with many
+    pages is no larger group than its count. Terms are prepared once for each request.
+    """
+    asked = requests.select(
+        "batch",
+        F.transform(search_terms(F.col("search")), with_breaks).alias("terms"),
+        "published_after", "published_before", F.col("language").alias("asked_language"),
+    )
+    text = with_breaks(combine_text())
+    judged = delivered.select("batch", "published_at", "language", text.alias("text")).join(asked, "batch").select(
+        "batch",
+        (F.col("published_at").isNull()
+         | F.coalesce(F.col("published_at") < F.col("published_after"), F.lit(False))
+         | F.coalesce(F.col("published_at") > F.col("published_before"), F.lit(False))).alias("outside"),
+        (F.col("asked_language").isNotNull() & ~F.col("language").eqNullSafe(F.col("asked_language"))).alias("other"),
+        ((F.size("terms") > 0) & ~F.exists("terms", lambda term: F.contains(F.col("text"), term))).alias("off_topic"),
+    )
+    counts = judged.groupBy("batch").agg(
+        F.count("*").alias("delivered"),
+        F.count_if("outside").alias("outside_window"),
+        F.count_if("other").alias("off_language"),
+        F.count_if("off_topic").alias("off_topic"),
+    )
+    names = ["delivered", "outside_window", "off_language", "off_topic"]
+    return requests.select("batch", "ticker").join(counts, "batch", "left").select(
+        "batch", "ticker", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in names]
+    )

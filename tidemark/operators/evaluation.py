@@ -218,3 +218,22 @@ def historical_fit(returns: DataFrame, forecasts: DataFrame, k: int = 90) -> Dat
         "ticker", F.col("target_date").alias("date"), F.col("prediction").alias("fitted")
     )
     return last.join(fitted, ["ticker", "date"], "left").select("ticker", "date", "close", "returns", "fitted")
+
+
+def strategy_returns(pairs: DataFrame) -> DataFrame:
+    """What acting on a run's forecasts earned per day, beside holding every ticker.
+
+    Equal stakes go to every ticker forecast to rise; without one the day earns 0.
+    Growth is compounded over the run's days, one row each, so a loss of everything
+    leaves nothing for later days.
+    """
+    rises = F.col("prediction") > 0
+    daily = pairs.groupBy("run_id", "target_date").agg(
+        F.count("*").alias("tickers"),
+        F.count_if(rises).alias("held"),
+        F.coalesce(F.avg(F.when(rises, F.col("y"))), F.lit(0.0)).alias("strategy_return"),
+        F.avg("y").alias("market_return"),
+    )
+    upto = Window.partitionBy("run_id").orderBy("target_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    growth = [(F.product(1 + F.col(f"{c}_return")).over(upto) - 1).alias(f"{c}_growth") for c in ("strategy", "market")]
+    return daily.select("*", *growth)

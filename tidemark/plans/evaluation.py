@@ -64,3 +64,8 @@ def select_best_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def historical_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last 90 bars per ticker with the latest run's fitted returns."""
     return E.historical_fit(realised_returns(spark, data_dir), read_table(spark, data_dir, "forecasts"))
+
+
+def forecast_strategy_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and day, the return of holding what it forecast to rise, and its growth."""
+    return E.strategy_returns(_pairs(spark, data_dir))

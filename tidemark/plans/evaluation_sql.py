@@ -129,3 +129,13 @@ SELECT l.ticker, l.date, l.close, l.returns, f.prediction AS fitted
 FROM last90 l LEFT JOIN chosen c ON c.ticker = l.ticker
 LEFT JOIN fc f ON f.run_id = c.run_id AND f.ticker = l.ticker AND f.target_date = l.date
 """
+
+FORECAST_STRATEGY_RETURNS_SQL = PAIRS_CTE + """,
+days AS (
+  SELECT run_id, target_date, count(*) AS tickers, count(*) FILTER (prediction > 0) AS held,
+         coalesce(avg(y) FILTER (prediction > 0), 0) AS strategy_return, avg(y) AS market_return
+  FROM pairs GROUP BY run_id, target_date
+)
+SELECT *, product(1 + strategy_return) OVER upto - 1 AS strategy_growth, product(1 + market_return) OVER upto - 1 AS market_growth
+FROM days WINDOW upto AS (PARTITION BY run_id ORDER BY target_date)
+"""

@@ -72,6 +72,11 @@ def search_company_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.search_company_articles(_table(spark, data_dir, "articles"), _table(spark, data_dir, "companies"))
 
 
+def audit_news_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fetch run, how many articles fell outside the terms, dates or language asked for."""
+    return A.audit_requests(_table(spark, data_dir, "news_requests"), N.parse_news_pages(_table(spark, data_dir, "news_pages")))
+
+
 def last_published(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker, the latest stored publication instant and the row count."""
     return A.last_published(_table(spark, data_dir, "articles"))

@@ -137,3 +137,29 @@ SELECT nullif(ticker, '') AS ticker, published_at, nullif(title, '') AS title,
        nullif(source, '') AS source, nullif(url, '') AS url
 FROM articles
 """
+
+AUDIT_NEWS_REQUESTS_SQL = "WITH " + INCOMING_CTE + f""",
+asked AS (
+  SELECT *, list_filter(
+    [regexp_replace(lower(part), '^["{WHITE_SPACE_CLASS}]+|["{WHITE_SPACE_CLASS}]+$', '', 'g')
+     FOR part IN string_split(coalesce(search, ''), '|')], lambda term: term <> '') AS terms
+  FROM news_requests
+),
+texts AS (
+  SELECT batch, published_at, language,
+         lower(concat_ws(' ', nullif(title, ''), nullif(description, ''), nullif(snippet, ''))) AS text
+  FROM incoming
+),
+judged AS (
+  SELECT t.batch,
+    t.published_at IS NULL OR coalesce(t.published_at < r.published_after, false)
+      OR coalesce(t.published_at > r.published_before, false) AS outside,
+    r.language IS NOT NULL AND t.language IS DISTINCT FROM r.language AS other,
+    len(r.terms) > 0 AND NOT list_bool_or([
+      regexp_matches(t.text, '(^|{_WORD})' || regexp_escape(term) || '({_WORD}|$)') FOR term IN r.terms]) AS off_topic
+  FROM texts t JOIN asked r ON t.batch = r.batch
+)
+SELECT r.batch, r.ticker, count(j.batch) AS delivered, count(*) FILTER (outside) AS outside_window,
+       count(*) FILTER (other) AS off_language, count(*) FILTER (off_topic) AS off_topic
+FROM news_requests r LEFT JOIN judged j ON r.batch = j.batch GROUP BY r.batch, r.ticker
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark import session
+from tidemark.operators.bars import price_returns
 from tidemark.sources import prices as P
 from tidemark.sources.tables import read_partitioned, read_table, write_partitioned
 
@@ -55,10 +56,30 @@ def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.missing_sessions(_prices(spark, data_dir))
 
 
-def load_archive_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archived bars with typed fields, one per ticker and day."""
+def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
-    return P.parse_archive(spark.read.parquet(f"{data_dir}/archive_bars.parquet"))
+    return read_table(spark, data_dir, "archive_bars")
+
+
+def load_archive_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived bars with typed fields, one per ticker and day.
+
+    Bars and the lines without a readable date are stored side by side, in folders
+    ``bars`` and ``undated``.
+    """
+    path = session.new_output_dir(spark, "archive")
+    lines = _archive(spark, data_dir)
+    P.undated_lines(lines).write.parquet(f"{path}/undated")
+    bars = P.parse_archive(lines)
+    bars.write.parquet(f"{path}/bars")
+    return spark.read.schema(bars.schema).parquet(f"{path}/bars")
+
+
+def adjust_archive_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived bars adjusted for later splits and dividends, with their returns."""
+    bars = session.checkpointed(P.parse_archive(_archive(spark, data_dir)).drop("unreadable"))
+    adjusted = P.adjust_bars(bars, P.price_adjustments(bars, read_table(spark, data_dir, "corporate_actions")))
+    return price_returns(adjusted).drop("price_change_abs")
 
 
 def price_freshness(spark: SparkSession, data_dir: str, as_of: dt.date = FRESHNESS_AS_OF) -> DataFrame:

@@ -82,6 +82,33 @@ FORECASTS = T.StructType(
     ]
 )
 
+ARCHIVE_BARS = T.StructType(
+    [T.StructField("line_id", T.LongType())]
+    + [T.StructField(c, T.StringType()) for c in ("ticker", "trade_date", "open", "high", "low", "close", "volume")]
+)
+
+CORPORATE_ACTIONS = T.StructType(
+    [
+        T.StructField("ticker", T.StringType()),
+        T.StructField("ex_date", T.DateType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("fetched_at", T.TimestampType()),
+    ]
+)
+
+NEWS_REQUESTS = T.StructType(
+    [
+        T.StructField("batch", T.LongType()),
+        T.StructField("ticker", T.StringType()),
+        T.StructField("search", T.StringType()),
+        T.StructField("published_after", T.TimestampType()),
+        T.StructField("published_before", T.TimestampType()),
+        T.StructField("language", T.StringType()),
+        T.StructField("requested_at", T.TimestampType()),
+    ]
+)
+
 TABLES = {
     "companies": COMPANIES,
     "prices": PRICES,
@@ -89,6 +116,9 @@ TABLES = {
     "articles": ARTICLES,
     "sentiment_scores": SENTIMENT_SCORES,
     "forecasts": FORECASTS,
+    "archive_bars": ARCHIVE_BARS,
+    "corporate_actions": CORPORATE_ACTIONS,
+    "news_requests": NEWS_REQUESTS,
 }
 
 # One element of a news page's ``data`` array. Every field is read as text;

@@ -30,11 +30,6 @@ INCOMING_COLUMNS = [
 ]
 
 
-def usable_pages(pages: DataFrame) -> DataFrame:
-    """Status-200 pages, one row per ``(batch, page)`` however often it landed."""
-    return pages.where(F.col("status") == 200).dropDuplicates(["batch", "page"])
-
-
 def parse_news_pages(pages: DataFrame, observation: Observation | None = None) -> DataFrame:
     """One article row per element of each usable page's ``data`` array.
 

@@ -29,21 +29,6 @@ def latest_bars(prices: DataFrame, fields: tuple[str, ...] = PRICE_FIELDS) -> Da
     return out.select(*cols)
 
 
-def coerce_numeric(bars: DataFrame, columns: tuple[str, ...] = ("close", "volume", "high", "low")) -> DataFrame:
-    """Cast price columns landed as text to numbers; unparsable values and NaN
-    become NULL. Volume goes through double first, since ``'12.0'`` does not
-    cast to a whole number directly. Other columns are left as they are.
-    """
-    out = bars
-    for c in columns:
-        as_double = nan_to_null(F.col(c).cast("string").try_cast("double"))
-        if c == "volume":
-            out = out.withColumn(c, as_double.try_cast("bigint"))
-        else:
-            out = out.withColumn(c, as_double)
-    return out
-
-
 def scan_prices(prices: DataFrame, start: dt.date | None = None, end: dt.date | None = None,
                 tickers: list[str] | None = None) -> DataFrame:
     """Clean bars for session days in ``[start, end)``; the end is exclusive.
@@ -170,26 +155,107 @@ def missing_sessions(prices: DataFrame) -> DataFrame:
     )
 
 
+ARCHIVE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
+ARCHIVE_NUMBER = r"\A([+-]?)(?:([0-9]+)\.?([0-9]*)|\.([0-9]+))(?:[eE]([+-]?[0-9]+))?\z"
+
+
+def archive_day(text: Column) -> Column:
+    """The day that an archive line names, NULL unless it is a real one written YYYY-MM-DD."""
+    day = F.regexp_replace(text, ARCHIVE_SPACE, "")
+    return F.when(day.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), day).try_cast("date")
+
+
+def undated_lines(lines: DataFrame) -> DataFrame:
+    """The archive lines that ``parse_archive`` leaves out, for someone to look at."""
+    return lines.where(archive_day(F.col("trade_date")).isNull())
+
+
+def whole_number(text: Column) -> Column:
+    """A plain number's value where it is whole and fits 64 bits, else NULL.
+
+    Decided from the digits and the exponent, so no fraction is too small to count.
+    """
+    group = {n: F.regexp_extract(text, ARCHIVE_NUMBER, n) for n in range(1, 6)}
+    fraction = F.concat(group[3], group[4])
+    digits = F.concat(group[2], fraction)
+    kept = F.regexp_replace(digits, "^0+|0+$", "")
+    ending = F.length(F.regexp_extract(digits, "0*$", 0))
+    exponent = F.when(group[5] == "", F.lit(0)).otherwise(group[5].try_cast("int"))
+    zeros = exponent - F.length(fraction) + ending
+    value = F.concat(F.replace(group[1], F.lit("+"), F.lit("")), kept, F.repeat(F.lit("0"), zeros)).try_cast("long")
+    return F.when(~text.rlike(ARCHIVE_NUMBER), None).when(kept == "", 0).when(zeros.between(0, 19), value).cast("long")
+
+
 def parse_archive(lines: DataFrame) -> DataFrame:
     """Typed bars from archive lines whose every field is text.
 
-    Lines without a real day written YYYY-MM-DD are left out; of several lines
-    for one ticker and day the last one counts. Fields that are no plain number
-    become NULL, and ``unreadable`` counts those that were not blank.
+    Lines without a real day written YYYY-MM-DD are left out (see ``undated_lines``);
+    of several lines for one ticker and day the last one counts. Fields that are no
+    plain number become NULL, as does a volume that is not whole, and ``unreadable``
+    counts those that were not blank.
     """
     fields = ["open", "high", "low", "close", "volume"]
-    text = {c: F.regexp_replace(c, r"^[ \t\r\n]+|[ \t\r\n]+$", "") for c in ["trade_date", *fields]}
-    day = F.when(text["trade_date"].rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text["trade_date"]).try_cast("date")
-    dated = lines.select("ticker", "line_id", day.alias("date"), *[text[c].alias(c) for c in fields])
+    text = [F.regexp_replace(c, ARCHIVE_SPACE, "").alias(c) for c in fields]
+    dated = lines.select("ticker", "line_id", archive_day(F.col("trade_date")).alias("date"), *text)
     latest = dated.where("date IS NOT NULL").groupBy("ticker", "date").agg(
         F.max_by(F.struct(*fields), "line_id").alias("line")
     )
-    number = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-    plain = {c: F.when(F.col(f"line.{c}").rlike(number), F.col(f"line.{c}")) for c in fields}
-    exact = plain["volume"].try_cast("decimal(38,18)")
-    values = {c: plain[c].try_cast("double") for c in fields[:4]}
-    values = {c: F.when(F.abs(v) < float("inf"), v) for c, v in values.items()}
-    values["volume"] = F.when(exact == F.floor(exact), exact).try_cast("bigint")
-    typed = latest.select("ticker", "date", "line", *[v.alias(c) for c, v in values.items()])
+    values = {"volume": whole_number(F.col("line.volume"))}
+    for c in fields[:4]:
+        value = F.when(F.col(f"line.{c}").rlike(ARCHIVE_NUMBER), F.col(f"line.{c}")).try_cast("double")
+        values[c] = F.when(F.abs(value) < float("inf"), value)
+    typed = latest.select("ticker", "date", "line", *[values[c].alias(c) for c in fields])
     lost = [F.when(F.col(c).isNull() & (F.col(f"line.{c}") != ""), 1).otherwise(0) for c in fields]
     return typed.select("ticker", "date", *fields, sum(lost[1:], lost[0]).alias("unreadable"))
+
+
+def price_adjustments(bars: DataFrame, actions: DataFrame) -> DataFrame:
+    """What each split or dividend does to earlier prices and volumes of its ticker.
+
+    Returns ``ticker``, ``date`` (the first day without the old shares or the dividend),
+    ``price_factor`` and ``volume_factor``. The latest announcement of a day and kind
+    counts; withdrawn ones and values that are not above 0 do nothing. A dividend is
+    measured by the last close known before its day, and ignored unless that is higher.
+    Days after the ticker's last bar change nothing yet and are left out.
+    """
+    known = actions.where(F.col("kind").isin("split", "dividend")).groupBy("ticker", "ex_date").agg(*[
+        F.max_by(F.when(F.col("kind") == kind, F.col("value")), F.when(F.col("kind") == kind, F.col("fetched_at"))).alias(kind)
+        for kind in ("split", "dividend")
+    ])
+    usable = {c: F.when((F.col(c) > 0) & (F.col(c) < float("inf")), F.col(c)).alias(c) for c in ("split", "dividend")}
+    events = known.select("ticker", F.col("ex_date").alias("date"), *usable.values(), F.lit(None).cast("double").alias("close"))
+    days = bars.select("ticker", "date", *[F.lit(None).cast("double").alias(c) for c in usable], "close", F.lit(True).alias("bar"))
+    # On one day the event comes first, so the close before it is an earlier day's.
+    order = Window.partitionBy("ticker").orderBy("date", F.col("bar").asc_nulls_first())
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    placed = days.unionByName(events, allowMissingColumns=True).withColumns({
+        "before": F.last("close", ignorenulls=True).over(before),
+        "last": F.max(F.when(F.col("bar"), F.col("date"))).over(Window.partitionBy("ticker")),
+    })
+    share = F.when(F.col("before") > F.col("dividend"), F.col("dividend") / F.col("before")).otherwise(F.lit(0.0))
+    split = F.coalesce("split", F.lit(1.0))
+    return placed.where(F.col("bar").isNull() & (F.col("date") <= F.col("last"))).select(
+        "ticker", "date", ((1 - share) / split).alias("price_factor"), split.alias("volume_factor")
+    )
+
+
+def adjust_bars(bars: DataFrame, adjustments: DataFrame) -> DataFrame:
+    """Bars as if all later splits and dividends had happened before them.
+
+    Prices are multiplied by the factors of every later day, volumes likewise. The
+    factors are multiplied from the newest day back, in one pass over each series.
+    """
+    factors = ("price_factor", "volume_factor")
+    days = bars.select("*", *[F.lit(1.0).alias(c) for c in factors], F.lit(True).alias("bar"))
+    # Backwards in time, a day's bar comes before its event, which does not touch it.
+    back = Window.partitionBy("ticker").orderBy(F.col("date").desc(), F.col("bar").desc_nulls_last())
+    upto = back.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = days.unionByName(adjustments, allowMissingColumns=True).withColumns(
+        {f"all_{c}": F.product(c).over(upto) for c in factors}
+    )
+    price, volume = (F.col(f"all_{c}") for c in factors)
+    return running.where("bar").select(
+        "ticker", "date",
+        *[(F.col(c) * price).alias(c) for c in ("open", "high", "low", "close")],
+        (F.col("volume") * volume).alias("volume"),
+    )
