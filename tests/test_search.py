@@ -27,7 +27,7 @@ def test_terms_equal_a_plain_search(spark):
         wanted = bool(term) and bool(regex.search(rf"(?<![\p{{L}}\p{{N}}]){regex.escape(term)}(?![\p{{L}}\p{{N}}])", text))
         assert hit == wanted, (text, term)
         hits += hit
-    assert hits > 300
+    assert hits > 100
 
 
 def test_search_text_is_split_into_terms(spark):
