@@ -127,6 +127,18 @@ def test_encoding_equals_library_and_decodes(docs):
     for row in bpe.decode(bpe.encode(docs, RANKS), RANKS).collect():
         assert row["token_ids"] == library.encode_ordinary(row["text"] or "")
         assert bytes(row["data"]).decode() == (row["text"] or "")
+    both = bpe.encode(docs.withColumnRenamed("score", "data"), RANKS, data="data")
+    assert all(bytes(r["data"]).decode() == (r["text"] or "") for r in both.collect())
+
+
+def test_pieces_forgotten_and_merged_in_parts_give_the_same_ids(monkeypatch):
+    ranks = bpe.read_ranks(RANKS)
+    texts = [prose(80) for _ in range(20)]
+    whole = bpe.Codec(ranks).encode(texts)
+    monkeypatch.setattr(bpe, "KEPT", 100)
+    monkeypatch.setattr(bpe, "MERGED", 50)
+    codec = bpe.Codec(ranks)
+    assert [codec.encode([text])[0] for text in texts] == whole and codec.encode(texts) == whole
 
 
 def test_shards_are_near_equal_whole_and_gapless(docs):

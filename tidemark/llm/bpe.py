@@ -13,6 +13,7 @@ import base64
 import heapq
 import os
 from collections.abc import Iterator
+from functools import cached_property
 
 import duckdb
 import numpy as np
@@ -31,8 +32,9 @@ SPLIT = regex.compile(
 )
 #: Cuts a text at single spaces; no match of SPLIT spans two of these pieces.
 CHUNK = regex.compile(r" ?\S+|\s+(?!\S)|\s+")
-#: Pieces kept per worker between batches, and bytes above which a word is merged with a heap.
-PIECES_KEPT, LONG_WORD = 800_000, 256
+#: Characters of the pieces that a worker keeps between batches, bytes above which a word is
+#: merged with a heap, and bytes of new words that one query merges.
+KEPT, LONG_WORD, MERGED = 1 << 20, 256, 1 << 18
 
 MERGE_WORDS_SQL = """
 WITH RECURSIVE state(word, ids, final) AS (
@@ -51,7 +53,7 @@ WITH RECURSIVE state(word, ids, final) AS (
             SELECT word, unnest(ids[:-2]) AS first, unnest(ids[2:]) AS second, generate_subscripts(ids[2:], 1) AS pos
             FROM state WHERE NOT final
         ) p
-        JOIN merges m ON m.first = p.first AND m.second = p.second
+        JOIN {merges} m ON m.first = p.first AND m.second = p.second
         GROUP BY p.word
     ) b ON b.word = s.word
     WHERE NOT s.final
@@ -60,7 +62,7 @@ SELECT word, ids FROM state WHERE final
 """
 
 DECODE_SQL = """
-SELECT row, array_to_string(list_select((SELECT list(piece ORDER BY id) FROM vocabulary), places), '') AS letters
+SELECT row, array_to_string(list_select((SELECT list(piece ORDER BY id) FROM {vocabulary}), places), '') AS letters
 FROM encoded
 """
 
@@ -77,9 +79,15 @@ class Codec:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.kept: dict[str, list[int]] = {}
+        self.size = 0  # characters in ``kept``
         self.letters = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.tokens = {i: i for i in ranks.values()}  # one object for each id, whatever lists hold it
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
+
+    @cached_property
+    def merges(self) -> str:
+        """The table of pairs that merge, built when the first word needs it."""
+        ranks = self.ranks
         merges = [
             (ranks[token[:i]], ranks[token[i:]], rank)
             for token, rank in ranks.items()
@@ -90,20 +98,29 @@ class Codec:
         table = pa.table({"first": first, "second": second, "merged": merged})
         self.db.register("merge_rows", table)
         self.db.execute("CREATE TABLE merges AS SELECT * FROM merge_rows")
+        self.db.unregister("merge_rows")
+        return "merges"
+
+    @cached_property
+    def vocabulary(self) -> str:
+        """The table of every token's bytes, built when the first ids are decoded."""
         # Each byte travels as the character of the same number, so that text functions apply.
         pieces = pa.table(
             {
-                "id": pa.array(list(ranks.values()), pa.int32()),
-                "piece": pa.array([token.decode("latin-1") for token in ranks]),
+                "id": pa.array(list(self.ranks.values()), pa.int32()),
+                "piece": pa.array([token.decode("latin-1") for token in self.ranks]),
             }
         )
         self.db.register("piece_rows", pieces)
         self.db.execute("CREATE TABLE vocabulary AS SELECT * FROM piece_rows")
+        self.db.unregister("piece_rows")
+        return "vocabulary"
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """The ids of each text; no special tokens."""
-        if len(self.kept) > PIECES_KEPT:
+        if self.size > KEPT:
             self.kept.clear()
+            self.size = 0
         kept, found = self.kept, [CHUNK.findall(text) for text in texts]
         if new := set().union(*found).difference(kept):
             split = {chunk: SPLIT.findall(chunk) for chunk in new}
@@ -113,6 +130,7 @@ class Codec:
                 if chunk not in ids:
                     kept[chunk] = [i for word in words for i in ids.get(word) or kept[word]]
             kept.update(ids)
+            self.size += sum(map(len, new))
         return [[i for chunk in chunks for i in kept[chunk]] for chunks in found]
 
     def _merge(self, words: list[str]) -> dict[str, list[int]]:
@@ -126,19 +144,26 @@ class Codec:
                 ids[word] = self._merge_long(data)
             else:
                 rest[word] = data
-        if rest:
-            ends = np.cumsum([0, *map(len, rest.values())], dtype=np.int32)
-            letters = self.letters[np.frombuffer(b"".join(rest.values()), np.uint8)]
-            rows = {"word": np.arange(len(rest)), "letters": pa.ListArray.from_arrays(ends, letters)}
-            self.db.register("words", pa.table(rows))
-            merged = self.db.sql(MERGE_WORDS_SQL).to_arrow_table()
-            self.db.unregister("words")
-            lists, names = merged["ids"].combine_chunks(), list(rest)
-            ends, flat = lists.offsets.to_pylist(), [self.tokens[i] for i in lists.values.to_pylist()]
-            for n, k in enumerate(merged["word"].to_pylist()):
-                ids[names[k]] = flat[ends[n] : ends[n + 1]]
+        names, ends = list(rest), np.cumsum([0, *map(len, rest.values())])
+        cuts = np.searchsorted(ends, np.arange(MERGED, ends[-1], MERGED)).tolist()
+        for low, high in zip([0, *cuts], [*cuts, len(names)], strict=True):
+            ids.update(self._merge_rows({name: rest[name] for name in names[low:high]}))
         return ids
 
+    def _merge_rows(self, words: dict[str, bytes]) -> dict[str, list[int]]:
+        """The ids of some words by the recursive query."""
+        if not words:
+            return {}
+        ends = np.cumsum([0, *map(len, words.values())], dtype=np.int32)
+        letters = self.letters[np.frombuffer(b"".join(words.values()), np.uint8)]
+        rows = {"word": np.arange(len(words)), "letters": pa.ListArray.from_arrays(ends, letters)}
+        self.db.register("words", pa.table(rows))
+        merged = self.db.sql(MERGE_WORDS_SQL.format(merges=self.merges)).to_arrow_table()
+        self.db.unregister("words")
+        lists, names = merged["ids"].combine_chunks(), list(words)
+        ends, flat = lists.offsets.to_pylist(), [self.tokens[i] for i in lists.values.to_pylist()]
+        return {names[k]: flat[ends[n] : ends[n + 1]] for n, k in enumerate(merged["word"].to_pylist())}
+
     def _merge_long(self, data: bytes) -> list[int]:
         """The same contraction with a heap: the recursive query's steps grow with the square of a word's length."""
         ends = list(range(1, len(data) + 1))  # of the token that starts here; 0 once merged away
@@ -177,7 +202,7 @@ class Codec:
         places = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), pc.add(ids.flatten(), 1))
         rows = pa.table({"row": pa.array(range(len(ids)), pa.int32()), "places": places})
         self.db.register("encoded", rows)
-        found = self.db.sql(DECODE_SQL).fetchall()
+        found = self.db.sql(DECODE_SQL.format(vocabulary=self.vocabulary)).fetchall()
         self.db.unregister("encoded")
         out = [b""] * len(ids)
         for row, letters in found:
@@ -210,25 +235,29 @@ def _sizes(column: pa.Array) -> pa.Array:
     return pc.list_value_length(column) if pa.types.is_list(column.type) else pc.binary_length(column)
 
 
-def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def encode(
+    docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "token_ids", data: str | None = None
+) -> DataFrame:
     """Add ``ids``, the token ids of the column ``text``; a null text has none.
 
-    Every other column stays. An existing column ``ids`` is replaced.
+    With ``data``, that column holds the bytes which the ids decode to, found in the same
+    pass, so that a task needs one worker for both. Every other column stays. Existing
+    columns of the added names are replaced.
     """
     docs.sparkSession.sparkContext.addFile(ranks_path)
     name = os.path.basename(ranks_path)
-    docs = docs.drop(ids) if ids in docs.columns else docs
-    schema = T.StructType([*docs.schema, T.StructField(ids, T.ArrayType(T.IntegerType(), False))])
+    added = [ids, *([data] if data else [])]
+    docs = docs.select(*[c for c in docs.columns if c not in added])
+    kinds = [T.StructField(ids, T.ArrayType(T.IntegerType(), False)), T.StructField(data or "", T.BinaryType())]
+    schema = T.StructType([*docs.schema, *kinds[: len(added)]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(name)
         for whole in batches:
-            for batch in _slices(whole, text, 4 << 20):
-                texts = [t or "" for t in batch[text].to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.array(codec.encode(texts), pa.list_(pa.int32()))],
-                    names=[*batch.schema.names, ids],
-                )
+            for batch in _slices(whole, text, 1 << 20):
+                found = pa.array(codec.encode([t or "" for t in batch[text].to_pylist()]), pa.list_(pa.int32()))
+                decoded = [pa.array(codec.decode(found), pa.binary())] if data else []
+                yield pa.RecordBatch.from_arrays([*batch.columns, found, *decoded], names=[*batch.schema.names, *added])
 
     return docs.mapInArrow(run, schema)
 
@@ -256,7 +285,7 @@ def encode_documents(spark: SparkSession, folder: str, ranks_path: str | None =
     """Token counts of all documents, with digests of the ids and of the decoded bytes."""
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    return decode(encode(docs, path).drop("text"), path).select(
+    return encode(docs, path, data="data").select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", " ").cast("binary"), 256).alias("ids_sha256"),
