@@ -34,7 +34,7 @@ SPLIT = regex.compile(
 CHUNK = regex.compile(r" ?\S+|\s+(?!\S)|\s+")
 #: Characters of the pieces that a worker keeps between batches, bytes above which a word is
 #: merged with a heap, and bytes of new words that one query merges.
-KEPT, LONG_WORD, MERGED = 1 << 20, 256, 1 << 18
+KEPT, LONG_WORD, MERGED = 4 << 20, 256, 1 << 18
 
 MERGE_WORDS_SQL = """
 WITH RECURSIVE state(word, ids, final) AS (
@@ -254,7 +254,7 @@ def encode(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(name)
         for whole in batches:
-            for batch in _slices(whole, text, 1 << 20):
+            for batch in _slices(whole, text, 2 << 20):
                 found = pa.array(codec.encode([t or "" for t in batch[text].to_pylist()]), pa.list_(pa.int32()))
                 decoded = [pa.array(codec.decode(found), pa.binary())] if data else []
                 yield pa.RecordBatch.from_arrays([*batch.columns, found, *decoded], names=[*batch.schema.names, *added])
