@@ -12,7 +12,7 @@ from tests.helpers import data_dir
 from tidemark.operators import forecasting as M
 from tidemark.operators import samples as S
 from tidemark.plans import features, models, pipeline
-from tidemark.schemas import MODEL_INPUTS
+from tidemark.schemas import ARTICLES, MODEL_INPUTS, SENTIMENT_SCORES
 from tidemark.sources.tables import read_table
 
 INPUTS = ["a", "b"]
@@ -210,3 +210,47 @@ def test_built_dataset_has_a_row_for_every_bar_but_the_first(spark):
     for ticker, days in bars.groupby("ticker")["trade_date"]:
         days = sorted(days)
         assert (found[ticker].rows, found[ticker].first_date, found[ticker].last_date) == (len(days) - 1, days[1], days[-1])
+
+
+def test_scorer_learns_which_words_tell_the_score(spark, tmp_path):
+    """Made-up headlines in which one of three words tells the highest score."""
+    cutoff, pick = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc), np.random.default_rng(7)
+    words, filler = ["soars", "holds", "sinks"], ["shares", "market", "the", "bank", "today", "profit", "Zürich"]
+    articles, scores = [], []
+    for i in range(400):
+        kind = i % 3
+        title = " ".join([*pick.choice(filler, 6), words[kind], *pick.choice(filler, 6)])
+        articles.append((i, "A", cutoff, f"{title} {i}", None, None, None, None, "en"))
+        share = [0.8 if k == kind else 0.1 for k in range(3)]
+        when = cutoff - dt.timedelta(days=1) if i < 200 else cutoff + dt.timedelta(days=1)
+        if i < 390:
+            scores.append((i, when, "m", list(zip(["Positive", "neutral", "NEGATIVE"], share, strict=True))))
+    articles += [(900, "A", cutoff, "soars", None, None, None, None, "en"), (901, "B", cutoff, "soars", None, None, None, None, "en"),
+                 (902, "A", cutoff, " \n", None, None, None, None, "en"), (903, "A", cutoff, "sinkt", None, None, None, None, "de")]
+    tables = spark.createDataFrame(articles, ARTICLES), spark.createDataFrame(scores, SENTIMENT_SCORES)
+    found = {r.ingest_seq: r for r in pipeline.train_scorer(*tables, cutoff, str(tmp_path / "scorer")).collect()}
+    assert set(found) == {*range(200, 400), 900, 901} and found[900][1:4] == found[901][1:4]
+    right = 0
+    for i, row in found.items():
+        assert sum(row[1:4]) == pytest.approx(1) and min(row[1:4]) >= 0
+        assert (row.later_positive is None) == (i >= 390)
+        right += i < 400 and int(np.argmax(row[1:4])) == i % 3
+    assert right > 190
+    errors = spark.read.parquet(str(tmp_path / "scorer/errors")).first()
+    assert errors.articles == 190 and errors.error < errors.error_of_means / 2
+    nothing = pipeline.train_scorer(tables[0], tables[1].where("ingest_seq >= 200"), cutoff, str(tmp_path / "none"))
+    assert nothing.count() == 0 and nothing.columns == list(found[900].asDict())
+
+
+def test_training_scale_sees_no_later_value(spark):
+    rows = series(["A"], 100)
+    rows = [(t, d, None if i < 20 else a, b, r) for i, (t, d, a, b, r) in enumerate(rows)]
+    schema = "ticker string, date date, a double, b double, returns double"
+    later = [(t, d, a if i < 85 else 99.0, -50.0 if i >= 85 else b, r) for i, (t, d, a, b, r) in enumerate(rows)]
+    late_start = [(t, d, None if i < 85 else a, b, r) for i, (t, d, a, b, r) in enumerate(rows)]
+    first, second, third = (
+        [r.x for r in S.prepare_samples(spark.createDataFrame(v, schema), 5, inputs=INPUTS, fit_on="train")
+         .where("split = 'train'").orderBy("sample_pos").collect()]
+        for v in (rows, later, late_start))
+    assert first == second
+    assert all(day[0] == 0.0 for window in third for day in window)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import WHITE_SPACE_CLASS, combine_text, mentions_term, strip_space, with_breaks
@@ -107,11 +107,20 @@ def union_articles(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def first_incoming(incoming: DataFrame) -> DataFrame:
     """One incoming row per article key: the earliest by
-    ``(fetched_at, batch, page, position)``."""
-    arrival = F.struct("fetched_at", "batch", "page", "position")
-    payload = [c for c in incoming.columns if c not in ARTICLE_KEY]
-    best = incoming.groupBy(*ARTICLE_KEY).agg(F.min_by(F.struct(*payload), arrival).alias("__row"))
-    return best.select(*ARTICLE_KEY, "__row.*")
+    ``(fetched_at, batch, page, position)``.
+
+    The winners are found by their place in the feed; article texts are not grouped.
+    """
+    place = ["batch", "page", "position"]
+    first = incoming.groupBy(*ARTICLE_KEY).agg(F.min(F.struct("fetched_at", *place)).alias("first"))
+    return incoming.join(first.select(*[F.col(f"first.{c}") for c in place]), place, "left_semi")
+
+
+def without_known(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Incoming articles whose key no stored row has; NULLs in a key are equal."""
+    known = stored.select(*[F.col(k).alias(f"__known_{k}") for k in ARTICLE_KEY])
+    same = [F.col(k).eqNullSafe(F.col(f"__known_{k}")) for k in ARTICLE_KEY]
+    return incoming.join(known, same, "left_anti")
 
 
 def number_in_order(rows: DataFrame, order: list[str], first: int, out: str = "ingest_seq") -> DataFrame:
@@ -123,18 +132,12 @@ def number_in_order(rows: DataFrame, order: list[str], first: int, out: str = "i
     each partition its offset.
     """
     staged = checkpointed(rows.orderBy(*order).withColumn("__mono", F.monotonically_increasing_id()))
-    part = F.shiftright(F.col("__mono"), 33)
-    counts = staged.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()
-    offsets: list = []
-    running = 0
-    for row in sorted(counts, key=lambda r: r["p"]):
-        offsets += [F.lit(row["p"]), F.lit(running)]
-        running += row["n"]
-    if not offsets:
-        return staged.drop("__mono").withColumn(out, F.lit(None).cast("bigint"))
-    local = F.col("__mono") - F.shiftleft(part, 33)
-    offset = F.element_at(F.create_map(*offsets), part)
-    return staged.withColumn(out, (F.lit(first) + offset + local).cast("bigint")).drop("__mono")
+    staged = staged.withColumn("__part", F.shiftright("__mono", 33))
+    counts = staged.groupBy("__part").agg(F.count("*").alias("__rows"))
+    before = F.sum("__rows").over(Window.orderBy("__part")) - F.col("__rows")
+    place = F.lit(first) + F.col("__before") + F.col("__mono") - F.shiftleft("__part", 33)
+    numbered = staged.join(counts.select("__part", before.alias("__before")), "__part")
+    return numbered.withColumn(out, place.cast("bigint")).drop("__mono", "__part", "__before")
 
 
 def refresh_articles(stored: DataFrame, incoming: DataFrame, language: str = ENGLISH,
@@ -163,12 +166,7 @@ def refresh_articles(stored: DataFrame, incoming: DataFrame, language: str = ENG
         return numbered.select(*ARTICLE_COLUMNS)
     stored_best = dedup_articles(stored)
     fresh = first_incoming(english)
-    known = stored.select(*[F.col(k).alias(f"__known_{k}") for k in ARTICLE_KEY])
-    cond = None
-    for k in ARTICLE_KEY:
-        c = F.col(k).eqNullSafe(F.col(f"__known_{k}"))
-        cond = c if cond is None else cond & c
-    new = fresh.join(known, cond, "left_anti")
+    new = without_known(fresh, stored)
     numbered = number_in_order(new, ["fetched_at", "batch", "page", "position"], (top or 0) + 1)
     return stored_best.unionByName(numbered.select(*ARTICLE_COLUMNS))
 

@@ -87,9 +87,11 @@ def feature_matrix(features: DataFrame, inputs: Sequence[str] = MODEL_INPUTS,
     )
 
 
-def fill_gaps(features: DataFrame, columns: Sequence[str], keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+def fill_gaps(features: DataFrame, columns: Sequence[str], keys: Sequence[str] = DEFAULT_KEYS,
+              leading: bool = True) -> DataFrame:
     """Adds a filled copy of each column: the last earlier value, then for
-    leading gaps the first later one. An all-NULL column stays NULL.
+    leading gaps the first later one. An all-NULL column stays NULL. Without
+    ``leading`` no value comes from a later row, and leading gaps stay NULL.
 
     The backward part reads the whole partition once (an unbounded frame),
     rather than a shrinking frame that would be quadratic in series length.
@@ -100,7 +102,7 @@ def fill_gaps(features: DataFrame, columns: Sequence[str], keys: Sequence[str] =
     filled = [
         F.coalesce(
             F.last(F.col(c).cast("double"), ignorenulls=True).over(upto),
-            F.first(F.col(c).cast("double"), ignorenulls=True).over(whole),
+            F.first(F.col(c).cast("double"), ignorenulls=True).over(whole) if leading else F.lit(None),
         ).alias(filled_name(c))
         for c in columns
     ]
@@ -276,10 +278,11 @@ def prepare_samples(features: DataFrame, length: int = 90, horizon: int = 1, tes
     """Scaled input windows with next-return targets and a time-ordered split.
 
     ``fit_on="all"`` fits the scaler over every row, as the dashboard does;
-    ``fit_on="train"`` fits it only on rows the training samples touch, so no
-    validation or test value shapes the scaling.
+    ``fit_on="train"`` fits it only on rows the training samples touch, and leading
+    gaps count as the median instead of taking a later value, so no validation or
+    test value shapes a training sample.
     """
-    df = with_positions(fill_gaps(features, [*inputs, TARGET], keys), keys)
+    df = with_positions(fill_gaps(features, [*inputs, TARGET], keys, leading=fit_on == "all"), keys)
     fit_rows = None
     if fit_on == "train":
         samples = F.greatest(F.col("__n") - F.lit(length + horizon - 1), F.lit(0)).cast("double")

@@ -7,7 +7,8 @@ articles to score are spread by article key first, so a ticker drawing much of
 the news does not pile onto one task.
 
 ``LexiconScorer``, a small deterministic word-list model, serves as a baseline;
-any other classifier comes in through its own factory.
+any other classifier comes in through its own factory. ``fit_text_scorer`` learns
+one from stored scores instead; it scores inside the JVM.
 """
 
 from __future__ import annotations
@@ -17,6 +18,10 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -114,3 +119,45 @@ def score_sentiment(articles: DataFrame, scores: DataFrame, factory: ScorerFacto
     scored = score_texts(pending, factory, batch_size)
     stamp = scored_at if isinstance(scored_at, F.Column) else F.lit(scored_at).cast("timestamp")
     return scored.select("ingest_seq", stamp.alias("scored_at"), F.lit(model).alias("model"), "scores")
+
+
+def fit_text_scorer(scored: DataFrame, buckets: int = 1 << 15, penalty: float = 1e-3) -> PipelineModel:
+    """Learn the three probabilities from texts that already have them.
+
+    ``scored`` has ``text`` and the three probabilities. Words and pairs of neighbouring
+    words are hashed into ``buckets`` inputs of a multinomial regression. Each text counts
+    once for every class, weighted by that class's probability, so the model learns the
+    probabilities and not just the likeliest class.
+    """
+    classes = F.array(*[F.struct(F.lit(float(i)).alias("label"), F.greatest(F.col(c), F.lit(1e-6)).alias("weight"))
+                        for i, c in enumerate(SENTIMENT_LABELS)])
+    rows = scored.select("text", F.inline(classes))
+    return Pipeline(stages=[
+        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\p{L}\p{N}]+", gaps=False),
+        NGram(inputCol="words", outputCol="pairs"),
+        HashingTF(inputCol="words", outputCol="word_counts", numFeatures=buckets, binary=True),
+        HashingTF(inputCol="pairs", outputCol="pair_counts", numFeatures=buckets, binary=True),
+        VectorAssembler(inputCols=["word_counts", "pair_counts"], outputCol="features"),
+        LogisticRegression(family="multinomial", weightCol="weight", regParam=penalty, maxIter=50),
+    ]).fit(rows)
+
+
+def apply_text_scorer(model: PipelineModel, texts: DataFrame) -> DataFrame:
+    """Add the three probabilities to rows with a ``text``; equal texts get equal ones."""
+    found = model.transform(texts).withColumn("__p", vector_to_array("probability"))
+    return found.select(*texts.columns, *[F.col("__p")[i].alias(c) for i, c in enumerate(SENTIMENT_LABELS)])
+
+
+def scorer_errors(predicted: DataFrame, means: dict[str, float]) -> DataFrame:
+    """Mean absolute error against the scores that came later, beside always giving ``means``.
+
+    ``predicted`` has the three probabilities and the later ones as ``later_<label>``;
+    only complete later scores count.
+    """
+    later = {c: F.col(f"later_{c}") for c in SENTIMENT_LABELS}
+    known = predicted.where(sum(later.values(), F.lit(0.0)).isNotNull())
+    return known.agg(
+        F.count("*").alias("articles"),
+        F.avg(sum((F.abs(F.col(c) - value) for c, value in later.items()), F.lit(0.0)) / 3).alias("error"),
+        F.avg(sum((F.abs(means[c] - value) for c, value in later.items()), F.lit(0.0)) / 3).alias("error_of_means"),
+    )

@@ -5,10 +5,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import session
+from tidemark.functions.scores import SENTIMENT_LABELS
+from tidemark.functions.text import combine_text, has_visible_text
 from tidemark.operators import articles as A
 from tidemark.operators import bars as B
 from tidemark.operators import evaluation as E
@@ -23,6 +26,7 @@ from tidemark.sources.prices import scan_prices
 from tidemark.sources.tables import read_table
 
 LEXICON_MODEL = "lexicon-v1"
+SCORER_CUTOFF = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc)
 
 
 def _next_scoring_time(scores: DataFrame) -> dt.datetime:
@@ -60,6 +64,38 @@ def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.scores_to_columns(new)
 
 
+def train_scorer(articles: DataFrame, scores: DataFrame, cutoff: dt.datetime, path: str) -> DataFrame:
+    """Learn a scorer from the scores stored before ``cutoff``, save it, and score all other articles.
+
+    The saved scorer lies in ``path``/scorer, its error on later scores in ``path``/errors.
+    Returns every remaining article with the scorer's probabilities and its later scores;
+    no rows if there is nothing to learn from.
+    """
+    readable = A.filter_english(A.dedup_articles(articles)).select("ingest_seq", combine_text().alias("text"))
+    readable = readable.where(has_visible_text(F.col("text")))
+    early = S.latest_scores(scores.where(F.col("scored_at") < F.lit(cutoff))).dropna()
+    texts = session.checkpointed(readable.join(early, "ingest_seq", "left"))
+    known, rest = texts.where("positive IS NOT NULL"), texts.where("positive IS NULL").select("ingest_seq", "text")
+    later = S.latest_scores(scores).select("ingest_seq", *[F.col(c).alias(f"later_{c}") for c in SENTIMENT_LABELS])
+    means = known.agg(*[F.avg(c).alias(c) for c in SENTIMENT_LABELS]).first().asDict()
+    if means["positive"] is None:
+        nothing = [F.lit(None).cast("double").alias(c) for c in SENTIMENT_LABELS]
+        return rest.limit(0).select("ingest_seq", *nothing).join(later, "ingest_seq")
+    scoring.fit_text_scorer(known).save(f"{path}/scorer")
+    scored = scoring.apply_text_scorer(PipelineModel.load(f"{path}/scorer"), rest).drop("text")
+    scored.join(later, "ingest_seq", "left").write.parquet(f"{path}/scores")
+    found = articles.sparkSession.read.parquet(f"{path}/scores")
+    scoring.scorer_errors(found, means).write.parquet(f"{path}/errors")
+    return found
+
+
+def train_sentiment_scorer(spark: SparkSession, data_dir: str, cutoff: dt.datetime = SCORER_CUTOFF) -> DataFrame:
+    """Scores learned from those stored so far, beside the ones that came later."""
+    session.prepare(spark)
+    path = session.new_output_dir(spark, "scorer")
+    return train_scorer(read_table(spark, data_dir, "articles"), read_table(spark, data_dir, "sentiment_scores"), cutoff, path)
+
+
 def build_feature_dataset(spark: SparkSession, data_dir: str, start: dt.date | None = None,
                           end: dt.date | None = None) -> DataFrame:
     """Bars, refreshed articles, new scores, daily sentiment, features, stored.

@@ -15,21 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.time import CSV_TIME_FORMAT, parse_feed_time
+from tidemark.sources.tables import CSV_OPTIONS
 
 CSV_LAYOUT = ["ticker", "publishedAt", "title", "description", "snippet", "source", "url"]
 CSV_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in CSV_LAYOUT])
 ARTICLE_CSV_COLUMNS = ["ticker", "published_at", "title", "description", "snippet", "source", "url"]
 
-_CSV_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
-}
-
 
 def write_article_csv(articles: DataFrame, path: str) -> None:
     """Write articles in arrival (``ingest_seq``) order as headed CSV part files.
@@ -42,7 +33,7 @@ def write_article_csv(articles: DataFrame, path: str) -> None:
         F.date_format("published_at", CSV_TIME_FORMAT).alias("publishedAt"),
         "title", "description", "snippet", "source", "url",
     )
-    out.write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
+    out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def empty_articles_csv(spark: SparkSession) -> DataFrame:
@@ -60,7 +51,7 @@ def read_article_csv(spark: SparkSession, path: str) -> DataFrame:
     table rather than failing.
     """
     try:
-        raw = spark.read.schema(CSV_SCHEMA).options(**_CSV_OPTIONS).csv(path)
+        raw = spark.read.schema(CSV_SCHEMA).options(**CSV_OPTIONS).csv(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return empty_articles_csv(spark)

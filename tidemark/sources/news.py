@@ -30,6 +30,17 @@ INCOMING_COLUMNS = [
 ]
 
 
+def single_pages(pages: DataFrame) -> DataFrame:
+    """One row per ``(batch, page)``, however often it landed.
+
+    Only the keys are grouped; bodies move only for pages that landed repeatedly.
+    """
+    key = ["batch", "page"]
+    repeated = pages.groupBy(*key).agg(F.count("*").alias("landed")).where("landed > 1").select(*key)
+    once = pages.join(repeated, key, "left_anti")
+    return once.unionByName(pages.join(repeated, key, "left_semi").dropDuplicates(key))
+
+
 def parse_news_pages(pages: DataFrame, observation: Observation | None = None) -> DataFrame:
     """One article row per element of each usable page's ``data`` array.
 
@@ -43,7 +54,7 @@ def parse_news_pages(pages: DataFrame, observation: Observation | None = None) -
     With an ``observation``, the distinct pages, error pages and unparsable
     bodies are counted in the same pass (``observation.get`` after an action).
     """
-    distinct = pages.dropDuplicates(["batch", "page"])
+    distinct = single_pages(pages)
     ok = F.col("status") == 200
     flagged = distinct.select(
         "batch", "page", "ticker", "fetched_at", ok.alias("__ok"),
@@ -80,19 +91,17 @@ def page_health(pages: DataFrame) -> DataFrame:
     A page is unparsable when its status is 200 but its body is not a JSON
     object carrying a ``data`` array.
     """
-    distinct = pages.dropDuplicates(["batch", "page"])
-    flagged = distinct.select(
-        "ticker", "status",
-        F.when(is_json_object_text(F.col("body")), F.from_json("body", PAGE_BODY)["data"]).alias("data"),
-    )
+    data = F.when(is_json_object_text(F.col("body")), F.from_json("body", PAGE_BODY)["data"])
+    sizes = pages.select("batch", "page", "ticker", "status", F.when(data.isNotNull(), F.size(data)).alias("size"))
+    flagged = sizes.dropDuplicates(["batch", "page"])
     ok = F.col("status") == 200
     landed = pages.groupBy("ticker").agg(F.count("*").alias("landed"))
     counts = flagged.groupBy("ticker").agg(
         F.count("*").alias("pages"),
         F.count_if(~ok).alias("error_pages"),
-        F.count_if(ok & F.col("data").isNull()).alias("unparsable_pages"),
-        F.count_if(ok & (F.size("data") == 0)).alias("empty_pages"),
-        F.sum(F.when(ok, F.size("data")).otherwise(0)).cast("bigint").alias("articles"),
+        F.count_if(ok & F.col("size").isNull()).alias("unparsable_pages"),
+        F.count_if(ok & (F.col("size") == 0)).alias("empty_pages"),
+        F.sum(F.when(ok, F.col("size")).otherwise(0)).cast("bigint").alias("articles"),
     )
     return (
         counts.join(landed, "ticker")

@@ -29,13 +29,13 @@ def start_table(articles: DataFrame, table_path: str) -> None:
 def apply_pages(spark: SparkSession, pages: DataFrame, table_path: str, language: str = "en") -> int:
     """Append the articles of ``pages`` whose keys the table lacks; returns the count."""
     stored = spark.read.schema(ARTICLES).parquet(table_path)
-    fresh = A.first_incoming(A.filter_english(N.parse_news_pages(pages), language))
-    known = stored.select(*[F.col(k).alias(f"__known_{k}") for k in A.ARTICLE_KEY])
-    cond = None
-    for k in A.ARTICLE_KEY:
-        c = F.col(k).eqNullSafe(F.col(f"__known_{k}"))
-        cond = c if cond is None else cond & c
-    new = fresh.join(known, cond, "left_anti")
+    fresh = session.checkpointed(A.first_incoming(A.filter_english(N.parse_news_pages(pages), language)))
+    # Only articles published in the batch's time span can hold its keys; the scan skips older files.
+    first, last = fresh.agg(F.unix_micros(F.min("published_at")), F.unix_micros(F.max("published_at"))).first()
+    near = F.col("published_at").isNull()
+    if first is not None:
+        near = near | F.col("published_at").between(*[F.timestamp_micros(F.lit(t)) for t in (first, last)])
+    new = A.without_known(fresh, stored.where(near))
     top = stored.agg(F.max("ingest_seq").alias("m")).collect()[0]["m"]
     numbered = A.number_in_order(new, ["fetched_at", "batch", "page", "position"], (top or 0) + 1)
     rows = numbered.select(*ARTICLE_COLUMNS)

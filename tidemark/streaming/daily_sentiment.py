@@ -108,7 +108,8 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folder: st
     days = read_log(spark, f"{folder}/article_days", ARTICLE_DAYS)
     touched = days.join(slice_.select("ingest_seq"), "ingest_seq").select("ticker", "date").distinct()
     affected = days.join(touched, ["ticker", "date"], "left_semi")
-    log = scores_log(spark, folder)
+    # Of the logged scores only those of the touched days are grouped.
+    log = scores_log(spark, folder).join(affected.select("ingest_seq"), "ingest_seq", "left_semi")
     (_day_means(affected, log).withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("append")
      .partitionBy("batch_id").parquet(f"{folder}/daily"))

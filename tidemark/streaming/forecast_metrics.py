@@ -36,7 +36,7 @@ METRICS_LOG = T.StructType(
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str, forecasts: DataFrame) -> None:
     price_bars.apply_batch(batch, batch_id, f"{folder}/bars")
     touched = batch.select("ticker").distinct()
-    bars = price_bars.current_bars(spark, f"{folder}/bars").join(touched, "ticker", "left_semi")
+    bars = price_bars.current_bars(spark, f"{folder}/bars", touched)
     returns = B.price_returns(bars.select("ticker", F.col("trade_date").alias("date"), "close"))
     mine = forecasts.join(touched, "ticker", "left_semi")
     metrics = E.run_ticker_metrics(E.forecast_pairs(mine, returns))

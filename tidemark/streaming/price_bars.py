@@ -56,9 +56,15 @@ def _landings(spark: SparkSession, log_path: str) -> DataFrame:
     return base.unionByName(slices.where(F.col("batch_id") > upto).drop("batch_id"))
 
 
-def current_bars(spark: SparkSession, log_path: str) -> DataFrame:
-    """The bar table as of now: per key, the landing with the latest ``fetched_at``."""
-    return _latest(_landings(spark, log_path)).select(*BAR_COLUMNS)
+def current_bars(spark: SparkSession, log_path: str, tickers: DataFrame | None = None) -> DataFrame:
+    """The bar table as of now: per key, the landing with the latest ``fetched_at``.
+
+    With ``tickers`` only theirs, chosen before anything is grouped.
+    """
+    landed = _landings(spark, log_path)
+    if tickers is not None:
+        landed = landed.join(tickers, "ticker", "left_semi")
+    return _latest(landed).select(*BAR_COLUMNS)
 
 
 def compact(spark: SparkSession, log_path: str) -> None:
