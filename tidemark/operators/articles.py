@@ -156,7 +156,8 @@ def refresh_articles(stored: DataFrame, incoming: DataFrame, language: str = ENG
     ``force`` rebuilds the table from the incoming articles alone, numbering
     after the old table; the old table is only read, never deleted first.
     """
-    english = filter_english(incoming, language)
+    # Parsed once; the winners are then picked by key and fetched with their texts.
+    english = checkpointed(filter_english(incoming, language))
     if since_mark is not None:
         english = articles_since_mark(english, stored, since_mark)
     top = stored.agg(F.max("ingest_seq").alias("m")).collect()[0]["m"]

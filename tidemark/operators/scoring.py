@@ -121,7 +121,7 @@ def score_sentiment(articles: DataFrame, scores: DataFrame, factory: ScorerFacto
     return scored.select("ingest_seq", stamp.alias("scored_at"), F.lit(model).alias("model"), "scores")
 
 
-def fit_text_scorer(scored: DataFrame, buckets: int = 1 << 15, penalty: float = 1e-3) -> PipelineModel:
+def fit_text_scorer(scored: DataFrame, buckets: int = 1 << 13, penalty: float = 0.03) -> PipelineModel:
     """Learn the three probabilities from texts that already have them.
 
     ``scored`` has ``text`` and the three probabilities. Words and pairs of neighbouring
@@ -138,7 +138,7 @@ def fit_text_scorer(scored: DataFrame, buckets: int = 1 << 15, penalty: float =
         HashingTF(inputCol="words", outputCol="word_counts", numFeatures=buckets, binary=True),
         HashingTF(inputCol="pairs", outputCol="pair_counts", numFeatures=buckets, binary=True),
         VectorAssembler(inputCols=["word_counts", "pair_counts"], outputCol="features"),
-        LogisticRegression(family="multinomial", weightCol="weight", regParam=penalty, maxIter=50),
+        LogisticRegression(family="multinomial", weightCol="weight", regParam=penalty, maxIter=30, standardization=False),
     ]).fit(rows)
 
 

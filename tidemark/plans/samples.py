@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import session
 from tidemark.operators import samples as S
+from tidemark.operators.scalers import monthly_summaries, scalers_by_month
 from tidemark.plans.features import feature_frame, materialized_features
 
 SERVING_LENGTH = 90
@@ -34,6 +35,14 @@ def approx_robust_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("ticker", "feature", "q25", "center", "q75", "scale")
 
 
+def monthly_scalers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The robust scaler as of every month's end, from stored monthly summaries alone."""
+    summaries = monthly_summaries(feature_frame(spark, data_dir))
+    path = session.new_output_dir(spark, "monthly-summaries")
+    summaries.write.partitionBy("month").parquet(path)
+    return scalers_by_month(spark.read.schema(summaries.schema).parquet(path))
+
+
 def robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled input vectors scaled by each ticker's robust scaler."""
     return S.robust_scale(feature_frame(spark, data_dir))
