@@ -9,6 +9,7 @@ from tidemark.plans import features_sql as S
 CASES = [
     ("daily_market_features", P.daily_market_features, S.DAILY_MARKET_FEATURES_SQL, ["ticker", "date"]),
     ("refresh_feature_table", P.refresh_feature_table, S.REFRESH_FEATURE_TABLE_SQL, ["ticker", "date"]),
+    ("point_in_time_features", P.point_in_time_features, S.POINT_IN_TIME_FEATURES_SQL, ["ticker", "date"]),
     ("merge_sentiment_prices", P.merge_sentiment_prices_job, S.MERGE_SENTIMENT_PRICES_SQL, ["ticker", "date"]),
     ("price_returns", P.price_returns, S.PRICE_RETURNS_SQL, ["ticker", "date"]),
     ("volume_change", P.volume_change, S.VOLUME_CHANGE_SQL, ["ticker", "date"]),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark import session
 from tidemark.operators import bars as B
+from tidemark.operators import point_in_time
 from tidemark.operators.refresh import feature_changes
 from tidemark.operators.sentiment import daily_sentiment, merge_sentiment_prices
 from tidemark.schemas import FEATURE_COLUMNS
@@ -82,6 +83,13 @@ def refresh_feature_table(spark: SparkSession, data_dir: str, since: dt.datetime
     return update_features(spark, path, data_dir, since)
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table as each day's forecaster saw it: only the targets know later bars."""
+    session.prepare(spark)
+    tables = [read_table(spark, data_dir, name) for name in ("prices", "articles", "sentiment_scores")]
+    return store_features(spark, point_in_time.point_in_time_features(*tables))
+
+
 def merge_sentiment_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars with that day's mean news sentiment (NULL without news)."""
     bars = _bars(spark, data_dir)

@@ -168,3 +168,29 @@ SELECT n.*, CASE WHEN o.ticker IS NULL THEN 'insert' ELSE 'update' END AS change
 FROM now n LEFT JOIN stored o ON n.ticker = o.ticker AND n.date = o.date
 WHERE o.ticker IS NULL OR NOT ({_SAME})
 """
+
+# The whole feature table built anew for every ticker and day, from what had landed by
+# six in the morning (UTC) of the next day. Series are named "<ticker>@<day>"; only the
+# row of that day is kept, with the targets of the table built from everything.
+_MOMENT = "timezone('UTC', {day} + INTERVAL 30 HOUR)"
+POINT_IN_TIME_FEATURES_SQL = f"""
+WITH known AS (
+  WITH prices AS (
+    SELECT p.* REPLACE (p.ticker || '@' || d.day AS ticker)
+    FROM main.prices p JOIN (SELECT DISTINCT ticker, trade_date AS day FROM main.prices) d
+      ON p.ticker = d.ticker AND p.trade_date <= d.day AND p.fetched_at < {_MOMENT.format(day="d.day")}
+  ),
+  articles AS (
+    SELECT * REPLACE (ticker || '@' || CAST(timezone('UTC', published_at) AS DATE) AS ticker) FROM main.articles
+  ),
+  sentiment_scores AS (
+    SELECT s.* FROM main.sentiment_scores s JOIN main.articles a ON s.ingest_seq = a.ingest_seq
+    WHERE s.scored_at < {_MOMENT.format(day="CAST(timezone('UTC', a.published_at) AS DATE)")}
+  ),
+  {DAILY_MARKET_FEATURES_SQL.removeprefix("WITH ")}
+),
+whole AS ({DAILY_MARKET_FEATURES_SQL})
+SELECT k.* REPLACE (w.ticker AS ticker, w.target_next_day_change AS target_next_day_change,
+                    w.target_next_day_up AS target_next_day_up)
+FROM known k JOIN whole w ON k.ticker = w.ticker || '@' || w.date AND k.date = w.date
+"""
