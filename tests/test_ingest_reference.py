@@ -21,6 +21,7 @@ CASES = [
     ("scores_to_columns", sentiment.scores_to_columns, sentiment_sql.SCORES_TO_COLUMNS_SQL, ["ingest_seq", "scored_at"]),
     ("apply_latest_scores", sentiment.apply_latest_scores, sentiment_sql.APPLY_LATEST_SCORES_SQL, ["ingest_seq"]),
     ("daily_sentiment", sentiment.daily_sentiment, sentiment_sql.DAILY_SENTIMENT_SQL, ["ticker", "date"]),
+    ("shared_news_sentiment", sentiment.shared_news_sentiment, news_sql.SHARED_NEWS_SENTIMENT_SQL, ["ticker", "date"]),
     ("articles_to_score", sentiment.articles_to_score, sentiment_sql.ARTICLES_TO_SCORE_SQL, ["ingest_seq"]),
     ("blank_text_articles", sentiment.blank_text_articles, sentiment_sql.BLANK_TEXT_ARTICLES_SQL, ["ingest_seq"]),
     ("combine_article_text", sentiment.combine_article_text, sentiment_sql.COMBINE_ARTICLE_TEXT_SQL, ["ingest_seq"]),

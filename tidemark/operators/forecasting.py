@@ -149,14 +149,15 @@ def fit_linear_window_model(xtr: np.ndarray, ytr: np.ndarray, xva: np.ndarray, y
 
 def split_samples(pdf: pd.DataFrame, cfg: TrainConfig) -> list[tuple[np.ndarray, np.ndarray]]:
     """Windows and targets of the train, validation and test samples, those without a target left out."""
-    x, y = _group_arrays(pdf)
+    x, y = group_arrays(pdf)
     xs, ys = cut_windows_np(x, y, cfg.length, cfg.horizon)
     cuts = [0, *split_cuts(len(ys), cfg.test, cfg.validation), len(ys)]
     parts = [(xs[a:b], ys[a:b]) for a, b in zip(cuts, cuts[1:])]
     return [(part[~np.isnan(target)], target[~np.isnan(target)]) for part, target in parts]
 
 
-def _group_arrays(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def group_arrays(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Inputs (0 where missing) and targets of one series in the order of its rows."""
     pdf = pdf.sort_values("pos")
     x = np.stack([np.asarray(v, dtype=float) for v in pdf["x"].to_numpy()]) if len(pdf) else np.zeros((0, 0))
     x = np.nan_to_num(x, nan=0.0)
@@ -362,7 +363,7 @@ def fold_rows(rows: DataFrame, folds: int = 5, keys: Sequence[str] = DEFAULT_KEY
 def _cv_group(pdf: pd.DataFrame, keys: Sequence[str], cfg: TrainConfig) -> pd.DataFrame:
     key_values = {k: pdf[k].iloc[0] for k in keys}
     pdf = pdf.sort_values("pos")
-    x, y = _group_arrays(pdf)
+    x, y = group_arrays(pdf)
     xs, ys = cut_windows_np(x, y, cfg.length, cfg.horizon)
     dates = pdf["date"].to_numpy()[cfg.length + cfg.horizon - 1:][: len(ys)]
     end = int(pdf["fold_end"].iloc[0])

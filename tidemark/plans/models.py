@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark import session
 from tidemark.operators import evaluation as E
+from tidemark.operators import forecast_studies
 from tidemark.operators import forecasting as M
 from tidemark.operators import samples as S
 from tidemark.plans.features import feature_frame, materialized_features
@@ -147,6 +148,16 @@ def select_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def news_forecast_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, whether news sentiment brings forecasts closer to unseen returns."""
+    return forecast_studies.news_forecast_gain(M.scaled_rows(feature_frame(spark, data_dir)), TRAINING)
+
+
+def forecast_ten_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, a forecast for each of the next ten trading days and how good such forecasts were."""
+    return forecast_studies.forecast_horizons(M.scaled_rows(feature_frame(spark, data_dir)), TRAINING)
+
+
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five expanding folds per ticker: per-fold held-out metrics and their
     unweighted mean (the row with a NULL fold)."""

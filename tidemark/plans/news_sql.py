@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tidemark.functions.text import WHITE_SPACE_CLASS
+from tidemark.plans.features_sql import SENTIMENT_CTE
 
 # The three feed spellings of a publication time, parsed only when the text
 # has exactly that shape; anything else is NULL.
@@ -163,3 +164,28 @@ SELECT r.batch, r.ticker, count(j.batch) AS delivered, count(*) FILTER (outside)
        count(*) FILTER (other) AS off_language, count(*) FILTER (off_topic) AS off_topic
 FROM news_requests r LEFT JOIN judged j ON r.batch = j.batch GROUP BY r.batch, r.ticker
 """
+
+# Every English story compared with every company's ticker and name.
+_TRIMMED = f"regexp_replace(name, '^[{WHITE_SPACE_CLASS}]+|[{WHITE_SPACE_CLASS}]+$', '', 'g')"
+SHARED_NEWS_SENTIMENT_SQL = f"""
+WITH {SENTIMENT_CTE},
+stories AS (
+  SELECT min(ingest_seq) AS ingest_seq, list(DISTINCT ticker) AS fetched_for
+  FROM articles GROUP BY title, published_at
+),
+terms AS (
+  SELECT company, {_TRIMMED} AS term
+  FROM (SELECT ticker AS company, unnest([ticker, company_name]) AS name FROM companies)
+),
+named AS (
+  SELECT DISTINCT t.company, a.ingest_seq, CAST(timezone('UTC', a.published_at) AS DATE) AS date,
+         NOT list_contains(s.fetched_for, t.company) AS borrowed
+  FROM stories s JOIN articles a USING (ingest_seq)
+    JOIN terms t ON length(t.term) > 0 AND contains(lower({_TEXT}), lower(t.term))
+  WHERE a.language = 'en' AND a.published_at IS NOT NULL
+    AND CASE WHEN contains(lower({_TEXT}), lower(t.term)) THEN {_mentions("t.term")} END
+)
+SELECT n.company AS ticker, n.date, count(*) AS articles, count(*) FILTER (WHERE n.borrowed) AS borrowed,
+       avg(l.positive) AS positive, avg(l.neutral) AS neutral, avg(l.negative) AS negative
+FROM named n LEFT JOIN latest l USING (ingest_seq) GROUP BY n.company, n.date
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import session
 from tidemark.functions.text import combine_text
+from tidemark.operators import mentions
 from tidemark.operators import sentiment as S
 from tidemark.sources.tables import read_table
 
@@ -63,3 +64,6 @@ def missing_score_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.missing_score_counts(articles, scores)
 
 
+def shared_news_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sentiment in which an article counts for every company that its text names."""
+    return mentions.shared_news_sentiment(*_tables(spark, data_dir, "articles", "companies", "sentiment_scores"))
