@@ -25,13 +25,13 @@ from pyspark.sql import types as T
 from tidemark.llm.common import fold, read
 
 WORD = regex.compile(r"\p{L}+")
-#: Feature table size, words in one chain (longer texts are several chains), words kept per worker.
+#: Feature table size, words in one training chain and in one block of a text, words kept per worker.
 BUCKETS, CHAIN, KEPT = 1 << 16, 64, 500_000
 
 
 def features(word: str, lexicon: frozenset[str]) -> list[int]:
     """Hashed features of a lower-case word: lexicon entry, affixes, letter pairs and triples."""
-    padded = f"^{word[:40]}$"
+    padded = f"^{word}$"
     found = [f"p{word[:2]}", f"p{word[:3]}", f"s{word[-2:]}", f"s{word[-3:]}", "bias"]
     found += [padded[i : i + 2] for i in range(len(padded) - 1)]
     found += [padded[i : i + 3] for i in range(len(padded) - 2)]
@@ -40,21 +40,25 @@ def features(word: str, lexicon: frozenset[str]) -> list[int]:
     return [zlib.crc32(f.encode()) % BUCKETS for f in found]
 
 
-def forward_backward(votes: np.ndarray, moves: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+def forward_backward(votes: np.ndarray, moves: np.ndarray, sizes: np.ndarray, before: np.ndarray | float = 1.0,
+                     after: np.ndarray | float = 1.0) -> tuple[np.ndarray, np.ndarray, float]:
     """Marginals of words and expected moves of chains laid side by side.
 
     ``votes`` is step x chain x language (log scale), ``moves`` language x
     language (log scale), ``sizes`` the words of each chain, longest first.
-    Also returns the sum of the chains' log partition functions.
+    Also returns the sum of the chains' log partition functions. ``before`` and
+    ``after`` (see ``from_outside``) continue longer chains, whose marginals then
+    need scaling to a sum of 1.
     """
     steps, chains, n = votes.shape
     top = votes.max(axis=2, keepdims=True)
     seen, move = np.exp(votes - top), np.exp(moves)
     live = [int(np.searchsorted(-sizes, -t)) for t in range(steps)]  # chains longer than t
     ahead, back, scale = np.zeros_like(seen), np.ones_like(seen), np.ones((steps, chains, 1))
+    back[sizes - 1, np.arange(chains)] = after
     for t in range(steps):
         k = live[t]
-        ahead[t, :k] = seen[t, :k] * (ahead[t - 1, :k] @ move if t else 1.0)
+        ahead[t, :k] = seen[t, :k] * (ahead[t - 1, :k] @ move if t else before)
         scale[t, :k] = ahead[t, :k].sum(axis=1, keepdims=True)
         ahead[t, :k] /= scale[t, :k]
     expected = np.zeros((n, n))
@@ -68,6 +72,37 @@ def forward_backward(votes: np.ndarray, moves: np.ndarray, sizes: np.ndarray) ->
     return ahead * back, expected, total
 
 
+def from_outside(votes: np.ndarray, moves: np.ndarray, sizes: np.ndarray, place: np.ndarray,
+                 counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the rest of its text says about the first and the last word of each block.
+
+    A text's blocks are laid side by side like chains, block i of all texts at
+    ``place[i]``; ``counts`` has the blocks of each text. Each block becomes one matrix
+    that carries a message across it, so a text of any length is one chain, though only
+    its blocks are walked one after the other.
+    """
+    chains, n = votes.shape[1:]
+    seen, move = np.exp(votes - votes.max(axis=2, keepdims=True)), np.exp(moves)
+    across = np.eye(n) * seen[0][:, None, :]
+    for t in range(1, len(votes)):
+        k = int(np.searchsorted(-sizes, -t))
+        across[:k] = (across[:k] @ move) * seen[t, :k, None, :]
+        across[:k] /= across[:k].max(axis=(1, 2), keepdims=True)
+    across = across[place]
+    before, after = np.ones((chains, n)), np.ones((chains, n))
+    ends = np.cumsum(counts)
+    for step in range(1, int(counts.max())):
+        longer = counts > step
+        to = (ends - counts)[longer] + step
+        message = (before[to - 1, None, :] @ across[to - 1])[:, 0] @ move
+        before[to] = message / message.sum(axis=1, keepdims=True)
+        to = ends[longer] - 1 - step
+        message = (across[to + 1] @ after[to + 1, :, None])[..., 0] @ move.T
+        after[to] = message / message.sum(axis=1, keepdims=True)
+    laid = np.argsort(place)
+    return before[laid], after[laid]
+
+
 @dataclass
 class WordTagger:
     """Weights of the random field, with the words met so far kept per worker."""
@@ -101,15 +136,17 @@ class WordTagger:
             return [np.zeros((0, len(self.languages)))] * len(texts)
         votes = self._look_up(words)
         ends = np.cumsum(lengths)
-        chains = [(a, min(a + CHAIN, end)) for end, n in zip(ends, lengths, strict=True) for a in range(end - n, end, CHAIN)]
-        chains.sort(key=lambda c: c[0] - c[1])
-        starts, stops = np.array(chains).T
+        blocks = np.array([(a, min(a + CHAIN, end)) for end, n in zip(ends, lengths, strict=True) for a in range(end - n, end, CHAIN)])
+        order = np.argsort(blocks[:, 0] - blocks[:, 1], kind="stable")
+        starts, stops = blocks[order].T
         sizes = stops - starts
         at = starts[None, :] + np.arange(sizes[0])[:, None]
         inside = at < stops[None, :]
-        marginals, _, _ = forward_backward(votes[np.where(inside, at, 0)].astype(np.float64), self.moves, sizes)
+        laid = votes[np.where(inside, at, 0)].astype(np.float64)
+        outside = from_outside(laid, self.moves, sizes, np.argsort(order), -(-lengths // CHAIN))
+        marginals = forward_backward(laid, self.moves, sizes, *outside)[0][inside]
         flat = np.empty((len(votes), len(self.languages)))
-        flat[at[inside]] = marginals[inside]
+        flat[at[inside]] = marginals / marginals.sum(axis=1, keepdims=True)
         return np.split(flat, ends[:-1])
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
