@@ -60,6 +60,17 @@ def test_pooled_model_equals_ridge_over_all_tickers(planted):
     assert weights == pytest.approx(wanted, abs=1e-5) and bias == pytest.approx(level, abs=1e-5)
 
 
+def test_pooled_models_are_exact_for_every_penalty(planted):
+    samples = S.prepare_samples(planted, 3, inputs=INPUTS)
+    train = samples.where("split = 'train'").toPandas()
+    x = np.stack([np.concatenate([np.asarray(v) for v in window]) for window in train["x"]])
+    found = M.pooled_models(samples, [0.5, 1e-3])
+    assert [penalty for penalty, *_ in found] == [0.5, 1e-3]
+    for penalty, weights, bias in found:
+        wanted, level = plain_ridge(x, train["y"].to_numpy(), penalty)
+        assert weights == pytest.approx(wanted, rel=1e-9, abs=1e-13) and bias == pytest.approx(level, rel=1e-9)
+
+
 def test_choice_follows_validation_loss_alone(spark, planted):
     cfg = M.TrainConfig(length=3, penalties=(100.0, 0.01))
     pooled = [(0.5, np.full(6, 9.0), 1.0), (0.1, np.zeros(6), 0.0)]

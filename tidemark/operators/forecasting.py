@@ -16,11 +16,12 @@ written with ``zip_with`` and ``aggregate``.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -257,6 +258,62 @@ def load_models(spark, path: str) -> tuple[DataFrame, DataFrame]:
 # ---------------------------------------------------------------- pooled model
 
 
+#: Parts of the table of moments that are added up apart.
+MOMENT_PARTS = 32
+
+
+@dataclass(frozen=True)
+class PooledModel:
+    """A linear model of flattened windows, the same for every ticker."""
+
+    weights: np.ndarray
+    bias: float
+
+
+def _windows(batch: pa.RecordBatch) -> np.ndarray:
+    """The flattened windows of a batch as a matrix."""
+    return batch["x"].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+
+
+def training_moments(samples: DataFrame) -> np.ndarray | None:
+    """Sums of products of each two inputs over all training windows; None without any.
+
+    A constant 1 and the target follow the inputs. Each task adds up its own windows as
+    they come, so none are kept, and the result has one size however many there are.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            if batch.num_rows:
+                rows = np.column_stack([_windows(batch), np.ones(batch.num_rows), batch["y"].to_numpy()])
+                total = rows.T @ rows if total is None else total + rows.T @ rows
+        if total is not None:
+            parts = pa.array([part.tobytes() for part in np.array_split(total, MOMENT_PARTS)], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(range(MOMENT_PARTS), pa.int32()), parts], names=["part", "sums"])
+
+    def merge(parts: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(s.as_buffer()) for s in parts["sums"])
+        return pa.table({"part": parts["part"][:1], "sums": pa.array([total.tobytes()], pa.binary())})
+
+    ship_code(samples.sparkSession)
+    schema = "part int, sums binary"
+    train = samples.where((F.col("split") == "train") & F.col("y").isNotNull()).select(F.flatten("x").alias("x"), "y")
+    parts = sorted(train.mapInArrow(add, schema).groupBy("part").applyInArrow(merge, schema).collect(), key=lambda r: r["part"])
+    if not parts:
+        return None
+    total = np.concatenate([np.frombuffer(r["sums"]) for r in parts])
+    return total.reshape(math.isqrt(len(total)), -1)
+
+
+def solve_pooled(moments: np.ndarray, penalty: float) -> PooledModel:
+    """Weights and bias that minimise mean squared error plus penalty * |weights|^2, from ``training_moments``."""
+    count, means = moments[-2, -2], moments[-2] / moments[-2, -2]
+    spread = moments / count - np.outer(means, means)
+    weights = np.linalg.solve(spread[:-2, :-2] + penalty * np.eye(len(means) - 2), spread[:-2, -1])
+    return PooledModel(weights, float(means[-1] - means[:-2] @ weights))
+
+
 def fit_pooled(samples: DataFrame, reg_param: float = 1e-3, max_iter: int = 100):
     """One MLlib linear regression over the training windows of every ticker.
 
@@ -275,18 +332,16 @@ def fit_pooled(samples: DataFrame, reg_param: float = 1e-3, max_iter: int = 100)
     return lr.fit(train)
 
 
-def pooled_models(samples: DataFrame, penalties: Sequence[float], max_iter: int = 50) -> list[tuple[float, np.ndarray, float]]:
+def pooled_models(samples: DataFrame, penalties: Sequence[float]) -> list[tuple[float, np.ndarray, float]]:
     """The pooled regression for each penalty: a fixed number of weights each, whatever the data's size.
 
-    MLlib divides its penalty by the target's standard deviation, which is undone here,
-    so that a penalty means the same as in ``ridge_path``.
+    A penalty means the same as in ``ridge_path``; all of them share one pass over the windows.
     """
-    train = samples.where((F.col("split") == "train") & F.col("y").isNotNull())
-    count, spread = train.agg(F.count("y"), F.stddev_samp("y")).first()
-    if not count:
+    moments = training_moments(samples)
+    if moments is None:
         return []
-    fitted = [(penalty, fit_pooled(samples, penalty * (spread or 1.0), max_iter)) for penalty in penalties]
-    return [(penalty, model.coefficients.toArray(), float(model.intercept)) for penalty, model in fitted]
+    fitted = [(penalty, solve_pooled(moments, penalty)) for penalty in penalties]
+    return [(penalty, model.weights, model.bias) for penalty, model in fitted]
 
 
 def pooled_predictions(model, samples: DataFrame) -> DataFrame:
