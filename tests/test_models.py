@@ -71,6 +71,22 @@ def test_pooled_models_are_exact_for_every_penalty(planted):
         assert weights == pytest.approx(wanted, rel=1e-9, abs=1e-13) and bias == pytest.approx(level, rel=1e-9)
 
 
+def test_pooled_fit_is_exact_and_predicts_every_window(planted):
+    samples = S.prepare_samples(planted, 3, inputs=INPUTS)
+    table = samples.toPandas()
+    x = np.stack([np.concatenate([np.asarray(v) for v in window]) for window in table["x"]])
+    train = (table["split"] == "train").to_numpy()
+    y = table["y"].to_numpy()
+    model = M.fit_pooled(samples, 1e-3)
+    wanted, level = plain_ridge(x[train], y[train], 1e-3 / y[train].std(ddof=1))
+    assert model.weights == pytest.approx(wanted, rel=1e-9, abs=1e-13) and model.bias == pytest.approx(level, rel=1e-9)
+    found = M.pooled_predictions(model, samples).toPandas()
+    assert list(found.columns) == [*table.columns.drop("x"), "prediction"]
+    both = table.assign(wanted=x @ wanted + level).merge(found, on=["ticker", "sample_pos"])
+    assert len(both) == len(table) and list(both["prediction"]) == pytest.approx(list(both["wanted"]), abs=1e-12)
+    assert M.fit_pooled(samples.where("split = 'test'")) is None
+
+
 def test_choice_follows_validation_loss_alone(spark, planted):
     cfg = M.TrainConfig(length=3, penalties=(100.0, 0.01))
     pooled = [(0.5, np.full(6, 9.0), 1.0), (0.1, np.zeros(6), 0.0)]

@@ -314,22 +314,17 @@ def solve_pooled(moments: np.ndarray, penalty: float) -> PooledModel:
     return PooledModel(weights, float(means[-1] - means[:-2] @ weights))
 
 
-def fit_pooled(samples: DataFrame, reg_param: float = 1e-3, max_iter: int = 100):
-    """One MLlib linear regression over the training windows of every ticker.
+def fit_pooled(samples: DataFrame, reg_param: float = 1e-3) -> PooledModel | None:
+    """One linear regression over the training windows of every ticker; None without any.
 
-    Windows are flattened to dense vectors in the JVM; MLlib's L-BFGS
-    aggregates gradients across partitions, so the fit scales with the number
-    of samples rather than with one machine.
+    ``reg_param`` is relative to the targets' standard deviation. The fit reads the windows once.
     """
-    from pyspark.ml.functions import array_to_vector
-    from pyspark.ml.regression import LinearRegression
-
-    train = samples.where(F.col("split") == "train").where(F.col("y").isNotNull()).select(
-        array_to_vector(F.flatten("x")).alias("features"), F.col("y").alias("label")
-    )
-    lr = LinearRegression(regParam=reg_param, elasticNetParam=0.0, maxIter=max_iter, solver="l-bfgs",
-                          standardization=False)
-    return lr.fit(train)
+    moments = training_moments(samples)
+    if moments is None:
+        return None
+    count, total, squares = moments[-2, -2], moments[-2, -1], moments[-1, -1]
+    spread = math.sqrt(max(0.0, squares - total * total / count) / max(1.0, count - 1))
+    return solve_pooled(moments, reg_param / (spread or 1.0))
 
 
 def pooled_models(samples: DataFrame, penalties: Sequence[float]) -> list[tuple[float, np.ndarray, float]]:
@@ -344,11 +339,19 @@ def pooled_models(samples: DataFrame, penalties: Sequence[float]) -> list[tuple[
     return [(penalty, model.weights, model.bias) for penalty, model in fitted]
 
 
-def pooled_predictions(model, samples: DataFrame) -> DataFrame:
-    from pyspark.ml.functions import array_to_vector
+def pooled_predictions(model: PooledModel, samples: DataFrame) -> DataFrame:
+    """The samples with the model's ``prediction`` in place of their windows."""
 
-    feats = samples.withColumn("features", array_to_vector(F.flatten("x")))
-    return model.transform(feats).drop("features", "x")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                found = pa.array(_windows(batch) @ model.weights + model.bias)
+                yield batch.drop_columns(["x"]).append_column("prediction", found)
+
+    ship_code(samples.sparkSession)
+    others = samples.drop("x")
+    schema = T.StructType([*others.schema, T.StructField("prediction", T.DoubleType())])
+    return samples.select(*others.columns, F.flatten("x").alias("x")).mapInArrow(run, schema)
 
 
 # ---------------------------------------------------------------- choice

@@ -177,16 +177,16 @@ def fit_pooled_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     # The flat rows are kept, not the windows, which are as many times larger as they are long.
     features = materialized_features(spark, data_dir)
     samples = S.prepare_samples(features, TRAINING.length, TRAINING.horizon, TRAINING.test, TRAINING.validation)
-    if samples.where((F.col("split") == "train") & F.col("y").isNotNull()).isEmpty():
+    model = M.fit_pooled(samples)
+    if model is None:
         return spark.createDataFrame(
             [], "split string, n bigint, mae double, mse double, rmse double, r2 double, "
                 "directional_accuracy double, inputs int, intercept double, iterations int")
-    model = M.fit_pooled(samples)
     preds = M.pooled_predictions(model, samples).where(F.col("y").isNotNull())
     metrics = E.run_ticker_metrics(preds, keys=("split",))
     return metrics.select(
         "split", *METRIC_COLUMNS,
-        F.lit(model.numFeatures).alias("inputs"),
-        F.lit(float(model.intercept)).alias("intercept"),
-        F.lit(int(model.summary.totalIterations)).alias("iterations"),
+        F.lit(len(model.weights)).alias("inputs"),
+        F.lit(model.bias).alias("intercept"),
+        F.lit(1).alias("iterations"),  # solved in closed form
     )
