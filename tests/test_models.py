@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import data_dir
+from tidemark.operators import forecast_studies
 from tidemark.operators import forecasting as M
 from tidemark.operators import samples as S
 from tidemark.plans import features, models, pipeline
@@ -87,6 +88,23 @@ def test_pooled_fit_is_exact_and_predicts_every_window(planted):
     assert M.fit_pooled(samples.where("split = 'test'")) is None
 
 
+@pytest.mark.parametrize("shape", [(60, 6), (12, 40)])
+def test_several_targets_share_one_decomposition(shape, monkeypatch):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=shape) + 2
+    targets = [rng.normal(size=shape[0] - short) for short in (0, 0, 1, 3)]
+    wanted = [M.ridge_path(x[: len(y)], y, (10.0, 0.1)) for y in targets]
+    for path, alone in zip(M.ridge_paths(x, targets, (10.0, 0.1)), wanted, strict=True):
+        for (weights, bias), (other, level) in zip(path, alone, strict=True):
+            assert weights == pytest.approx(other, abs=1e-10) and bias == pytest.approx(level, abs=1e-10)
+
+    calls, eigh = [], np.linalg.eigh
+    monkeypatch.setattr(np.linalg, "eigh", lambda a: calls.append(a.shape) or eigh(a))
+    days = pd.DataFrame({"ticker": "A", "pos": range(60), "date": pd.date_range("2024-01-01", periods=60),
+                         "x": list(rng.normal(size=(60, 2))), "y": rng.normal(size=60)})
+    assert len(forecast_studies._horizons(days, M.TrainConfig(length=5), range(1, 11))) == 10 and len(calls) == 1
+
+
 def test_choice_follows_validation_loss_alone(spark, planted):
     cfg = M.TrainConfig(length=3, penalties=(100.0, 0.01))
     pooled = [(0.5, np.full(6, 9.0), 1.0), (0.1, np.zeros(6), 0.0)]

@@ -18,7 +18,9 @@ from tidemark.operators.forecasting import (
     cut_windows_np,
     fit_linear_window_model,
     group_arrays,
+    huber_loss,
     mean_error,
+    ridge_paths,
     split_cuts,
     split_samples,
 )
@@ -68,18 +70,24 @@ def _horizons(pdf: pd.DataFrame, cfg: TrainConfig, horizons: Sequence[int]) -> l
     x, y = group_arrays(pdf)
     if np.isnan(y).any():
         return []
-    found = []
+    xs, _ = cut_windows_np(x, y, cfg.length, min(horizons))
+    samples = []
     for horizon in horizons:
-        xs, ys = cut_windows_np(x, y, cfg.length, horizon)
+        ys = y[cfg.length + horizon - 1:]
         if len(ys) < 2:
             break
         fitted, seen = split_cuts(len(ys), cfg.test, cfg.validation)
         # With two samples or so there is nothing to validate on: the strongest penalty stays.
-        fitted = fitted or seen
-        model = fit_linear_window_model(xs[:fitted], ys[:fitted], xs[fitted:seen], ys[fitted:seen], cfg)
-        weights, bias = np.asarray(model["weights"]), model["bias"]
+        samples.append((horizon, ys, fitted or seen, seen))
+    if not samples:
+        return []
+    found = []
+    paths = ridge_paths(xs, [ys[:fitted] for _, ys, fitted, _ in samples], cfg.penalties)
+    for (horizon, ys, fitted, seen), models in zip(samples, paths, strict=True):
+        losses = [huber_loss(ys[fitted:seen] - xs[fitted:seen] @ weights - bias) or 0.0 for weights, bias in models]
+        weights, bias = models[int(np.argmin(losses))]  # the first of equal losses: the stronger penalty
         found.append((pdf["ticker"].iloc[0], horizon, pdf["date"].max(), float(x[-cfg.length:].ravel() @ weights + bias),
-                      len(ys) - seen, mean_error(ys[seen:] - xs[seen:] @ weights - bias), mean_error(ys[seen:])))
+                      len(ys) - seen, mean_error(ys[seen:] - xs[seen:len(ys)] @ weights - bias), mean_error(ys[seen:])))
     return found
 
 

@@ -130,6 +130,43 @@ def ridge_path(x: np.ndarray, y: np.ndarray, penalties: Sequence[float]) -> list
     return models
 
 
+def ridge_paths(x: np.ndarray, targets: Sequence[np.ndarray], penalties: Sequence[float]) -> list[list[tuple[np.ndarray, float]]]:
+    """The ``ridge_path`` of each of several targets, each of the first samples of ``x``.
+
+    The samples that all targets have are decomposed once. What a target has beyond
+    them is a few samples, which change the solution by a correction of as many terms.
+    """
+    shared = min(map(len, targets))
+    center = x[:shared].mean(axis=0)
+    x = x[: max(map(len, targets))] - center
+    base, extra = x[:shared], x[shared:]
+    few = shared <= x.shape[1]
+    values, vectors = np.linalg.eigh(base @ base.T if few else base.T @ base)
+    values = np.maximum(values, 0)
+    turned = vectors.T @ (base @ extra.T if few else extra.T)
+    paths = []
+    for y in targets:
+        count, level, more = len(y), float(y.mean()), len(y) - shared
+        late, y = extra[:more], y - level
+        first = vectors.T @ (y[:shared] if few else base.T @ y[:shared])
+        # Inverses of the shared part for all penalties at once, applied to the target and to the late samples.
+        scale = 1 / (values[:, None] + np.multiply(penalties, count))
+        columns = np.concatenate([first[:, None, None], turned[:, None, :more]], axis=2) * scale[:, :, None]
+        solved = vectors @ columns.reshape(len(values), -1)
+        solved = (base.T @ solved if few else solved).reshape(x.shape[1], len(penalties), more + 1)
+        models = []
+        for i, penalty in enumerate(penalties):
+            weights, of_late = solved[:, i, 0], solved[:, i, 1:]
+            if more:
+                of_late = (late.T - of_late) / (penalty * count) if few else of_late
+                weights = weights + of_late @ y[shared:]
+                centering = np.eye(more) - 1 / count
+                weights = weights - of_late @ np.linalg.solve(np.eye(more) + centering @ late @ of_late, centering @ (late @ weights))
+            models.append((weights, level - float((center + late.sum(axis=0) / count) @ weights)))
+        paths.append(models)
+    return paths
+
+
 def fit_linear_window_model(xtr: np.ndarray, ytr: np.ndarray, xva: np.ndarray, yva: np.ndarray,
                             cfg: TrainConfig) -> dict:
     """Fit every penalty and keep the one with the lowest validation loss.
