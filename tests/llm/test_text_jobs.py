@@ -202,6 +202,12 @@ def test_search_equals_brute_force_with_ties_and_bad_vectors(spark):
     assert {r["query_id"] for r in found} == {0, 40, 80}
 
 
+def test_search_broadcasts_no_vectors(spark):
+    table = search.integer_vectors(spark.range(50).selectExpr("id AS vec_id", "array(float(id), 1f) AS embedding"))
+    plan = search.top_k(table.where("vec_id % 10 = 0"), table, k=3)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_personal_data_patterns_equal_plain_search():
     # Made-up strings of the characters that the patterns treat specially.
     for _ in range(3000):

@@ -93,7 +93,9 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
     vectors, queries = stored(vectors, "search-vectors"), stored(queries, "search-queries")
     shards, blocks = _packed(vectors, SHARD, "shard"), _packed(queries, BLOCK, "block")
     numbers = max(1, -(-vectors.count() // SHARD))
-    pairs = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(numbers - 1)))).join(shards, "shard")
+    met = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(numbers - 1))))
+    # A block is there once for each shard by now, which size estimates miss: a broadcast would fill the driver.
+    pairs = met.hint("merge").join(shards, "shard")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
