@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import data_dir
-from tidemark.operators import forecast_studies
+from tidemark.operators import forecast_studies, scoring
 from tidemark.operators import forecasting as M
 from tidemark.operators import samples as S
 from tidemark.plans import features, models, pipeline
@@ -287,6 +287,14 @@ def test_scorer_learns_which_words_tell_the_score(spark, tmp_path):
     assert nothing.count() == 0 and nothing.columns == list(found[900].asDict())
 
 
+def test_more_training_texts_make_more_parts(spark):
+    texts = spark.range(10).coalesce(1).select("id", F.repeat(F.lit("word "), 200_000).alias("text"))
+    dealt = scoring.dealt_by_size(texts)
+    assert dealt.rdd.getNumPartitions() == 3 and dealt.count() == 10
+    assert max(dealt.groupBy(F.spark_partition_id()).count().toPandas()["count"]) <= 4
+    assert scoring.dealt_by_size(texts.limit(0)).count() == 0
+
+
 def test_training_scale_sees_no_later_value(spark):
     rows = series(["A"], 100)
     rows = [(t, d, None if i < 20 else a, b, r) for i, (t, d, a, b, r) in enumerate(rows)]

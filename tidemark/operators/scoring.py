@@ -121,6 +121,16 @@ def score_sentiment(articles: DataFrame, scores: DataFrame, factory: ScorerFacto
     return scored.select("ingest_seq", stamp.alias("scored_at"), F.lit(model).alias("model"), "scores")
 
 
+#: Bytes of text in one part of the training rows; a fit keeps each part in memory, about twelve times as large.
+TEXT_PART = 4 << 20
+
+
+def dealt_by_size(texts: DataFrame, part: int = TEXT_PART) -> DataFrame:
+    """The rows in as many parts as their ``text`` needs, so that more texts make more parts and not larger ones."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return texts.repartition(1 + size // part)
+
+
 def fit_text_scorer(scored: DataFrame, buckets: int = 1 << 13, penalty: float = 0.03) -> PipelineModel:
     """Learn the three probabilities from texts that already have them.
 
@@ -131,7 +141,7 @@ def fit_text_scorer(scored: DataFrame, buckets: int = 1 << 13, penalty: float =
     """
     classes = F.array(*[F.struct(F.lit(float(i)).alias("label"), F.greatest(F.col(c), F.lit(1e-6)).alias("weight"))
                         for i, c in enumerate(SENTIMENT_LABELS)])
-    rows = scored.select("text", F.inline(classes))
+    rows = dealt_by_size(scored).select("text", F.inline(classes))
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\p{L}\p{N}]+", gaps=False),
         NGram(inputCol="words", outputCol="pairs"),
