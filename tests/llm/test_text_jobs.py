@@ -82,6 +82,33 @@ def test_word_window_dedup_equals_plain_scan(docs):
         assert bytes(found[doc_id]["kept"]).decode() == " ".join(w for w, g in zip(words, gone, strict=True) if not g)
 
 
+def test_dedup_does_not_depend_on_parts_and_shards(docs, monkeypatch):
+    jobs = (suffix_dedup.remove_repeats, substring_dedup.remove_repeats)
+    whole = [sorted(job(docs).collect()) for job in jobs]
+    monkeypatch.setattr(anchors, "PART", 3000)
+    monkeypatch.setattr(anchors, "SHARD", 2000)
+    assert [sorted(job(docs).collect()) for job in jobs] == whole
+
+
+def sent_bytes(texts, wanted=()):
+    """Text bytes that a part with these texts sends to shards."""
+    pieces = [(i, 0, text.encode()) for i, text in enumerate(texts)]
+    part = anchors._located(pieces, 50, 16, words=False)
+    sent = anchors._sent(part, np.array(wanted, np.int64), lambda anchor: anchor.astype(np.uint32).astype(np.int64), same_document=False)
+    return sum(len(segments.text) for _, segments in sent)
+
+
+def test_texts_travel_only_where_they_may_repeat():
+    texts = [prose(200) for _ in range(5)]
+    assert sent_bytes(texts) < 0.1 * sum(map(len, texts))
+    assert 0 < sent_bytes([*texts, prose(30) + texts[0][300:500] + prose(30)]) < 0.5 * sum(map(len, texts))
+
+
+def test_a_run_of_one_letter_travels_about_once():
+    runs = ["=" * 100_000, "=" * 90_000 + "abc" * 30_000]
+    assert sent_bytes(runs) < 1.1 * sum(map(len, runs))
+
+
 def test_repeated_rows_and_missing_ids_lose_no_text(spark):
     ship_code(spark)
     texts = [prose(60) for _ in range(3)]

@@ -6,18 +6,23 @@ equal anchors wherever they stand. Neighbouring windows mostly share their
 anchor; such a run travels as one segment, to the shard that its anchor names.
 Every window is in exactly one segment, and all its copies are in one shard.
 
-Segments that repeat inside one batch are settled on the spot, and only their
+Texts are dealt to parts by document. Each part first sends short tags of its
+anchors and learns which of them stand in other parts too; only segments with
+such an anchor, or one that the part itself holds twice, travel with their text.
+Segments that repeat inside one part are settled on the spot, and only their
 place travels, so a passage that a third of all documents share costs a shard
-one text per batch.
+one text per part.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +30,10 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTES = np.random.default_rng(2024).integers(0, 1 << 64, 256, np.uint64)  # a fixed random name for each byte
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-#: Text bytes handled at once, and text bytes meant for one shard.
-BATCH, SHARD = 4 << 20, 4 << 20
+#: Text bytes handled at once, held by one part, and meant for one shard.
+BATCH, PART, SHARD = 1 << 20, 16 << 20, 8 << 20
+#: Windows of a segment at most; only runs of a short pattern reach it.
+LONGEST = 1 << 16
 
 Names = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -50,13 +57,23 @@ def _powers_upto(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][: size + 1], _powers[1][: size + 1]
 
 
+def _sums(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    power, inverse = _powers_upto(len(letters))
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(letters * power[:-1], dtype=np.uint64)]), inverse
+
+
 def names_of(letters: np.ndarray) -> Names:
     """A function that names any runs of letters, given as starts and ends: equal runs, equal names."""
-    power, inverse = _powers_upto(len(letters))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(letters * power[:-1], dtype=np.uint64)])
+    sums, inverse = _sums(letters)
     return lambda start, end: mixed((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
 
 
+def _grams(letters: np.ndarray, size: int) -> np.ndarray:
+    """Names of all runs of ``size`` letters."""
+    sums, inverse = _sums(letters)
+    return mixed((sums[size:] - sums[:-size]) * inverse[:-size] + np.uint64(size))
+
+
 def byte_letters(data: np.ndarray) -> np.ndarray:
     return _BYTES[data]
 
@@ -81,13 +98,14 @@ def word_letters(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, piece:
 def segments(letters: np.ndarray, ends: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First window, last window and anchor name of each segment.
 
-    ``ends`` holds, for each letter, where its document ends.
+    ``ends`` holds, for each letter, where its document ends. In a run of a short
+    pattern the anchors of neighbours differ in place but not in name; they share
+    segments too.
     """
     if len(letters) < window:
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
-    places = np.arange(len(letters) - gram + 1)
-    grams = names_of(letters)(places, places + gram)
-    least = (grams >> np.uint64(32) << np.uint64(32)) | places.astype(np.uint64)  # ties: the leftmost
+    grams = _grams(letters, gram)
+    least = (grams >> np.uint64(32) << np.uint64(32)) | np.arange(len(grams), dtype=np.uint64)  # ties: the leftmost
     width, done = window - gram + 1, 1
     while 2 * done <= width:
         least = np.minimum(least[:-done], least[done:])
@@ -98,9 +116,11 @@ def segments(letters: np.ndarray, ends: np.ndarray, window: int, gram: int) -> t
     anchor = (least[whole] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     if not len(whole):
         return whole, whole, np.zeros(0, np.uint64)
-    new = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (np.diff(whole) != 1)]))
-    last = whole[np.append(new[1:], len(whole)) - 1]
-    return whole[new], last, grams[anchor[new]]
+    name = grams[anchor]
+    new = np.concatenate([[True], (name[1:] != name[:-1]) | (np.diff(whole) != 1)])
+    since = np.arange(len(new)) - np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+    new = np.flatnonzero(since % LONGEST == 0)
+    return whole[new], whole[np.append(new[1:], len(whole)) - 1], name[new]
 
 
 def joined(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -110,95 +130,206 @@ def joined(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
     return data[np.repeat(starts - offsets, sizes) + np.arange(sizes.sum())]
 
 
+def packed(*columns: np.ndarray) -> bytes:
+    """Compressed columns, each after its length."""
+    parts = []
+    for column in columns:
+        # Bytes of equal weight side by side compress better.
+        raw = column.view(np.uint8).reshape(len(column), -1).T.tobytes() if len(column) else b""
+        squeezed = pa.compress(raw, codec="zstd", asbytes=True)
+        parts += [np.array([len(raw), len(squeezed)], np.int64).tobytes(), squeezed]
+    return b"".join(parts)
+
+
+def unpacked(data: bytes, *kinds: type) -> list[np.ndarray]:
+    columns, at = [], 0
+    for kind in kinds:
+        size, squeezed = np.frombuffer(data, np.int64, 2, at)
+        raw = pa.decompress(data[at + 16 : at + 16 + squeezed], int(size), codec="zstd", asbytes=True) if size else b""
+        width = np.dtype(kind).itemsize
+        columns.append(np.frombuffer(np.frombuffer(raw, np.uint8).reshape(width, -1).T.tobytes(), kind))
+        at += 16 + int(squeezed)
+    return columns
+
+
 @dataclass
 class Segments:
-    """A shard's share of one batch: places of its segments, and texts of the unsettled ones.
+    """A shard's share of one part: places of its segments, and texts of the unsettled ones.
 
     ``doc``, ``start`` and ``count`` say where a segment's windows start; the
-    first ``len(size)`` segments have a text of ``size`` bytes and a ``tag``, 24
-    bits of their anchor's name.
+    first ``len(size)`` segments have a text of ``size`` bytes.
     """
 
-    KINDS = (np.int64, np.int64, np.int16, np.int32, np.int32, np.uint8)
+    KINDS = (np.int64, np.int64, np.int32, np.int32, np.uint8)
 
     doc: np.ndarray
     start: np.ndarray
     count: np.ndarray
     size: np.ndarray
-    tag: np.ndarray
     text: np.ndarray
 
     def packed(self) -> bytes:
-        """Compressed columns, each after its length."""
-        columns = [c.astype(kind) for c, kind in zip(vars(self).values(), self.KINDS, strict=True)]
-        parts = []
-        for column in columns:
-            # Bytes of equal weight side by side compress better.
-            raw = column.view(np.uint8).reshape(len(column), -1).T.tobytes()
-            squeezed = pa.compress(raw, codec="zstd", asbytes=True)
-            parts += [np.array([len(raw), len(squeezed)], np.int64).tobytes(), squeezed]
-        return b"".join(parts)
+        return packed(*(c.astype(kind) for c, kind in zip(vars(self).values(), self.KINDS, strict=True)))
 
     @classmethod
     def unpacked(cls, data: bytes) -> Segments:
-        columns, at = [], 0
-        for kind in cls.KINDS:
-            size, squeezed = np.frombuffer(data, np.int64, 2, at)
-            raw = pa.decompress(data[at + 16 : at + 16 + squeezed], int(size), codec="zstd", asbytes=True) if size else b""
-            width = np.dtype(kind).itemsize
-            columns.append(np.frombuffer(np.frombuffer(raw, np.uint8).reshape(width, -1).T.tobytes(), kind))
-            at += 16 + int(squeezed)
-        return cls(*columns)
-
-    def kept(self, which: np.ndarray) -> Segments:
-        """Only those of the segments with a text that are set in ``which``; the settled ones stay."""
-        ends = np.cumsum(self.size.astype(np.int64))[which]
-        every = np.concatenate([which, np.ones(len(self.doc) - len(which), bool)])
-        text = joined(self.text, ends - self.size[which], ends)
-        return Segments(self.doc[every], self.start[every], self.count[every], self.size[which], self.tag[which], text)
+        return cls(*unpacked(data, *cls.KINDS))
 
 
-def candidates(rows: pa.ChunkedArray) -> list[Segments]:
-    """A shard's packed segments without texts whose anchor stands nowhere else: no window of theirs repeats."""
-    parts = [Segments.unpacked(row.as_py()) for row in rows]
-    tags, times = np.unique(np.concatenate([p.tag for p in parts]), return_counts=True)
-    return [p.kept(np.isin(p.tag, tags[times > 1])) for p in parts]
+@dataclass
+class Located:
+    """All segments of some texts, in order of document and place.
 
+    ``name`` tells their whole texts apart, which lie in ``data`` from ``left`` to ``right``.
+    """
 
-def deal(docs: DataFrame, window: int, gram: int, words: bool, same_document: bool) -> DataFrame:
-    """Segments of all texts as rows of ``shard`` and ``segments`` (see ``Segments``).
+    anchor: np.ndarray
+    name: np.ndarray
+    doc: np.ndarray
+    start: np.ndarray
+    count: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    data: np.ndarray
+
+
+def cut_repeats(
+    docs: DataFrame,
+    window: int,
+    gram: int,
+    words: bool,
+    same_document: bool,
+    scan: Callable[[list[Segments]], tuple[np.ndarray, np.ndarray, np.ndarray]],
+    cut: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple],
+    columns: tuple[str, ...],
+) -> DataFrame:
+    """Find the windows of all texts that repeat earlier ones, and cut them out.
 
     ``words`` chooses words as letters, otherwise bytes. With ``same_document``
-    a window also repeats one that starts earlier in its own document. Null
-    texts have no windows, nor have texts without an id, which have no place in the order.
+    a window also repeats one that starts earlier in its own document. ``scan``
+    gets all segments of a shard and returns document, start and end of what repeats;
+    ``cut`` gets the bytes of a text with these starts and ends and returns the numbers
+    named by ``columns`` and what is ``kept``, as bytes. Null texts have no windows, nor have
+    texts without an id, which have no place in the order.
     """
-    docs = docs.where(F.col("doc_id").isNotNull())
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = 1 + size // SHARD
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pieces in _pieces(batches, window, words):
-            names, rows = [], []
-            for shard, part in _dealt(pieces, window, gram, words, same_document, shards):
+    parts, shards = 1 + size // PART, 1 + size // SHARD
+
+    def place(anchor: np.ndarray) -> np.ndarray:
+        """The shard of each anchor, and in the lower half its tag."""
+        shard = (mixed(anchor) % np.uint64(shards)).astype(np.int64)
+        return shard << 32 | anchor.astype(np.uint32)
+
+    def name(part: pa.Table) -> pa.Table:
+        held = [_located(p, window, gram, words).anchor for p in _pieces(part, window, words)]
+        places = _distinct(place(np.concatenate([np.zeros(0, np.uint64), *held])))
+        shard = places >> 32
+        edges = np.flatnonzero(np.diff(shard, prepend=-1))
+        rows = [_packed_tags(places[a:b]) for a, b in itertools.pairwise([*edges, len(places)])]
+        number = pa.array(np.full(len(rows), part["part"][0].as_py()), pa.int64())
+        return pa.table({"part": number, "shard": pa.array(shard[edges], pa.int32()), "tags": pa.array(rows, pa.binary())})
+
+    def shared(shard: pa.Table) -> pa.Table:
+        tags = [_tags(row) for row in shard["tags"]]
+        every = np.sort(np.concatenate(tags))
+        several = _distinct(every[1:][every[1:] == every[:-1]])
+        rows = [_packed_tags(t[_among(t, several)]) for t in tags]
+        return shard.set_column(2, "tags", pa.array(rows, pa.binary()))
+
+    def send(part: pa.Table, known: pa.Table) -> pa.Table:
+        held = [_located(p, window, gram, words) for p in _pieces(part, window, words)]
+        names, rows = [], []
+        if held:
+            known = known.sort_by("shard")
+            wanted = [(shard << 32) + _tags(row) for shard, row in zip(known["shard"].to_pylist(), known["tags"], strict=True)]
+            for shard, segments in _sent(_together(held), np.concatenate([np.zeros(0, np.int64), *wanted]), place, same_document):
                 names.append(shard)
-                rows.append(part.packed())
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int32()), pa.array(rows, pa.binary())], names=["shard", "segments"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, "shard int, segments binary")
-
-
-def _pieces(batches: Iterator[pa.RecordBatch], window: int, words: bool) -> Iterator[list[tuple[int, int, bytes]]]:
+                rows.append(segments.packed())
+        number = pa.array(np.full(len(rows), part["part"][0].as_py() if rows else 0), pa.int64())
+        return pa.table({"shard": pa.array(names, pa.int32()), "part": number, "segments": pa.array(rows, pa.binary())})
+
+    def find(shard: pa.Table) -> pa.Table:
+        segments = [Segments.unpacked(row.as_py()) for row in shard["segments"]]
+        doc, start, end = scan(segments)
+        # Spans return to the part that their document came from, in one row.
+        docs, first = np.unique(np.concatenate([s.doc for s in segments]), return_index=True)
+        part = np.repeat(shard["part"].to_numpy(), [len(s.doc) for s in segments])[first][np.searchsorted(docs, doc)]
+        order = np.argsort(part, kind="stable")
+        edges = np.flatnonzero(np.diff(part[order], prepend=-1))
+        own = [order[a:b] for a, b in itertools.pairwise([*edges, len(order)])]
+        rows = [packed(*(c[o].astype(np.int64) for c in (doc, start, end))) for o in own]
+        return pa.table({"part": pa.array(part[order][edges], pa.int64()), "spans": pa.array(rows, pa.binary())})
+
+    def finish(part: pa.Table, found: pa.Table) -> pa.Table:
+        spans = [unpacked(row.as_py(), *(np.int64,) * 3) for row in found["spans"]]
+        doc, start, end = map(np.concatenate, zip(*spans, strict=True)) if spans else (np.zeros(0, np.int64),) * 3
+        order = np.argsort(doc, kind="stable")
+        doc, start, end = doc[order], start[order], end[order]
+        ids = part["doc_id"].to_pylist()
+        wanted = pc.fill_null(part["doc_id"], 0).to_numpy()
+        low, high = np.searchsorted(doc, wanted), np.searchsorted(doc, wanted, side="right")
+        high[[i is None for i in ids]] = low[[i is None for i in ids]]
+        rows = [(i, *cut(_bytes(text), start[a:b], end[a:b])) for i, text, a, b in zip(ids, part["text"], low, high, strict=True)]
+        *numbers, kept = zip(*rows, strict=True) if rows else [()] * (len(columns) + 2)
+        return pa.table([*(pa.array(n, pa.int64()) for n in numbers), pa.array(kept, pa.binary())], names=["doc_id", *columns, "kept"])
+
+    # Every use of the dealt texts below has the same plan, so that Spark shuffles them once.
+    key = F.coalesce("doc_id", F.xxhash64("text"))
+    dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64(key), F.lit(parts)).alias("part")).groupBy("part")
+    tags = dealt.applyInArrow(name, "part long, shard int, tags binary")
+    known = tags.groupBy("shard").applyInArrow(shared, "part long, shard int, tags binary")
+    sent = dealt.cogroup(known.groupBy("part")).applyInArrow(send, "shard int, part long, segments binary")
+    spans = sent.groupBy("shard").applyInArrow(find, "part long, spans binary")
+    return dealt.cogroup(spans.groupBy("part")).applyInArrow(finish, " long, ".join(["doc_id", *columns, "kept binary"]))
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted and each once; np.unique is several times slower."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in the sorted ``known``."""
+    return known[np.searchsorted(known, values).clip(max=len(known) - 1)] == values if len(known) else np.zeros(len(values), bool)
+
+
+def _first_and_last(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each place, the first and the last one with the same name."""
+    order = np.argsort(names)
+    ordered, both = names[order], np.empty((2, len(names)), np.int64)
+    if len(names):
+        new = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+        sizes = np.diff(np.append(new, len(names)))
+        for found, extreme in zip(both, (np.minimum, np.maximum), strict=True):
+            found[order] = np.repeat(extreme.reduceat(order, new), sizes)
+    return both[0], both[1]
+
+
+def _packed_tags(tags: np.ndarray) -> bytes:
+    """Sorted tags as their differences, which are small."""
+    return packed(np.diff(tags.astype(np.uint32), prepend=np.uint32(0)))
+
+
+def _tags(row: pa.Scalar) -> np.ndarray:
+    return np.cumsum(unpacked(row.as_py(), np.uint32)[0], dtype=np.int64)
+
+
+def _bytes(text: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(text.as_buffer() if text.is_valid else b"", np.uint8)
+
+
+def _pieces(part: pa.Table, window: int, words: bool) -> Iterator[list[tuple[int, int, bytes]]]:
     """Document, first letter and bytes of pieces that add up to about BATCH; long texts are cut with an overlap."""
     held, size = [], 0
-    for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-            data = text.as_buffer() if text.is_valid else b""
-            for piece in _cut(np.frombuffer(data, np.uint8), window, words):
-                held.append((doc_id, *piece))
-                size += len(piece[1])
-                if size >= BATCH:
-                    yield held
-                    held, size = [], 0
+    part = part.filter(pc.is_valid(part["doc_id"])).sort_by("doc_id")
+    for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"], strict=True):
+        for piece in _cut(_bytes(text), window, words):
+            held.append((doc_id, *piece))
+            size += len(piece[1])
+            if size >= BATCH:
+                yield held
+                held, size = [], 0
     if held:
         yield held
 
@@ -217,8 +348,7 @@ def _cut(data: np.ndarray, window: int, words: bool) -> Iterator[tuple[int, byte
             yield at, data[at : at + BATCH + window - 1].tobytes()
 
 
-def _dealt(pieces: list[tuple[int, int, bytes]], window: int, gram: int, words: bool, same_document: bool, shards: int) -> Iterator[tuple[int, Segments]]:
-    pieces.sort(key=lambda p: p[:2])
+def _located(pieces: list[tuple[int, int, bytes]], window: int, gram: int, words: bool) -> Located:
     data = np.frombuffer(b"\n".join(p[2] for p in pieces), np.uint8)
     stops = np.cumsum([len(p[2]) + 1 for p in pieces]) - 1  # in bytes, without the line end
     if words:
@@ -227,37 +357,49 @@ def _dealt(pieces: list[tuple[int, int, bytes]], window: int, gram: int, words:
         stops = np.searchsorted(starts, stops)
     else:
         letters = byte_letters(data)
-    owner = np.searchsorted(stops, np.arange(len(letters)), side="right").clip(max=len(pieces) - 1)
-    ends_at = stops[owner]
+    edges = np.minimum([0, *(stops + (not words))], len(letters))
+    ends_at = np.repeat(stops, np.diff(edges))
     if not words:
         ends_at[stops[:-1]] = 0  # the line ends between pieces start no window
     first, last, anchor = segments(letters, ends_at, window, gram)
-    if not len(first):
-        return
-    names = names_of(letters)(first, last + window)
-    _, original, same = np.unique(names, return_index=True, return_inverse=True)
-    doc = np.array([p[0] for p in pieces])[owner[first]]
+    owner = np.searchsorted(stops, first, side="right")
     begin = np.concatenate([[0], stops[:-1] + (not words)])
-    start = first - begin[owner[first]] + np.array([p[1] for p in pieces])[owner[first]]
-    leader = original[same]
-    settled = leader < np.arange(len(first)) if same_document else doc[leader] < doc
-    shard = (mixed(anchor) % np.uint64(shards)).astype(np.int64)
-    order = np.lexsort((settled, shard))
-    edges = np.flatnonzero(np.diff(shard[order], prepend=-1))
-    for low, high in zip(edges, [*edges[1:], len(order)], strict=True):
-        own = order[low:high]
-        sent = own[~settled[own]]
-        left, right = (starts[first[sent]], ends[last[sent] + window - 1]) if words else (first[sent], last[sent] + window)
-        yield int(shard[own[0]]), Segments(doc[own], start[own], (last - first + 1)[own], right - left, anchor[sent] >> np.uint64(40), joined(data, left, right))
-
-
-def spans_by_document(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
-    """Rows of ``doc_id`` and ``spans`` (pairs of start and end as longs), one for each document."""
-    order = np.lexsort((start, doc))
-    doc, pairs = doc[order], np.stack([start[order], end[order]], axis=1).astype(np.int64)
-    edges = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1]])) if len(doc) else np.zeros(0, int)
-    rows = [pairs[a:b].tobytes() for a, b in zip(edges, [*edges[1:], len(doc)], strict=True)] if len(doc) else []
-    return pa.RecordBatch.from_arrays([pa.array(doc[edges], pa.int64()), pa.array(rows, pa.binary())], names=["doc_id", "spans"])
+    start = first - begin[owner] + np.array([p[1] for p in pieces])[owner]
+    left, right = (starts[first], ends[last + window - 1]) if words else (first, last + window)
+    name = names_of(letters)(first, last + window)
+    return Located(anchor, name, np.array([p[0] for p in pieces])[owner], start, last - first + 1, left, right, data)
+
+
+def _together(held: list[Located]) -> Located:
+    shift = np.cumsum([0, *(len(h.data) for h in held)])
+    for h, by in zip(held, shift[:-1], strict=True):
+        h.left, h.right = h.left + by, h.right + by
+    return Located(*map(np.concatenate, zip(*(vars(h).values() for h in held), strict=True)))
+
+
+def _sent(
+    part: Located, wanted: np.ndarray, place: Callable[[np.ndarray], np.ndarray], same_document: bool
+) -> Iterator[tuple[int, Segments]]:
+    """What a part sends to each shard: segments whose anchor is ``wanted`` or stands twice here, and places of settled ones."""
+    owner = np.arange(len(part.doc)) if same_document else part.doc
+    settled = owner[_first_and_last(part.name)[0]] < owner
+    places = place(part.anchor)
+    shard = places >> 32
+    none = np.zeros(0, np.int64)
+    at = np.flatnonzero(settled)
+    if len(at):
+        # Neighbours that are all settled are one place.
+        new = np.flatnonzero(np.concatenate([[True], (np.diff(part.doc[at]) != 0) | (part.start[at[1:]] != (part.start + part.count)[at[:-1]])]))
+        yield int(shard[at[0]]), Segments(part.doc[at[new]], part.start[at[new]], np.add.reduceat(part.count[at], new), none, none)
+    at = np.flatnonzero(~settled)
+    first, last = _first_and_last(part.anchor[at])
+    at = at[(owner[at[first]] < owner[at[last]]) | _among(places[at], wanted)]
+    at = at[np.argsort(shard[at], kind="stable")]
+    edges = np.flatnonzero(np.diff(shard[at], prepend=-1))
+    for low, high in itertools.pairwise([*edges, len(at)]):
+        own = at[low:high]
+        left, right = part.left[own], part.right[own]
+        yield int(shard[own[0]]), Segments(part.doc[own], part.start[own], part.count[own], right - left, joined(part.data, left, right))
 
 
 def runs(flags: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -269,16 +411,8 @@ def runs(flags: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at[new], at[np.append(new[1:], len(at)) - 1]
 
 
-def covered(spans: list[bytes] | None, size: int) -> np.ndarray:
-    """Which of ``size`` letters lie in any of the packed spans."""
-    change = np.zeros(size + 1, np.int64)
-    for packed in spans or ():
-        start, end = np.frombuffer(packed, np.int64).reshape(-1, 2).T
-        np.add.at(change, start, 1)
-        np.add.at(change, end, -1)
-    return np.cumsum(change[:-1]) > 0
-
-
-def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and the packed spans of each document, null where it has none."""
-    return docs.select("doc_id", "text").join(spans.groupBy("doc_id").agg(F.collect_list("spans").alias("spans")), "doc_id", "left")
+def covered(start: np.ndarray, end: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` letters lie in any of the spans."""
+    if not len(start):
+        return np.zeros(size, bool)
+    return np.cumsum(np.bincount(start, minlength=size + 1) - np.bincount(end, minlength=size + 1))[:-1] > 0

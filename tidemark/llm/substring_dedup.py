@@ -9,23 +9,17 @@ its occurrences; all but the earliest are removed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.anchors import (
     Segments,
-    candidates,
     covered,
-    deal,
+    cut_repeats,
     joined,
     names_of,
     runs,
-    spans_by_document,
-    with_spans,
     word_bounds,
     word_letters,
 )
@@ -136,22 +130,7 @@ def _scan(parts: list[Segments], length: int) -> tuple[np.ndarray, np.ndarray, n
     return doc[segment[first]], place[first], place[last] + length
 
 
-def repeated_spans(docs: DataFrame, length: int = 20, gram: int = 5) -> DataFrame:
-    """Packed spans of words that lie in a window of ``length`` words which already started earlier."""
-
-    def scan(shard: pa.Table) -> pa.Table:
-        parts = candidates(shard["segments"])
-        found = [_scan(parts, length)]
-        for part in parts:
-            settled = slice(len(part.size), None)
-            found.append((part.doc[settled], part.start[settled], part.start[settled] + part.count[settled] + length - 1))
-        return pa.Table.from_batches([spans_by_document(*map(np.concatenate, zip(*found, strict=True)))])
-
-    dealt = deal(docs, length, gram, words=True, same_document=True)
-    return dealt.groupBy("shard").applyInArrow(scan, "doc_id long, spans binary")
-
-
-def remove_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 20, gram: int = 5) -> DataFrame:
     """Cut out every word covered by a window of ``length`` words that already started earlier.
 
     Earlier means in a document with a smaller ``doc_id`` (long, unique), or
@@ -162,25 +141,22 @@ def remove_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
     ``kept``, the remaining words joined by one space.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc_id, text, spans in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "spans")), strict=True):
-                data = np.frombuffer((text or "").encode(), np.uint8)
-                left, right = word_bounds(data)
-                gone = covered(spans, len(left))
-                kept = joined(np.append(data, 32).astype(np.uint8), left[~gone], right[~gone] + 1)
-                kept[np.cumsum((right - left + 1)[~gone]) - 1] = 32
-                rows.append((doc_id, len(left), int(gone.sum()), kept[:-1].tobytes()))
-            if rows:
-                kinds = (pa.int64(),) * 3 + (pa.binary(),)
-                columns = [pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_words", "n_removed", "kept"])
-
-    docs = without_repeated_rows(docs)
-    return with_spans(docs, repeated_spans(docs, length)).mapInArrow(
-        run, "doc_id long, n_words long, n_removed long, kept binary"
-    )
+    def scan(parts: list[Segments]) -> tuple[np.ndarray, ...]:
+        found = [_scan(parts, length)]
+        for part in parts:
+            settled = slice(len(part.size), None)
+            found.append((part.doc[settled], part.start[settled], part.start[settled] + part.count[settled] + length - 1))
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+    def cut(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[int, int, bytes]:
+        left, right = word_bounds(data)
+        gone = covered(start, end, len(left))
+        kept = joined(np.append(data, 32).astype(np.uint8), left[~gone], right[~gone] + 1)
+        kept[np.cumsum((right - left + 1)[~gone]) - 1] = 32
+        return len(left), int(gone.sum()), kept[:-1].tobytes()
+
+    columns = ("n_words", "n_removed")
+    return cut_repeats(without_repeated_rows(docs), length, gram, True, True, scan, cut, columns)
 
 
 def dedup_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,14 +9,11 @@ its suffixes, the first document that holds the same string.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.anchors import Segments, byte_letters, candidates, covered, deal, names_of, runs, spans_by_document, with_spans
+from tidemark.llm.anchors import Segments, byte_letters, covered, cut_repeats, names_of, runs
 from tidemark.llm.common import read, without_repeated_rows
 
 
@@ -31,13 +28,14 @@ class SuffixLevels:
         level = self._sorted(names, docs)
         while self.levels and len(self.levels[-1][0]) < 2 * len(level[0]):
             older = self.levels.pop()
-            level = self._sorted(*(np.concatenate(pair) for pair in zip(older, level, strict=True)))
+            # The stable sort merges two sorted runs in one pass.
+            level = self._sorted(*(np.concatenate(pair) for pair in zip(older, level, strict=True)), kind="stable")
         self.levels.append(level)
 
     @staticmethod
-    def _sorted(names: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _sorted(names: np.ndarray, docs: np.ndarray, kind: str | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Each string once, with its first document."""
-        order = np.argsort(names)
+        order = np.argsort(names, kind=kind)
         names, docs = names[order], docs[order]
         new = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]])) if len(names) else np.zeros(0, int)
         return names[new], np.minimum.reduceat(docs, new) if len(new) else docs
@@ -65,11 +63,18 @@ def _suffixes(part: Segments) -> tuple[np.ndarray, np.ndarray]:
     return segment, np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
 
 
-def repeated_spans(docs: DataFrame, length: int = 50, gram: int = 16) -> DataFrame:
-    """Packed spans of bytes that lie in a string of ``length`` which also starts in an earlier document."""
+def remove_repeats(docs: DataFrame, length: int = 50, gram: int = 16) -> DataFrame:
+    """Cut out every byte covered by a string of ``length`` bytes that an earlier document holds too.
 
-    def scan(shard: pa.Table) -> pa.Table:
-        parts, levels, named = candidates(shard["segments"]), SuffixLevels(), []
+    ``docs`` has ``doc_id`` (long, unique; the smaller id is the earlier document)
+    and ``text``; a null text counts as empty, and texts shorter than ``length``
+    stay whole. Strings are judged on the input. A row that is there twice returns
+    once; a text without an id stays whole. Returns ``doc_id``, ``n_bytes``,
+    ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept``, the remaining bytes.
+    """
+
+    def scan(parts: list[Segments]) -> tuple[np.ndarray, ...]:
+        levels, named = SuffixLevels(), []
         for part in parts:
             segment, within = _suffixes(part)
             at = (np.cumsum(part.size.astype(np.int64)) - part.size)[segment] + within
@@ -83,39 +88,15 @@ def repeated_spans(docs: DataFrame, length: int = 50, gram: int = 16) -> DataFra
             doc += [part.doc[segment[low]], part.doc[settled]]
             start += [place[low], part.start[settled]]
             end += [place[high] + length, part.start[settled] + part.count[settled] + length - 1]
-        return pa.Table.from_batches([spans_by_document(*map(np.concatenate, (doc, start, end)))])
-
-    dealt = deal(docs, length, gram, words=False, same_document=False)
-    return dealt.groupBy("shard").applyInArrow(scan, "doc_id long, spans binary")
+        return tuple(map(np.concatenate, (doc, start, end)))
 
+    def cut(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[int, int, int, bytes]:
+        gone = covered(start, end, len(data))
+        edges = int(np.count_nonzero(np.diff(gone, prepend=False) & gone))
+        return len(data), int(gone.sum()), edges, data[~gone].tobytes()
 
-def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
-    """Cut out every byte covered by a string of ``length`` bytes that an earlier document holds too.
-
-    ``docs`` has ``doc_id`` (long, unique; the smaller id is the earlier document)
-    and ``text``; a null text counts as empty, and texts shorter than ``length``
-    stay whole. Strings are judged on the input. A row that is there twice returns
-    once; a text without an id stays whole. Returns ``doc_id``, ``n_bytes``,
-    ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept``, the remaining bytes.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc_id, text, spans in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "spans")), strict=True):
-                data = np.frombuffer((text or "").encode(), np.uint8)
-                gone = covered(spans, len(data))
-                edges = int(np.count_nonzero(np.diff(gone, prepend=False) & gone))
-                rows.append((doc_id, len(data), int(gone.sum()), edges, data[~gone].tobytes()))
-            if rows:
-                kinds = (pa.int64(),) * 4 + (pa.binary(),)
-                columns = [pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
-
-    docs = without_repeated_rows(docs)
-    return with_spans(docs, repeated_spans(docs, length)).mapInArrow(
-        run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    )
+    columns = ("n_bytes", "n_removed", "n_spans")
+    return cut_repeats(without_repeated_rows(docs), length, gram, False, False, scan, cut, columns)
 
 
 def dedup_documents(spark: SparkSession, folder: str) -> DataFrame:
