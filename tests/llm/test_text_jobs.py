@@ -90,6 +90,14 @@ def test_dedup_does_not_depend_on_parts_and_shards(docs, monkeypatch):
     assert [sorted(job(docs).collect()) for job in jobs] == whole
 
 
+def test_words_repeated_at_short_distance_are_cut(spark):
+    ship_code(spark)
+    head, turn, tail = prose(30).split(), prose(3).split(), prose(25).split()
+    docs = spark.createDataFrame([(1, " ".join(head + turn * 20 + tail)), (2, " ".join(["x"] * 21))], "doc_id long, text string")
+    found = {r["doc_id"]: (r["n_removed"], bytes(r["kept"]).decode()) for r in substring_dedup.remove_repeats(docs).collect()}
+    assert found == {1: (57, " ".join(head + turn + tail)), 2: (20, "x")}
+
+
 def sent_bytes(texts, wanted=()):
     """Text bytes that a part with these texts sends to shards."""
     pieces = [(i, 0, text.encode()) for i, text in enumerate(texts)]

@@ -95,15 +95,15 @@ def word_letters(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, piece:
     return names
 
 
-def segments(letters: np.ndarray, ends: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First window, last window and anchor name of each segment.
+def segments(letters: np.ndarray, ends: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First window, last window and anchor name of each segment, and whether it holds its anchor at several places.
 
     ``ends`` holds, for each letter, where its document ends. In a run of a short
     pattern the anchors of neighbours differ in place but not in name; they share
     segments too.
     """
     if len(letters) < window:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
+        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64), np.zeros(0, bool))
     grams = _grams(letters, gram)
     least = (grams >> np.uint64(32) << np.uint64(32)) | np.arange(len(grams), dtype=np.uint64)  # ties: the leftmost
     width, done = window - gram + 1, 1
@@ -115,12 +115,13 @@ def segments(letters: np.ndarray, ends: np.ndarray, window: int, gram: int) -> t
     whole = np.flatnonzero(np.arange(len(least)) + window <= ends[: len(least)])
     anchor = (least[whole] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     if not len(whole):
-        return whole, whole, np.zeros(0, np.uint64)
+        return whole, whole, np.zeros(0, np.uint64), np.zeros(0, bool)
     name = grams[anchor]
     new = np.concatenate([[True], (name[1:] != name[:-1]) | (np.diff(whole) != 1)])
     since = np.arange(len(new)) - np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
     new = np.flatnonzero(since % LONGEST == 0)
-    return whole[new], whole[np.append(new[1:], len(whole)) - 1], name[new]
+    last = np.append(new[1:], len(whole)) - 1
+    return whole[new], whole[last], name[new], anchor[new] != anchor[last]
 
 
 def joined(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -180,10 +181,12 @@ class Segments:
 class Located:
     """All segments of some texts, in order of document and place.
 
-    ``name`` tells their whole texts apart, which lie in ``data`` from ``left`` to ``right``.
+    ``several`` tells which hold their anchor at several places, ``name`` tells their
+    whole texts apart, which lie in ``data`` from ``left`` to ``right``.
     """
 
     anchor: np.ndarray
+    several: np.ndarray
     name: np.ndarray
     doc: np.ndarray
     start: np.ndarray
@@ -202,6 +205,7 @@ def cut_repeats(
     scan: Callable[[list[Segments]], tuple[np.ndarray, np.ndarray, np.ndarray]],
     cut: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple],
     columns: tuple[str, ...],
+    smaller: int = 1,
 ) -> DataFrame:
     """Find the windows of all texts that repeat earlier ones, and cut them out.
 
@@ -211,9 +215,10 @@ def cut_repeats(
     ``cut`` gets the bytes of a text with these starts and ends and returns the numbers
     named by ``columns`` and what is ``kept``, as bytes. Null texts have no windows, nor have
     texts without an id, which have no place in the order.
+    Shards are ``smaller`` times as small as usual.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts, shards = 1 + size // PART, 1 + size // SHARD
+    parts, shards = 1 + size // PART, 1 + smaller * size // SHARD
 
     def place(anchor: np.ndarray) -> np.ndarray:
         """The shard of each anchor, and in the lower half its tag."""
@@ -361,13 +366,13 @@ def _located(pieces: list[tuple[int, int, bytes]], window: int, gram: int, words
     ends_at = np.repeat(stops, np.diff(edges))
     if not words:
         ends_at[stops[:-1]] = 0  # the line ends between pieces start no window
-    first, last, anchor = segments(letters, ends_at, window, gram)
+    first, last, anchor, several = segments(letters, ends_at, window, gram)
     owner = np.searchsorted(stops, first, side="right")
     begin = np.concatenate([[0], stops[:-1] + (not words)])
     start = first - begin[owner] + np.array([p[1] for p in pieces])[owner]
     left, right = (starts[first], ends[last + window - 1]) if words else (first, last + window)
     name = names_of(letters)(first, last + window)
-    return Located(anchor, name, np.array([p[0] for p in pieces])[owner], start, last - first + 1, left, right, data)
+    return Located(anchor, several, name, np.array([p[0] for p in pieces])[owner], start, last - first + 1, left, right, data)
 
 
 def _together(held: list[Located]) -> Located:
@@ -393,7 +398,10 @@ def _sent(
         yield int(shard[at[0]]), Segments(part.doc[at[new]], part.start[at[new]], np.add.reduceat(part.count[at], new), none, none)
     at = np.flatnonzero(~settled)
     first, last = _first_and_last(part.anchor[at])
-    at = at[(owner[at[first]] < owner[at[last]]) | _among(places[at], wanted)]
+    twice = owner[at[first]] < owner[at[last]]
+    if same_document:
+        twice |= part.several[at]
+    at = at[twice | _among(places[at], wanted)]
     at = at[np.argsort(shard[at], kind="stable")]
     edges = np.flatnonzero(np.diff(shard[at], prepend=-1))
     for low, high in itertools.pairwise([*edges, len(at)]):

@@ -25,6 +25,9 @@ from tidemark.llm.anchors import (
 )
 from tidemark.llm.common import read, without_repeated_rows
 
+#: All bits below each place of a word.
+_LOW = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
+
 
 class BitVector:
     """Packed bits that count the ones before any place."""
@@ -38,8 +41,7 @@ class BitVector:
 
     def ones(self, place: np.ndarray) -> np.ndarray:
         block = place >> 6
-        low = (np.uint64(1) << (place & 63).astype(np.uint64)) - np.uint64(1)
-        return self.before[block] + np.bitwise_count(self.words[block] & low)
+        return self.before[block] + np.bitwise_count(self.words[block] & _LOW[place & 63])
 
 
 class FMIndex:
@@ -65,12 +67,16 @@ class FMIndex:
     @staticmethod
     def _suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
         rank, done = text.astype(np.int64), 1
-        while done < depth:
+        while True:
             later = np.zeros_like(rank)
             later[:-done] = rank[done:] + 1
-            rank = np.unique(rank * (int(later.max(initial=0)) + 1) + later, return_inverse=True)[1]
+            pair = rank * (int(later.max(initial=0)) + 1) + later
             done *= 2
-        return np.argsort(rank, kind="stable")
+            order = np.argsort(pair)
+            if done >= depth:
+                return order
+            ordered = pair[order]
+            rank[order] = np.cumsum(np.diff(ordered, prepend=ordered[:1]) != 0)
 
     @staticmethod
     def _down(symbol: np.ndarray, place: np.ndarray, bit: int, level: BitVector, zeros: int) -> np.ndarray:
@@ -156,7 +162,8 @@ def remove_repeats(docs: DataFrame, length: int = 20, gram: int = 5) -> DataFram
         return len(left), int(gone.sum()), kept[:-1].tobytes()
 
     columns = ("n_words", "n_removed")
-    return cut_repeats(without_repeated_rows(docs), length, gram, True, True, scan, cut, columns)
+    # An index is searched faster when it fits the processor's cache.
+    return cut_repeats(without_repeated_rows(docs), length, gram, True, True, scan, cut, columns, smaller=2)
 
 
 def dedup_documents(spark: SparkSession, folder: str) -> DataFrame:
