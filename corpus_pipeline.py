@@ -43,10 +43,10 @@ def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     """Turn texts into token ids; ``exact`` tells whether they decode to the same bytes."""
     ship_code(spark)
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    decoded = bpe.encode(docs.select(F.struct(*docs.columns).alias("row"), "text"), ranks, data="data")
+    others = [c for c in docs.columns if c not in ("text", "token_ids", "exact")]
+    decoded = bpe.encode(docs.select(F.struct(*(F.col(f"`{c}`") for c in others)).alias("row"), "text"), ranks, data="data")
     same = F.col("data") == F.coalesce("text", F.lit("")).cast("binary")
-    kept = [F.col(f"row.`{c}`") for c in docs.columns if c not in ("text", "token_ids", "exact")]
-    return decoded.select(*kept, "token_ids", same.alias("exact"))
+    return decoded.select(*(F.col(f"row.`{c}`") for c in others), "token_ids", same.alias("exact"))
 
 
 STAGES = [

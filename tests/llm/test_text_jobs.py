@@ -291,6 +291,18 @@ def test_faint_signs_far_apart_do_not_make_a_long_text_toxic():
     assert model.score(clean)[0] < 0.5 <= model.score(clean + "you grumbo now")[0]
 
 
+def test_toxic_documents_go_and_texts_travel_once(spark, monkeypatch, capsys):
+    ship_code(spark)
+    monkeypatch.setattr(toxicity, "train", lambda docs, labels: toxicity.SentenceModel({"grumbo": 12.0}, -8.0))
+    rows = [(i, "you grumbo" if i % 3 == 0 else "all fine", i / 2) for i in range(1200)] + [(None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, score double")
+    kept = toxicity.drop_toxic(docs, None)
+    assert kept.schema == docs.schema
+    assert Counter(map(tuple, kept.collect())) == Counter(r for r in rows if r[1] != "you grumbo")
+    kept.explain()
+    assert "struct(" not in capsys.readouterr().out
+
+
 def test_language_of_held_out_and_switched_texts():
     tongues = {"one": ["kalo", "melo", "tiro", "savo"], "two": ["brun", "grunt", "stund", "frind"]}
     texts = [(prose(30, words), name) for name, words in tongues.items() for _ in range(20)]

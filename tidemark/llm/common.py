@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +50,13 @@ def without_repeated_rows(docs: DataFrame) -> DataFrame:
     return restricted(docs, twice, keep=False).unionByName(restricted(docs, twice).dropDuplicates(["doc_id", "text"]))
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that a worker holds few texts and results at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def fold(doc_id: Column, parts: int) -> Column:
     """The fold of a document: crc32 of its id's decimal text, modulo ``parts``."""
     return F.crc32(doc_id.cast("string")) % parts

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.anchors import mixed, names_of, word_bounds, word_letters
-from tidemark.llm.common import read, restricted, stored, without_repeated_rows
+from tidemark.llm.common import read, restricted, slices, stored, without_repeated_rows
 
 WORDS = 5
 #: A pair links if SHARE hundredths of its shingles are common; wanted by ``100 * common >= SHARE * all``.
@@ -111,7 +111,7 @@ def _profile(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, counts = ["doc_id", "n", "key", "sketch", "chunk", "counts"], np.zeros(SLOTS, np.int64)
-        for batch in _small(batches):
+        for batch in slices(batches):
             sets = shingle_sets(batch["text"].to_pylist())
             for s in sets:
                 np.add.at(counts, (s >> np.uint64(40)) % np.uint64(SLOTS), 1)
@@ -129,12 +129,6 @@ def _profile(docs: DataFrame) -> DataFrame:
     return stored(docs.select("doc_id", "text").mapInArrow(run, schema), "shingle-profile")
 
 
-def _small(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
-
-
 def _levels(profile: DataFrame) -> np.ndarray:
     """How far each slot's shingles are above the mean frequency, in half powers of two."""
 
@@ -160,7 +154,7 @@ def _groups(docs: DataFrame, levels: np.ndarray) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(levels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _small(batches):
+        for batch in slices(batches):
             keys = [sketch_parts(s, shared.value) if len(s) else s.view(np.int64) for s in shingle_sets(batch["text"].to_pylist())]
             ids = np.repeat(batch["doc_id"].to_numpy(), [len(k) for k in keys])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(ids)], names=["part", "doc_id"])
@@ -233,7 +227,7 @@ def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Those stored ``pairs`` (columns ``a``, ``b``) whose whole shingle sets are similar enough."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _small(batches):
+        for batch in slices(batches):
             left, right = (shingle_sets(batch[c].to_pylist()) for c in ("text_a", "text_b"))
             common = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(left, right, strict=True)]
             similar = [100 * c >= SHARE * (len(x) + len(y) - c) for c, x, y in zip(common, left, right, strict=True)]

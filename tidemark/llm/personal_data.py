@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.common import read
+from tidemark.llm.common import read, slices
 
 KINDS = ["email", "ip", "card", "phone"]
 #: A run that cannot start a match is consumed whole, so no pattern rescans it.
@@ -217,7 +217,7 @@ def mask(docs: DataFrame, model: MentionField) -> DataFrame:
     """Replace every span found in ``text`` by its kind in angle brackets; columns unchanged."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = []
             for text in batch["text"].to_pylist():
                 spans = model.find(text) if text else []

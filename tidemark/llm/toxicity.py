@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.common import fold, read
+from tidemark.llm.common import fold, read, slices
 
 SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
@@ -140,7 +140,7 @@ def score(docs: DataFrame, model: SentenceModel) -> DataFrame:
     schema = T.StructType([*docs.schema, T.StructField("score", T.DoubleType()), *spans])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [model.score(text) for text in batch["text"].to_pylist()]
             columns = zip(*found, strict=True) if found else ([], [], [])
             kinds = (pa.float64(), pa.int32(), pa.int32())
@@ -169,5 +169,10 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The documents whose toxicity stays below ``threshold``, columns unchanged."""
     model = train(docs, labels)
-    scored = score(docs.select(F.struct(*docs.columns).alias("row"), "text"), model)
-    return scored.where(F.col("score") < threshold).select("row.*")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            kept = [model.score(text)[0] < threshold for text in batch["text"].to_pylist()]
+            yield batch.filter(pa.array(kept, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
