@@ -153,6 +153,23 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert found == {i: (len(s), label[i]) for i, s in sets.items()}
 
 
+def test_near_copies_pair_once_and_not_in_every_shared_group(spark):
+    ship_code(spark)
+    words = prose(300).split()
+    texts = [" ".join([*words[: 12 * i], "edited", *words[12 * i + 1 :]]) for i in range(20)]
+    copies = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    profile = near_duplicates._profile(copies).where("doc_id is not null")
+    groups = near_duplicates._groups(copies, np.zeros(near_duplicates.SLOTS, np.int8))
+    sketches = near_duplicates._with_known_parts(profile.select("doc_id", "n", "sketch"), groups)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        pairs = [tuple(r) for r in near_duplicates._candidates(groups.selectExpr("*", "doc_id AS label"), sketches, 0, 1 << 62).collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert set(pairs) == {(a, b) for b in range(20) for a in range(b)}
+    assert len(pairs) < 1.2 * len(set(pairs))
+
+
 def test_encoding_equals_library_and_decodes(docs):
     ranks = bpe.read_ranks(RANKS)
     library = tiktoken.Encoding("own", pat_str=bpe.SPLIT.pattern, mergeable_ranks=ranks, special_tokens={})

@@ -14,7 +14,8 @@ Documents with equal sets are one class and join once, and parts shared by the
 same documents count once. Within the groups of a few of its parts, each document
 is first verified against one other that the sketches let pass, then within all
 its groups against some, then against all; pairs already connected are never
-verified, so large groups of copies cost a few comparisons each.
+verified, so large groups of copies cost a few comparisons each. Near copies share
+hundreds of parts, and a pair comes out of the least of them, not of each.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ SLOTS, CHUNKS = 1 << 20, 64
 BLOCK = 8192
 #: Parts of each document that are looked at before all others.
 FIRST_PARTS = 4
+#: Least parts of a document that go along with it, to tell pairs that another group gives.
+KNOWN_PARTS = 8
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32  # A-Z
 
@@ -159,11 +162,20 @@ def _groups(docs: DataFrame, levels: np.ndarray) -> DataFrame:
             ids = np.repeat(batch["doc_id"].to_numpy(), [len(k) for k in keys])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(ids)], names=["part", "doc_id"])
 
-    parts = stored(docs.select("doc_id", "text").mapInArrow(run, "part long, doc_id long"), "sketch-parts")
-    members = F.struct(F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("x"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("y"))
-    sets = parts.groupBy("part").agg(members.alias("members")).where("members.size > 1")
-    first = stored(sets.groupBy("members").agg(F.min("part").alias("part")).select("part", "members.size"), "shared-parts")
-    return stored(restricted(parts, first.select("part"), key="part").join(first, "part"), "sketch-groups")
+    # Most parts belong to one document. They cross the network once, as bare rows, and end here.
+    parts = docs.select("doc_id", "text").mapInArrow(run, "part long, doc_id long")
+    group = Window.partitionBy("part")
+    x, y = (F.bit_xor(F.xxhash64("doc_id", F.lit(seed))).over(group) for seed in (0, 1))
+    shared = stored(parts.select("part", "doc_id", F.count("*").over(group).alias("size"), x.alias("x"), y.alias("y")).where("size > 1"), "shared-parts")
+    first = stored(shared.groupBy("size", "x", "y").agg(F.min("part").alias("part")).select("part"), "distinct-groups")
+    return stored(restricted(shared.select("part", "doc_id", "size"), first, key="part"), "sketch-groups")
+
+
+def _with_known_parts(sketches: DataFrame, groups: DataFrame) -> DataFrame:
+    """The documents of any group, with the KNOWN_PARTS least parts of each, filled up with the largest number."""
+    least = F.slice(F.sort_array(F.collect_list("part")), 1, KNOWN_PARTS)
+    filled = F.slice(F.concat(least, F.array_repeat(F.lit((1 << 63) - 1), KNOWN_PARTS)), 1, KNOWN_PARTS)
+    return stored(sketches.join(groups.groupBy("doc_id").agg(filled.alias("known")), "doc_id"), "grouped-sketches")
 
 
 def _candidates(groups: DataFrame, sketches: DataFrame, low: int, high: int) -> DataFrame:
@@ -171,15 +183,19 @@ def _candidates(groups: DataFrame, sketches: DataFrame, low: int, high: int) ->
 
     Of the earlier documents that are close to one, those from the ``low``-th to
     before the ``high``-th count. A group of more than BLOCK documents is dealt to
-    blocks, and each two blocks meet in a task of their own.
+    blocks, and each two blocks meet in a task of their own. A pair whose ``known``
+    parts have a lesser one in common is left to that part's group, which is among
+    ``groups`` unless it is connected.
     """
 
     def compare(cell: dict[str, np.ndarray], sketch: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ids, label, seen = cell["doc_id"], cell["label"], np.zeros(len(sketch), np.int64)
+        ids, label, known, seen = cell["doc_id"], cell["label"], cell["known"], np.zeros(len(sketch), np.int64)
         left, right = [ids[:0]], [ids[:0]]
         for row, close in close_pairs(cell["n"], sketch, cell["block"]):
             wanted = close[(seen[close] >= low) & (seen[close] < high) & (label[close] != label[row])]
             seen[close] += 1
+            lesser = known[row][known[row] < cell["part"][0]]
+            wanted = wanted[~np.isin(known[wanted], lesser).any(axis=1)]
             left.append(np.full(len(wanted), ids[row]))
             right.append(ids[wanted])
         return np.concatenate(left), np.concatenate(right)
@@ -187,6 +203,7 @@ def _candidates(groups: DataFrame, sketches: DataFrame, low: int, high: int) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cells in _whole_cells(batches):
             columns = {c: cells[c].to_numpy() for c in ("part", "one", "other", "block", "n", "doc_id", "label")}
+            columns["known"] = cells["known"].combine_chunks().flatten().to_numpy().reshape(-1, KNOWN_PARTS)
             sketch = cells["sketch"].to_pylist()
             new = np.any([np.diff(columns[c], prepend=columns[c][:1]) != 0 for c in ("part", "one", "other")], axis=0)
             edges = [0, *np.flatnonzero(new), len(sketch)]
@@ -200,9 +217,9 @@ def _candidates(groups: DataFrame, sketches: DataFrame, low: int, high: int) ->
     dealt = groups.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
     dealt = dealt.withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
     dealt = dealt.withColumn("one", F.least("block", "met")).withColumn("other", F.greatest("block", "met"))
-    cells = dealt.join(sketches, "doc_id").select("part", "one", "other", "block", "n", "doc_id", "label", "sketch")
+    cells = dealt.join(sketches, "doc_id").select("part", "one", "other", "block", "n", "doc_id", "label", "known", "sketch")
     cells = cells.repartition("part", "one", "other").sortWithinPartitions("part", "one", "other", "n", "doc_id")
-    return cells.mapInArrow(run, "a long, b long").distinct()
+    return cells.mapInArrow(run, "a long, b long")
 
 
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -264,11 +281,11 @@ def components(links: DataFrame) -> DataFrame:
 
 def _linked(docs: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
     """Components of all documents that share a part with a similar one."""
-    links = labels = None
+    sketches, links, labels = _with_known_parts(sketches, groups), None, None
     for low, high in ((0, 1), (0, 16), (16, 1 << 62)):
         if labels is None:
-            # A few parts of each document, the same ones in copies, connect most of a large group.
-            nth = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("part"), "part"))
+            # The least parts of each document, the same ones in copies, connect most of a large group.
+            nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("part"))
             named = groups.withColumn("nth", nth).where(F.col("nth") <= FIRST_PARTS).withColumn("label", F.col("doc_id"))
         else:
             # What is left of a group matters while it has two components.
@@ -276,7 +293,7 @@ def _linked(docs: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFram
             several = named.groupBy("part").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
             several = stored(several.select("part"), "open-parts")
             named = restricted(named, several, key="part")
-        pairs = stored(_candidates(named, sketches, low, high), "candidate-pairs")
+        pairs = stored(_candidates(named, sketches, low, high).distinct(), "candidate-pairs")
         if labels is not None and pairs.isEmpty():
             continue
         found = verified(pairs, docs)
