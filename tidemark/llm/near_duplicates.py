@@ -214,7 +214,8 @@ def _candidates(groups: DataFrame, sketches: DataFrame, low: int, high: int) ->
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
     blocks = F.ceil(F.col("size") / BLOCK)
-    dealt = groups.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
+    # A document with ``low`` earlier ones besides its partner stands in a group of low + 2 or more.
+    dealt = groups.where(F.col("size") > low + 1).withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
     dealt = dealt.withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
     dealt = dealt.withColumn("one", F.least("block", "met")).withColumn("other", F.greatest("block", "met"))
     cells = dealt.join(sketches, "doc_id").select("part", "one", "other", "block", "n", "doc_id", "label", "known", "sketch")
